@@ -31,10 +31,6 @@ def percentile_column_name(prefix: str, q: float) -> str:
     return f"{prefix}{str(q).replace('.', '_')}"
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
 def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
                       fractions: list[float], prefix: str = "p",
                       max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK) -> DataFrame:
@@ -89,29 +85,30 @@ def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float
         "__offset", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
 
     # 4. the task holding each wanted rank, then the run holding it
-    located = (ranks.join(offsets, _null_safe(ranks, offsets, keys)
-                          + [ranks["__rank"] >= offsets["__offset"],
-                             ranks["__rank"] < offsets["__offset"] + offsets["__rows"]])
-               .select(*[ranks[k] for k in keys], ranks["__rank"], offsets["__part"],
-                       (ranks["__rank"] - offsets["__offset"]).alias("__local")))
-    at_rank = (located.join(spread, _null_safe(located, spread, keys)
-                            + [located["__part"] == spread["__part"],
-                               located["__local"] >= spread["__end"] - spread["__c"],
-                               located["__local"] < spread["__end"]])
-               .select(*[located[k] for k in keys], located["__rank"], spread["__v"]))
-
-    lo = at_rank.select(*keys, F.col("__rank").alias("lo"), F.col("__v").alias("__lo_v"))
-    hi = at_rank.select(*keys, F.col("__rank").alias("hi"), F.col("__v").alias("__hi_v"))
-    picked = (targets
-              .join(lo, _null_safe(targets, lo, keys) + [targets["lo"] == lo["lo"]])
-              .select(*[targets[k] for k in keys], targets["qi"], targets["hi"], targets["frac"],
-                      lo["__lo_v"]))
-    picked = (picked
-              .join(hi, _null_safe(picked, hi, keys) + [picked["hi"] == hi["hi"]])
-              .select(*[picked[k] for k in keys], picked["qi"],
-                      (picked["__lo_v"] + (hi["__hi_v"] - picked["__lo_v"]) * picked["frac"])
+    def same_keys(left, right):
+        return [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
+
+    def keys_of(alias):
+        return [F.col(f"{alias}.{k}").alias(k) for k in keys]
+
+    located = (ranks.alias("r").join(offsets.alias("o"), same_keys("r", "o") + [
+        F.col("r.__rank") >= F.col("o.__offset"),
+        F.col("r.__rank") < F.col("o.__offset") + F.col("o.__rows")])
+        .select(*keys_of("r"), F.col("r.__rank").alias("__rank"), F.col("o.__part").alias("__part"),
+                (F.col("r.__rank") - F.col("o.__offset")).alias("__local")))
+    at_rank = (located.alias("l").join(spread.alias("s"), same_keys("l", "s") + [
+        F.col("l.__part") == F.col("s.__part"),
+        F.col("l.__local") >= F.col("s.__end") - F.col("s.__c"),
+        F.col("l.__local") < F.col("s.__end")])
+        .select(*keys_of("l"), F.col("l.__rank").alias("__rank"), F.col("s.__v").alias("__v")))
+
+    picked = (targets.alias("t")
+              .join(at_rank.alias("lo"), same_keys("t", "lo") + [F.col("t.lo") == F.col("lo.__rank")])
+              .join(at_rank.alias("hi"), same_keys("t", "hi") + [F.col("t.hi") == F.col("hi.__rank")])
+              .select(*keys_of("t"), F.col("t.qi").alias("qi"),
+                      (F.col("lo.__v") + (F.col("hi.__v") - F.col("lo.__v")) * F.col("t.frac"))
                       .alias("__p")))
     wide = picked.groupBy(*keys).agg(*[
         F.max(F.when(F.col("qi") == i, F.col("__p"))).alias(name) for i, name in enumerate(names)])
-    return (sizes.join(wide, _null_safe(sizes, wide, keys), "left")
-            .select(*[sizes[k] for k in keys], *[wide[n] for n in names]))
+    return (sizes.alias("z").join(wide.alias("w"), same_keys("z", "w"), "left")
+            .select(*keys_of("z"), *[F.col(f"w.{n}").alias(n) for n in names]))

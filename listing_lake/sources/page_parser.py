@@ -77,10 +77,11 @@ class _TreeBuilder(HTMLParser):
 
 def parse(html: str) -> Element:
     builder = _TreeBuilder()
+    # A page that breaks the tokenizer keeps the elements read before the break.
     try:
         builder.feed(html)
         builder.close()
-    except Exception:  # noqa: BLE001 - a broken tail never fails the page
+    except Exception:
         pass
     return builder.root
 
