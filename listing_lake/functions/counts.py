@@ -13,6 +13,8 @@ NOT_GIVEN = -1
 
 # An optionally signed decimal with at least one digit, as the first word.
 _DECIMAL_TOKEN = r"^[+-]?[0-9]*(?:\.[0-9]*)?\z"
+# The same, with the lookahead asking for a digit right after the sign or the dot.
+_DECIMAL_WORD = r"^(?=[+-]?\.?[0-9])[+-]?[0-9]*(?:\.[0-9]*)?\z"
 # A number for a decimal cast: sign, digits with optional fraction, optional exponent.
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _ROAD_WIDTH = rf"^{ASCII_WS}*({NUMBER}){ASCII_WS}*m?\z"
@@ -20,13 +22,12 @@ _ROAD_WIDTH = rf"^{ASCII_WS}*({NUMBER}){ASCII_WS}*m?\z"
 
 def whole_count(text: Column) -> Column:
     """First space-separated word as an int, fraction truncated; -1 when not given."""
-    token = F.substring_index(text, " ", 1)
-    readable = token.rlike(_DECIMAL_TOKEN) & token.rlike("[0-9]")
-    sign = F.regexp_extract(token, r"^([+-]?)", 1)
-    digits = F.regexp_extract(token, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    word = F.regexp_extract(F.substring_index(text, " ", 1), _DECIMAL_WORD, 0)
+    integer_part = F.substring_index(word, ".", 1)
+    whole = F.when(integer_part.isin("", "+", "-"), F.concat(integer_part, F.lit("0"))) \
+        .otherwise(integer_part)
     return (F.when(text.isNull() | (text == ""), F.lit(NOT_GIVEN))
-            .when(readable, whole.try_cast("int")))
+            .when(word != "", whole.try_cast("int")))
 
 
 parse_floors = whole_count

@@ -25,11 +25,16 @@ ARMS = [
 ]
 
 
+# The leading run of digits, commas and dots, when it holds a digit and at most
+# one separator: the lookahead asks for a digit among its first two characters,
+# and the run must end where the text stops being digits and separators.
+AMOUNT_PATTERN = r"^(?=[.,]?[0-9])([0-9]*[.,]?[0-9]*)(?:[^0-9.,]|\z)"
+
+
 def price_amount(price: Column) -> Column:
     """The leading number of the text as a double; NULL without a digit or with two dots."""
-    run = F.translate(F.regexp_extract(price, r"^([0-9,.]+)", 1), ",", ".")
-    readable = run.rlike(r"^[0-9]*\.?[0-9]*\z") & run.rlike("[0-9]")
-    return F.when(readable, run.try_cast("double"))
+    run = F.regexp_extract(price, AMOUNT_PATTERN, 1)
+    return F.when(run != "", F.translate(run, ",", ".").try_cast("double"))
 
 
 def _conditions(price: Column):
@@ -54,10 +59,14 @@ def price_arm(price: Column) -> Column:
     return out
 
 
-def price_vnd(price: Column, area_m2: Column,
+def price_vnd(price: Column, area_m2: Column, amount: Column | None = None,
               total_from: float = UNIT_BILLION_TOTAL_FROM) -> Column:
-    """Total price in VND as a double, multiplied left to right as the rules state."""
-    n = price_amount(price)
+    """Total price in VND as a double, multiplied left to right as the rules state.
+
+    Pass ``amount`` when ``price_amount(price)`` is already a column, so that the
+    pattern runs once per row.
+    """
+    n = price_amount(price) if amount is None else amount
     conds = _conditions(price)
     values = [
         n * F.lit(1e9),

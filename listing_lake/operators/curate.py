@@ -33,11 +33,12 @@ from listing_lake.functions.counts import (
     whole_count_sql,
 )
 from listing_lake.functions.ids import listing_id, listing_ids_sql
-from listing_lake.functions.price import price_vnd, vnd_sql
+from listing_lake.functions.price import price_amount, price_vnd, vnd_sql
 from listing_lake.schemas import CURATED_COLUMNS, RAW_COLUMNS
 
-# Curated columns that break ties between sightings of one URL on its first day.
-TIE_BREAK = ["road", "ward", "district", "city", "area", "dimensions", "direction",
+# Curated columns that break ties between sightings of one URL on its first day
+# (the city is the same for every row, so it cannot break a tie).
+TIE_BREAK = ["road", "ward", "district", "area", "dimensions", "direction",
              "floors", "rooms", "road_width", "price"]
 
 
@@ -57,20 +58,29 @@ def filter_area(raw: DataFrame) -> DataFrame:
             .where(F.col("area_m2").isNotNull()))
 
 
+def with_amount_and_area(raw: DataFrame, area_name: str = "area_m2", carry=()) -> DataFrame:
+    """Raw columns plus the parsed area and price amount, each parsed once."""
+    return raw.select(*carry, *RAW_COLUMNS, parse_area(F.col("area")).alias(area_name),
+                      price_amount(F.col("price")).alias("__amount"))
+
+
+def priced(df: DataFrame, area_name: str) -> Column:
+    return price_vnd(F.col("price"), F.col(area_name), F.col("__amount"))
+
+
 def filter_price(raw: DataFrame) -> DataFrame:
     """Raw rows whose price reads as VND (using the parsed area), with ``price_vnd``."""
-    with_area = raw.select(*RAW_COLUMNS, parse_area(F.col("area")).alias("__area_m2"))
-    return (with_area.select(*RAW_COLUMNS,
-                             price_vnd(F.col("price"), F.col("__area_m2")).alias("price_vnd"))
+    parsed = with_amount_and_area(raw, "__area_m2")
+    return (parsed.select(*RAW_COLUMNS, priced(parsed, "__area_m2").alias("price_vnd"))
             .where(F.col("price_vnd").isNotNull()))
 
 
 def parsed_sightings(raw: DataFrame) -> DataFrame:
     """Every raw row with its parsed area and price and the first rule it fails."""
-    with_area = raw.select(*RAW_COLUMNS, parse_area(F.col("area")).alias("area_m2"))
-    with_price = with_area.select(
-        "*", price_vnd(F.col("price"), F.col("area_m2")).alias("price_vnd"))
-    reason = (F.when(~has_url(F.col("url")) | F.col("url").isNull(), F.lit("url"))
+    parsed = with_amount_and_area(raw)
+    with_price = parsed.select(*RAW_COLUMNS, "area_m2",
+                               priced(parsed, "area_m2").alias("price_vnd"))
+    reason = (F.when(~has_url(F.col("url")), F.lit("url"))
               .when(F.col("area_m2").isNull(), F.lit("area"))
               .when(F.col("price_vnd").isNull(), F.lit("price")))
     return with_price.withColumn("reason", reason)
@@ -101,11 +111,9 @@ def curated_projection(raw: DataFrame, carry=()) -> DataFrame:
 
     Columns named in ``carry`` are passed through in front of the curated ones.
     """
-    with_area = filter_url(raw).select(*carry, *RAW_COLUMNS,
-                                       parse_area(F.col("area")).alias("__area"))
+    with_area = with_amount_and_area(filter_url(raw), "__area", carry)
     valid_area = with_area.where(F.col("__area").isNotNull())
-    with_price = valid_area.select(
-        "*", price_vnd(F.col("price"), F.col("__area")).alias("__price"))
+    with_price = valid_area.select("*", priced(valid_area, "__area").alias("__price"))
     valid = with_price.where(F.col("__price").isNotNull())
     return valid.select(*_curated_columns(F.col("__area"), F.col("__price"), carry))
 
@@ -124,11 +132,19 @@ def earliest_per_url(df: DataFrame, order: list[str], keep: list[str]) -> DataFr
 
 def curate_listings(raw: DataFrame) -> DataFrame:
     """The whole raw zone as curated listings, one row per URL with a valid sighting."""
-    valid = curated_projection(raw).drop("id")
-    keep = [c for c in CURATED_COLUMNS if c != "id"]
-    one = earliest_per_url(valid, ["date", *TIE_BREAK], keep)
-    return one.select(*[listing_id(F.col("url")).alias("id") if c == "id" else F.col(c)
-                        for c in CURATED_COLUMNS])
+    valid = curated_projection(raw).drop("id", "city")
+    return with_key_columns(earliest_per_url(valid, ["date", *TIE_BREAK], UNKEYED_COLUMNS))
+
+
+# Curated columns decided per sighting; id and city follow from the URL and the crawl.
+UNKEYED_COLUMNS = [c for c in CURATED_COLUMNS if c not in ("id", "city")]
+
+
+def with_key_columns(one_per_url: DataFrame) -> DataFrame:
+    """Adds id and city to one row per URL, in curated column order."""
+    derived = {"id": listing_id(F.col("url")).alias("id"),
+               "city": address_city(F.col("url")).alias("city")}
+    return one_per_url.select(*[derived.get(c, F.col(c)) for c in CURATED_COLUMNS])
 
 
 def dedup_by_url(raw: DataFrame) -> DataFrame:

@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.functions.area import area_sql, parse_area
-from listing_lake.functions.price import arm_sql, price_arm, price_vnd, vnd_sql
+from listing_lake.functions.area import area_sql
+from listing_lake.functions.price import arm_sql, price_arm, vnd_sql
 from listing_lake.functions.quantiles import exact_percentiles, percentile_column_name
-from listing_lake.operators.curate import CURATED_PROJECTION_BODY_SQL, curated_projection, has_url
+from listing_lake.operators.curate import (
+    CURATED_PROJECTION_BODY_SQL,
+    curated_projection,
+    has_url,
+    priced,
+    with_amount_and_area,
+)
 from listing_lake.operators.market import rounded_price
 from listing_lake.schemas import RAW_COLUMNS
 
@@ -28,8 +34,9 @@ EXACT_DISTINCT_BELOW = 1000
 
 def price_rule_mix(raw: DataFrame) -> DataFrame:
     """Raw rows taken by each price rule (NULL: none), how many got a price, and the share."""
-    ruled = raw.select(price_arm(F.col("price")).alias("arm"),
-                       price_vnd(F.col("price"), parse_area(F.col("area"))).alias("__vnd"))
+    parsed = with_amount_and_area(raw)
+    ruled = parsed.select(price_arm(F.col("price")).alias("arm"),
+                          priced(parsed, "area_m2").alias("__vnd"))
     counted = ruled.groupBy("arm").agg(F.count(F.lit(1)).alias("raw_rows"),
                                        F.count("__vnd").alias("priced_rows"))
     # the grouped result has one row per rule, so a single-partition window is tiny

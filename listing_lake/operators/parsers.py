@@ -97,10 +97,13 @@ def price_amount_values(raw: DataFrame) -> DataFrame:
 
 
 def parse_price_values(raw: DataFrame) -> DataFrame:
-    pairs = _distinct(raw, "price", "area")
+    pairs = _distinct(raw, "price", "area").select(
+        "price", "area", price_amount(F.col("price")).alias("__amount"),
+        parse_area(F.col("area")).alias("__area_m2"))
     return pairs.select(F.col("price").alias("price_text"), F.col("area").alias("area_text"),
                         price_arm(F.col("price")).alias("arm"),
-                        price_vnd(F.col("price"), parse_area(F.col("area"))).alias("price_vnd"))
+                        price_vnd(F.col("price"), F.col("__area_m2"), F.col("__amount"))
+                        .alias("price_vnd"))
 
 
 def price_total_values(raw: DataFrame, arm: str) -> DataFrame:
@@ -114,11 +117,13 @@ def price_total_values(raw: DataFrame, arm: str) -> DataFrame:
 
 def price_unit_values(raw: DataFrame, arm: str) -> DataFrame:
     """Distinct (price, area) pairs whose price the per-m² rule ``arm`` takes first."""
-    pairs = _distinct(raw, "price", "area").where(price_arm(F.col("price")) == arm)
+    pairs = (_distinct(raw, "price", "area").where(price_arm(F.col("price")) == arm)
+             .select("price", "area", price_amount(F.col("price")).alias("amount"),
+                     parse_area(F.col("area")).alias("area_m2")))
     return pairs.select(F.col("price").alias("price_text"), F.col("area").alias("area_text"),
-                        price_amount(F.col("price")).alias("amount"),
-                        parse_area(F.col("area")).alias("area_m2"),
-                        price_vnd(F.col("price"), parse_area(F.col("area"))).alias("price_vnd"))
+                        "amount", "area_m2",
+                        price_vnd(F.col("price"), F.col("area_m2"), F.col("amount"))
+                        .alias("price_vnd"))
 
 
 # DuckDB statements of the same results, used by the tests.

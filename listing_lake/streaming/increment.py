@@ -21,10 +21,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.functions.ids import listing_id
-from listing_lake.operators.curate import TIE_BREAK, curated_projection, earliest_per_url
+from listing_lake.operators.curate import (
+    TIE_BREAK,
+    UNKEYED_COLUMNS,
+    curated_projection,
+    earliest_per_url,
+    with_key_columns,
+)
 from listing_lake.plans.transform import history_and_new
-from listing_lake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_SCHEMA
+from listing_lake.schemas import CURATED_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.catalog import create_table, replace_table, table_exists
 
 ARRIVAL = ["arrived_at", "arrived_from"]
@@ -51,10 +56,9 @@ def stage_snapshots(spark: SparkSession, source: str, staging: str, checkpoint:
 
 def first_arrivals(staged: DataFrame) -> DataFrame:
     """One curated row per URL from the first file that held a valid sighting of it."""
-    keep = [c for c in CURATED_COLUMNS if c != "id"]
-    first = earliest_per_url(staged, [*ARRIVAL, "date", *TIE_BREAK], keep)
-    return first.select(*[listing_id(F.col("url")).alias("id") if c == "id" else F.col(c)
-                          for c in CURATED_COLUMNS])
+    first = earliest_per_url(staged.drop("id", "city"), [*ARRIVAL, "date", *TIE_BREAK],
+                             UNKEYED_COLUMNS)
+    return with_key_columns(first)
 
 
 def publish_staged(spark: SparkSession, staging: str, table: str, table_root: str) -> str:
