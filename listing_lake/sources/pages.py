@@ -45,16 +45,28 @@ PAGE_STATS_SCHEMA = StructType([
     StructField("empty_url_cards", IntegerType()), StructField("html_chars", IntegerType())])
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound Python: when the pages arrive in fewer splits than
+    the cluster has cores (one large file, say), spread them out first.  Large
+    inputs already come in many splits and are parsed where they are read."""
+    if pages.isStreaming:
+        return pages
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism)
+    return pages
+
+
 def extract_cards(pages: DataFrame) -> DataFrame:
     """One row per card: page, position and the raw texts of its fields."""
-    return (pages.select("page_id", "crawl_date", "html")
+    return (_spread(pages.select("page_id", "crawl_date", "html"))
             .mapInArrow(page_parser.card_batches, CARD_SCHEMA))
 
 
 def page_stats(pages: DataFrame) -> DataFrame:
     """Per page, pages without cards included: cards found, cards without a
     usable URL, and the page's length in characters."""
-    return (pages.select("page_id", "url", "crawl_date", "html")
+    return (_spread(pages.select("page_id", "url", "crawl_date", "html"))
             .mapInArrow(page_parser.page_stat_batches, PAGE_STATS_SCHEMA))
 
 

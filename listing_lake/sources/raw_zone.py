@@ -9,24 +9,19 @@ touches other days.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listing_lake.schemas import RAW_COLUMNS, RAW_SCHEMA
 
-# Files written per day: rows of a day are spread over this many writer tasks
-# by a hash of the whole row, so a day's snapshot is written in parallel and
-# no single listing (however often repeated) decides a file's size.
-FILES_PER_DAY = 4
-
-
-def write_snapshots(rows: DataFrame, root: str, files_per_day: int = FILES_PER_DAY) -> None:
+def write_snapshots(rows: DataFrame, root: str) -> None:
     """Land raw rows under ``root``, one ``date=`` partition per crawl day.
 
     Days present in ``rows`` are replaced; other days are left as they are.
+    Rows are rebalanced by day before writing: adaptive execution splits a large
+    day over several writer tasks and packs small days together, so file sizes
+    follow the advisory partition size rather than the number of days.
     """
-    spread = F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(files_per_day))
     (rows.select(*RAW_COLUMNS)
-     .repartition("date", spread)
+     .hint("rebalance", "date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date")

@@ -120,7 +120,7 @@ def test_rebuild_creates_then_replaces(spark, data_root, scratch):
 
 def land_by_day(raw, root, days):
     for day in days:
-        write_snapshots(raw.where(F.col("date") == day), root, files_per_day=1)
+        write_snapshots(raw.where(F.col("date") == day), root)
 
 
 def test_stream_in_date_order_equals_batch_and_survives_restart(spark, data_root, scratch):
