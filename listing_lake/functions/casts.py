@@ -48,3 +48,21 @@ def lenient_cast(column: Column, source: DataType, target: DataType) -> Column:
         readable = body.rlike(_DECIMAL_ONLY) & body.rlike("[0-9]")
         return F.when(readable, whole.try_cast(target))
     return column.try_cast(target)
+
+
+def lenient_cast_sql(expr: str, target: DataType) -> str:
+    """The same cast of a text expression as a DuckDB expression, for tests."""
+    body = f"regexp_extract({expr}, '{_TRIMMED.replace(chr(92) + 'z', '$')}', 1)"
+    if isinstance(target, StringType):
+        return expr
+    if isinstance(target, (DoubleType, FloatType, DecimalType)):
+        sql_type = "DOUBLE" if not isinstance(target, DecimalType) else \
+            f"DECIMAL({target.precision},{target.scale})"
+        pattern = _NUMBER_ONLY.replace(chr(92) + "z", "$")
+        return f"(CASE WHEN regexp_matches({body}, '{pattern}') THEN TRY_CAST({body} AS {sql_type}) END)"
+    sign = f"regexp_extract({body}, '^([+-]?)', 1)"
+    digits = f"regexp_extract({body}, '^[+-]?([0-9]*)', 1)"
+    whole = f"({sign} || CASE WHEN {digits} = '' THEN '0' ELSE {digits} END)"
+    pattern = _DECIMAL_ONLY.replace(chr(92) + "z", "$")
+    return (f"(CASE WHEN regexp_matches({body}, '{pattern}') AND regexp_matches({body}, '[0-9]') "
+            f"THEN TRY_CAST({whole} AS INTEGER) END)")

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from listing_lake.functions.casts import lenient_cast
+from listing_lake.functions.casts import lenient_cast, lenient_cast_sql
+from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -105,3 +106,13 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, table_root: s
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=version, source="parquet", schema=rows.schema)
     return version
+
+
+def _conform_raw_sql() -> str:
+    types = {f.name: f.dataType for f in CURATED_SCHEMA.fields}
+    columns = [f"{lenient_cast_sql(c, types[c])} AS {c}" if c in types else c for c in RAW_COLUMNS]
+    return f"SELECT {', '.join(columns)} FROM raw_listings"
+
+
+# DuckDB statement of raw rows conformed to the published table's types, used by the tests.
+SCHEMA_CONFORM_SQL = _conform_raw_sql()

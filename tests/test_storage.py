@@ -189,3 +189,10 @@ def test_scheduled_days_publish_everything(spark, data_root, scratch):
     everything = raw.unionByName(pages.raw_listings_from_pages(some_pages))
     expected = merge.incremental_merge(history, curate.curate_listings(everything))
     assert multiset(spark.table(name).select(*CURATED_COLUMNS)) == multiset(expected)
+
+
+def test_conform_matches_duckdb(spark, data_root):
+    from listing_lake.sources.catalog import SCHEMA_CONFORM_SQL
+    from tests.oracle import assert_same, duckdb_over
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    assert_same(conform(raw, CURATED_SCHEMA), duckdb_over(f"{data_root}/odd"), SCHEMA_CONFORM_SQL)
