@@ -14,10 +14,19 @@ insert-only.  History rows are never displaced, URLs are remembered for ever
 join against the table.  Arrival order is the order in which the stream took
 the files, so when snapshots arrive in date order the table equals the batch
 transform's.
+
+Staged rows are partitioned by the run of the stream that committed them, and
+the table records the last run it has folded, so each publish reads only the
+runs committed since (a run that failed before publishing is folded by the
+next).  Every URL of an earlier run is already in the table, so skipping those
+runs changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +42,21 @@ from listing_lake.schemas import CURATED_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.catalog import create_table, replace_table, table_exists
 
 ARRIVAL = ["arrived_at", "arrived_from"]
+FOLDED_THROUGH = "listing_lake.folded_through"
+
+
+def run_token() -> str:
+    """A token that sorts in the order runs start (a single writer is assumed)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def stage_snapshots(spark: SparkSession, source: str, staging: str, checkpoint: str,
-                    files_per_batch: int = 1, glob: str | None = None) -> None:
-    """Run the staging stream over every snapshot file available now, then stop."""
+                    files_per_batch: int = 1, glob: str | None = None,
+                    run: str | None = None) -> str:
+    """Run the staging stream over every snapshot file available now, then stop.
+
+    Returns the run's token, under which its rows are staged."""
+    run = run or run_token()
     reader = (spark.readStream.schema(RAW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch))
     if glob:
@@ -45,13 +64,15 @@ def stage_snapshots(spark: SparkSession, source: str, staging: str, checkpoint:
     raw = reader.parquet(source).select(
         "*", F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_path").alias("arrived_from"))
-    staged = curated_projection(raw, carry=ARRIVAL).drop("id")
+    staged = curated_projection(raw, carry=ARRIVAL).drop("id").withColumn("run", F.lit(run))
     query = (staged.writeStream.format("parquet")
+             .partitionBy("run")
              .option("path", staging)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    return run
 
 
 def first_arrivals(staged: DataFrame) -> DataFrame:
@@ -61,19 +82,34 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
     return with_key_columns(first)
 
 
-def publish_staged(spark: SparkSession, staging: str, table: str, table_root: str) -> str:
-    """Fold staged sightings into the published table insert-only; returns the version."""
+def folded_through(spark: SparkSession, table: str) -> str | None:
+    """The last staging run folded into the table, if the table records one."""
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row.key == FOLDED_THROUGH:
+            return row.value
+    return None
+
+
+def publish_staged(spark: SparkSession, staging: str, table: str, table_root: str,
+                   through: str) -> str:
+    """Fold the staged runs after the table's last folded run, up to ``through``,
+    into the published table insert-only; returns the new version."""
     if not table_exists(spark, table):
         create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
-    staged = spark.read.parquet(staging)
-    history, new = history_and_new(spark, first_arrivals(staged), table)
-    return replace_table(spark, table, history.unionByName(new), table_root)
+    staged = spark.read.parquet(staging).where(F.col("run") <= through)
+    done = folded_through(spark, table)
+    if done is not None:
+        staged = staged.where(F.col("run") > done)
+    history, new = history_and_new(spark, first_arrivals(staged.drop("run")), table)
+    version = replace_table(spark, table, history.unionByName(new), table_root)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{through}')")
+    return version
 
 
 def daily_increment(spark: SparkSession, source: str, table: str, table_root: str,
                     work: str, files_per_batch: int = 1, glob: str | None = None) -> str:
     """Stage every newly arrived snapshot, then publish; safe to stop and rerun."""
     staging, checkpoint = f"{work}/staged", f"{work}/checkpoint"
-    stage_snapshots(spark, source, staging, checkpoint, files_per_batch, glob)
-    return publish_staged(spark, staging, table, table_root)
+    run = stage_snapshots(spark, source, staging, checkpoint, files_per_batch, glob)
+    return publish_staged(spark, staging, table, table_root, through=run)
