@@ -16,6 +16,7 @@ from listing_lake.functions.ids import listing_id, listing_ids_sql
 from listing_lake.operators.curate import (
     CURATE_LISTINGS_SQL,
     CURATED_PROJECTION_BODY_SQL,
+    curate_listings,
     curated_projection,
 )
 from listing_lake.schemas import CURATED_COLUMNS
@@ -92,6 +93,16 @@ def daily_new_listings(raw: DataFrame, history: DataFrame) -> DataFrame:
     return fresh.groupBy("date").agg(F.count(F.lit(1)).alias("new_listings"))
 
 
+def district_new_supply(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Per district and crawl day, listings first validly seen that day and not yet
+    published, with the district and price of the sighting curation keeps."""
+    fresh = new_listings(curate_listings(raw), history)
+    return fresh.groupBy("district", "date").agg(
+        F.count(F.lit(1)).alias("new_listings"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"))
+
+
 # DuckDB statements of the same results, used by the tests.
 NEW_LISTINGS_SQL = f"""
 SELECT * FROM ({CURATE_LISTINGS_SQL}) c
@@ -140,3 +151,8 @@ SELECT date, count(*)::BIGINT AS new_listings FROM (
   SELECT url, min(date) AS date FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url
 ) f WHERE NOT EXISTS (SELECT 1 FROM listing_history h WHERE h.url = f.url)
 GROUP BY date"""
+
+DISTRICT_NEW_SUPPLY_SQL = f"""
+SELECT district, date, count(*)::BIGINT AS new_listings, min(price) AS min_price,
+  max(price) AS max_price
+FROM ({NEW_LISTINGS_SQL}) GROUP BY district, date"""

@@ -127,6 +127,26 @@ def district_daily_inventory(raw: DataFrame) -> DataFrame:
                     F.col(percentile_column_name("p", 0.5)).alias("median_price")))
 
 
+def listing_price_changes(raw: DataFrame) -> DataFrame:
+    """Per URL and crawl day, the day's lowest valid price where it differs from
+    the lowest price on the previous day the URL was validly seen.
+
+    Sightings are first reduced to one row per URL and day (a partial
+    aggregate), so the window over a URL's days holds at most one row per day,
+    however often a pinned listing repeats within a day.
+    """
+    daily = (curated_projection(raw).groupBy("url", "date")
+             .agg(F.min("price").alias("price")))
+    by_day = Window.partitionBy("url").orderBy("date")
+    moved = daily.select("url", "date", "price",
+                         F.lag("date").over(by_day).alias("previous_date"),
+                         F.lag("price").over(by_day).alias("previous_price"))
+    return (moved.where(F.col("previous_date").isNotNull()
+                        & (F.col("price") != F.col("previous_price")))
+            .select("url", "date", "previous_date", "previous_price", "price",
+                    (F.col("price") - F.col("previous_price")).alias("change")))
+
+
 # DuckDB statements of the same results, used by the tests.
 _AREA = area_sql("area")
 
@@ -178,3 +198,11 @@ DISTRICT_DAILY_INVENTORY_SQL = f"""
 SELECT date, district, count(DISTINCT url)::BIGINT AS listings, count(*)::BIGINT AS sightings,
   quantile_cont(round(price), 0.5) AS median_price
 FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY date, district"""
+
+LISTING_PRICE_CHANGES_SQL = f"""
+SELECT url, date, previous_date, previous_price, price, price - previous_price AS change FROM (
+  SELECT url, date, price,
+    lag(date) OVER (PARTITION BY url ORDER BY date) AS previous_date,
+    lag(price) OVER (PARTITION BY url ORDER BY date) AS previous_price
+  FROM (SELECT url, date, min(price) AS price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
+) WHERE previous_date IS NOT NULL AND price <> previous_price"""

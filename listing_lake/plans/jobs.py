@@ -203,6 +203,10 @@ def daily_new_listings(spark, data_dir):
     return merge.daily_new_listings(_raw(spark, data_dir), _history(spark, data_dir))
 
 
+def district_new_supply(spark, data_dir):
+    return merge.district_new_supply(_raw(spark, data_dir), _history(spark, data_dir))
+
+
 def history_scan(spark, data_dir):
     name, _ = _published_history(spark, data_dir, "history")
     return read_catalog_table(spark, name, CURATED_SCHEMA)
@@ -269,6 +273,10 @@ def top_sighted_urls(spark, data_dir):
     return monitoring.top_sighted_urls(_raw(spark, data_dir))
 
 
+def listing_price_changes(spark, data_dir):
+    return monitoring.listing_price_changes(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark, data_dir):

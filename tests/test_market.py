@@ -26,6 +26,8 @@ RAW_ORACLES = {
                                  monitoring.DISTRICT_DAILY_INVENTORY_SQL),
     "daily_distinct_urls_approx": (monitoring.daily_distinct_urls_approx,
                                    monitoring.DAILY_DISTINCT_URLS_APPROX_SQL),
+    "listing_price_changes": (monitoring.listing_price_changes,
+                              monitoring.LISTING_PRICE_CHANGES_SQL),
 }
 
 

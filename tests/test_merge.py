@@ -69,6 +69,7 @@ ORACLES = {
     "hash_collisions": (lambda raw, hist: merge.hash_collisions(hist, merge.valid_urls(raw)),
                         merge.HASH_COLLISIONS_SQL),
     "daily_new_listings": (merge.daily_new_listings, merge.DAILY_NEW_LISTINGS_SQL),
+    "district_new_supply": (merge.district_new_supply, merge.DISTRICT_NEW_SUPPLY_SQL),
 }
 
 
@@ -79,3 +80,12 @@ def test_matches_duckdb(spark, data_root, name):
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{folder}/raw_listings.parquet")
     hist = spark.read.schema(CURATED_SCHEMA).parquet(f"{folder}/listing_history.parquet")
     assert_same(fn(raw, hist), duckdb_over(folder), sql)
+
+
+def test_price_changes_by_hand(spark):
+    from listing_lake.operators import monitoring
+    rows = [sighting("u", "2025-08-10", price="5 tỷ"), sighting("u", "2025-08-10", price="4 tỷ"),
+            sighting("u", "2025-08-11", price="4 tỷ"), sighting("u", "2025-08-13", price="6 tỷ"),
+            sighting("u", "2025-08-12", price="Thỏa thuận"), sighting("v", "2025-08-10")]
+    got = [tuple(r) for r in monitoring.listing_price_changes(raw_rows(spark, rows)).collect()]
+    assert got == [("u", "2025-08-13", "2025-08-11", 4e9, 6e9, 2e9)]
