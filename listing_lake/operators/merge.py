@@ -103,6 +103,28 @@ def district_new_supply(raw: DataFrame, history: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"))
 
 
+STALE_AFTER_DAYS = 14
+
+
+def stale_published_listings(raw: DataFrame, history: DataFrame,
+                             days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Published listings whose URL no raw row has shown for more than ``days``
+    days before the latest crawl day.
+
+    The insert-only merge keeps a listing for ever, so this flags stock that is
+    probably sold or withdrawn.  A URL never seen in the raw zone counts from its
+    published date.
+    """
+    latest = raw.select(F.max("date")).scalar()
+    seen = raw.where(F.col("url").isNotNull()).groupBy("url").agg(F.max("date").alias("__seen"))
+    joined = history.join(seen, "url", "left")
+    last_seen = F.greatest(F.col("date"), F.coalesce(F.col("__seen"), F.col("date")))
+    idle = F.datediff(F.to_date(latest), F.to_date(last_seen))
+    return (joined.select("url", "district", "price", last_seen.alias("last_seen"),
+                          idle.alias("days_unseen"))
+            .where(F.col("days_unseen") > days))
+
+
 # DuckDB statements of the same results, used by the tests.
 NEW_LISTINGS_SQL = f"""
 SELECT * FROM ({CURATE_LISTINGS_SQL}) c
@@ -156,3 +178,13 @@ DISTRICT_NEW_SUPPLY_SQL = f"""
 SELECT district, date, count(*)::BIGINT AS new_listings, min(price) AS min_price,
   max(price) AS max_price
 FROM ({NEW_LISTINGS_SQL}) GROUP BY district, date"""
+
+STALE_PUBLISHED_LISTINGS_SQL = f"""
+SELECT url, district, price, last_seen,
+  (SELECT max(date) FROM raw_listings)::DATE - last_seen::DATE AS days_unseen
+FROM (
+  SELECT h.url, h.district, h.price, greatest(h.date, coalesce(s.seen, h.date)) AS last_seen
+  FROM listing_history h
+  LEFT JOIN (SELECT url, max(date) AS seen FROM raw_listings WHERE url IS NOT NULL GROUP BY url) s
+  USING (url)
+) WHERE (SELECT max(date) FROM raw_listings)::DATE - last_seen::DATE > {STALE_AFTER_DAYS}"""

@@ -207,6 +207,10 @@ def district_new_supply(spark, data_dir):
     return merge.district_new_supply(_raw(spark, data_dir), _history(spark, data_dir))
 
 
+def stale_published_listings(spark, data_dir):
+    return merge.stale_published_listings(_raw(spark, data_dir), _history(spark, data_dir))
+
+
 def history_scan(spark, data_dir):
     name, _ = _published_history(spark, data_dir, "history")
     return read_catalog_table(spark, name, CURATED_SCHEMA)

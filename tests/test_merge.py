@@ -70,6 +70,8 @@ ORACLES = {
                         merge.HASH_COLLISIONS_SQL),
     "daily_new_listings": (merge.daily_new_listings, merge.DAILY_NEW_LISTINGS_SQL),
     "district_new_supply": (merge.district_new_supply, merge.DISTRICT_NEW_SUPPLY_SQL),
+    "stale_published_listings": (merge.stale_published_listings,
+                                 merge.STALE_PUBLISHED_LISTINGS_SQL),
 }
 
 
