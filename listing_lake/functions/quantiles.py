@@ -32,23 +32,33 @@ def percentile_column_name(prefix: str, q: float) -> str:
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
-                      fractions: list[float], prefix: str = "p",
+                      fractions: list[float], prefix: str = "p", extra: list[Column] = (),
                       max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK) -> DataFrame:
     """One row per group of ``keys`` (NULL keys form their own groups) with a
     column per fraction, named by ``percentile_column_name``: the exact
     percentile of ``value`` with linear interpolation between neighbours, as
     Spark's ``percentile`` and SQL's ``quantile_cont`` define it.  NULL values
     are ignored; a group with no value gets NULL.
+
+    ``extra`` aggregate columns over ``df`` are computed per group as well,
+    in the same aggregation when the groups are small.
     """
     value = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, value.alias("__v"))
     names = [percentile_column_name(prefix, q) for q in fractions]
+    with_value = df.withColumn("__v", value)
 
-    largest = vals.groupBy(*keys).agg(F.count("__v").alias("n")).agg(F.max("n")).first()[0]
+    largest = (with_value.groupBy(*keys).agg(F.count("__v").alias("n"))
+               .agg(F.max("n")).first()[0])
     if largest is None or largest <= max_group_rows:
         aggs = [F.percentile("__v", F.lit(q)).alias(name) for q, name in zip(fractions, names)]
-        return vals.groupBy(*keys).agg(*aggs)
-    return _percentiles_by_rank(vals, keys, fractions, names)
+        return with_value.groupBy(*keys).agg(*extra, *aggs)
+    by_rank = _percentiles_by_rank(with_value.select(*keys, "__v"), keys, fractions, names)
+    if not extra:
+        return by_rank
+    others = with_value.groupBy(*keys).agg(*extra)
+    same = [F.col(f"o.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    return (others.alias("o").join(by_rank.alias("b"), same)
+            .select("o.*", *[F.col(f"b.{n}").alias(n) for n in names]))
 
 
 def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float],

@@ -34,18 +34,14 @@ def _mean_of_rounded(price: Column) -> Column:
 def district_price_summary(listings: DataFrame) -> DataFrame:
     """Per district: listings, min, exact quartiles, max and mean of the price."""
     priced = listings.select("district", rounded_price().alias("price"))
-    stats = priced.groupBy("district").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        _mean_of_rounded(F.col("price")).alias("mean_price"),
-    )
-    quartiles = exact_percentiles(priced, ["district"], "price", [0.25, 0.5, 0.75])
+    extra = [F.count(F.lit(1)).alias("listings"), F.min("price").alias("min_price"),
+             F.max("price").alias("max_price"),
+             _mean_of_rounded(F.col("price")).alias("mean_price")]
+    summary = exact_percentiles(priced, ["district"], "price", [0.25, 0.5, 0.75], extra=extra)
     q = {f: percentile_column_name("p", f) for f in (0.25, 0.5, 0.75)}
-    return (stats.join(quartiles, stats["district"].eqNullSafe(quartiles["district"]))
-            .select(stats["district"], "listings", "min_price",
-                    F.col(q[0.25]).alias("p25"), F.col(q[0.5]).alias("p50"),
-                    F.col(q[0.75]).alias("p75"), "max_price", "mean_price"))
+    return summary.select("district", "listings", "min_price", F.col(q[0.25]).alias("p25"),
+                          F.col(q[0.5]).alias("p50"), F.col(q[0.75]).alias("p75"),
+                          "max_price", "mean_price")
 
 
 def district_price_histogram(listings: DataFrame, band_vnd: int = PRICE_BAND_VND,
@@ -90,11 +86,12 @@ def area_price_bands(listings: DataFrame, band_m2: int = AREA_BAND_M2) -> DataFr
         F.floor(F.col("area") / F.lit(float(band_m2))).cast("int").alias("band"),
         rounded_price().alias("price"),
         F.when(F.col("area") > 0, rounded_price() / F.col("area")).alias("unit"))
-    counts = banded.groupBy("band").agg(F.count(F.lit(1)).alias("listings"))
-    price_median = exact_percentiles(banded, ["band"], "price", [0.5], prefix="price_")
+    price_median = exact_percentiles(banded, ["band"], "price", [0.5], prefix="price_",
+                                     extra=[F.count(F.lit(1)).alias("listings")])
     unit_median = exact_percentiles(banded, ["band"], "unit", [0.5], prefix="unit_")
-    return (counts.join(price_median, "band").join(unit_median, "band")
-            .select("band", (F.col("band") * F.lit(float(band_m2))).alias("band_low_m2"),
+    return (price_median.join(unit_median, price_median["band"].eqNullSafe(unit_median["band"]))
+            .select(price_median["band"],
+                    (price_median["band"] * F.lit(float(band_m2))).alias("band_low_m2"),
                     "listings",
                     F.col(percentile_column_name("price_", 0.5)).alias("median_price"),
                     F.col(percentile_column_name("unit_", 0.5)).alias("median_price_per_m2")))
@@ -114,12 +111,11 @@ def district_unit_price(listings: DataFrame) -> DataFrame:
     """Per district, over listings with area > 0: median and mean VND per m²."""
     units = (listings.where(F.col("area") > 0)
              .select("district", (rounded_price() / F.col("area")).alias("unit")))
-    stats = units.groupBy("district").agg(F.count(F.lit(1)).alias("listings"),
-                                          F.avg("unit").alias("mean_unit"))
-    median = exact_percentiles(units, ["district"], "unit", [0.5])
-    return (stats.join(median, stats["district"].eqNullSafe(median["district"]))
-            .select(stats["district"], "listings",
-                    F.col(percentile_column_name("p", 0.5)).alias("median_unit"), "mean_unit"))
+    stats = exact_percentiles(units, ["district"], "unit", [0.5],
+                              extra=[F.count(F.lit(1)).alias("listings"),
+                                     F.avg("unit").alias("mean_unit")])
+    return stats.select("district", "listings",
+                        F.col(percentile_column_name("p", 0.5)).alias("median_unit"), "mean_unit")
 
 
 def district_price_quantiles_approx(listings: DataFrame, fractions=APPROX_FRACTIONS,

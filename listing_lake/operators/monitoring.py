@@ -118,13 +118,11 @@ def district_daily_inventory(raw: DataFrame) -> DataFrame:
     """Per day and district: distinct listings, sightings and exact median price."""
     valid = curated_projection(raw).select("date", "district", "url",
                                            rounded_price().alias("price"))
-    counts = valid.groupBy("date", "district").agg(
-        F.countDistinct("url").alias("listings"), F.count(F.lit(1)).alias("sightings"))
-    median = exact_percentiles(valid, ["date", "district"], "price", [0.5])
-    keys = [counts[k].eqNullSafe(median[k]) for k in ("date", "district")]
-    return (counts.join(median, keys)
-            .select(counts["date"], counts["district"], "listings", "sightings",
-                    F.col(percentile_column_name("p", 0.5)).alias("median_price")))
+    inventory = exact_percentiles(
+        valid, ["date", "district"], "price", [0.5],
+        extra=[F.countDistinct("url").alias("listings"), F.count(F.lit(1)).alias("sightings")])
+    return inventory.select("date", "district", "listings", "sightings",
+                            F.col(percentile_column_name("p", 0.5)).alias("median_price"))
 
 
 def listing_price_changes(raw: DataFrame) -> DataFrame:

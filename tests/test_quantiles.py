@@ -50,3 +50,13 @@ def test_by_rank_with_two_keys(spark):
     got = exact_percentiles(df, ["a", "b"], "v", [0.5], max_group_rows=0).collect()
     by_spark = exact_percentiles(df, ["a", "b"], "v", [0.5]).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, by_spark), key=str)
+
+
+def test_extra_aggregates_on_both_paths(spark):
+    rows = [(k % 4 if k % 9 else None, float(k % 13)) for k in range(400)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    extra = [F.count(F.lit(1)).alias("n"), F.sum("v").alias("total")]
+    fast = exact_percentiles(df, ["k"], "v", [0.5, 0.9], extra=extra).collect()
+    ranked = exact_percentiles(df, ["k"], "v", [0.5, 0.9], extra=extra, max_group_rows=0).collect()
+    as_set = lambda rows: sorted((tuple(r.asDict().items()) for r in rows), key=str)
+    assert as_set(fast) == as_set(ranked)
