@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.session import shared_dir
+
 # Largest group, in non-NULL values, that Spark's percentile aggregate may hold in one task.
 MAX_GROUP_ROWS_IN_ONE_TASK = 2_000_000
 
@@ -87,7 +89,11 @@ def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float
     spread = runs.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
     in_part = (Window.partitionBy("__part", *keys).orderBy("__v")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    spread = spread.withColumn("__end", F.sum("__c").over(in_part))
+    # Range bounds are sampled when the exchange runs, so the numbered runs are
+    # written once to the shared checkpoint folder and both uses below read the
+    # same copy.
+    shared_dir(vals.sparkSession)
+    spread = spread.withColumn("__end", F.sum("__c").over(in_part)).checkpoint(eager=True)
     per_part = spread.groupBy("__part", *keys).agg(F.sum("__c").alias("__rows"))
     earlier = (Window.partitionBy(*keys).orderBy("__part")
                .rowsBetween(Window.unboundedPreceding, -1))
