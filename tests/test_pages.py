@@ -1,6 +1,9 @@
 """Listing cards from stored pages: odd markup, and a render/extract round trip."""
 
 import datetime
+import re
+
+import duckdb
 import html as html_escape
 
 from pyspark.sql import functions as F
@@ -128,3 +131,50 @@ def test_text_columns_never_null(spark):
     df = extract(spark, '<div class="content-item item"></div>')
     row = df.select([F.col(c).isNull().alias(c) for c in RAW_COLUMNS]).collect()[0]
     assert not any(row)
+
+
+def _text_of(fragment):
+    fragment = re.sub(r"<script.*?</script>|<style.*?</style>|<!--.*?-->", "", fragment, flags=re.S)
+    parts = [html_escape.unescape(p).strip() for p in re.split(r"<[^>]*>", fragment)]
+    return "".join(p for p in parts if p)
+
+
+def _first_block(segment, cls):
+    return re.search(r'<(\w+)\s[^>]*class\s*=\s*"(?:[^"]*\s)?' + re.escape(cls)
+                     + r'(?:\s[^"]*)?"[^>]*>(.*?)</\1>', segment, re.S)
+
+
+def brute_force_cards(page):
+    """Cards of a complete, well-nested page by regular expressions alone."""
+    body = re.sub(r"<script.*?</script>|<!--.*?-->", "", page, flags=re.S)
+    starts = [m for m in re.finditer(r'<div\s[^>]*class\s*=\s*"([^"]*)"[^>]*>', body)
+              if {"content-item", "item"} <= set(m.group(1).split())]
+    out = []
+    for i, start in enumerate(starts):
+        segment = body[start.end(): starts[i + 1].start() if i + 1 < len(starts) else len(body)]
+        title = _first_block(segment, "ct_title")
+        anchor = re.search(r"<a(\s[^>]*)?>(.*?)</a>", title.group(2), re.S) if title else None
+        href = None
+        if anchor:
+            found = re.search(r'href\s*=\s*"([^"]*)"', anchor.group(1) or "")
+            href = html_escape.unescape(found.group(1)) if found else None
+        address = _first_block(segment, "ct_dis")
+        anchors = re.findall(r"<a[^>]*>(.*?)</a>", address.group(2), re.S) if address else []
+        fields = {cls: _first_block(segment, cls) for cls in ("ct_price", "ct_dt")}
+        out.append({"title": _text_of(anchor.group(2)) if anchor else "", "href": href,
+                    "price_text": _text_of(fields["ct_price"].group(2)) if fields["ct_price"] else "",
+                    "area_text": _text_of(fields["ct_dt"].group(2)) if fields["ct_dt"] else "",
+                    "location": ", ".join(_text_of(a) for a in anchors)})
+    return out
+
+
+def test_parser_agrees_with_brute_force_on_stored_pages(data_root):
+    con = duckdb.connect()
+    stored = con.execute(
+        f"SELECT html FROM '{data_root}/odd/listing_pages.parquet'").fetchall()
+    complete = [h for (h,) in stored if "</html>" in h]
+    assert complete
+    for page in complete:
+        ours = [{k: c[k] for k in ("title", "href", "price_text", "area_text", "location")}
+                for c in page_parser.cards(page)]
+        assert ours == brute_force_cards(page)
