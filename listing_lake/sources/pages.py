@@ -97,3 +97,23 @@ def card_records(cards: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
 def raw_listings_from_pages(pages: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """The raw records of every card of every page, in the raw zone's columns."""
     return card_records(extract_cards(pages), origin).select(*RAW_COLUMNS)
+
+
+# DuckDB statement of the cards of every page, used by the tests: complete
+# ``div`` start tags outside scripts and comments whose class list holds both
+# card classes, numbered in document order.
+HTML_CARDS_SQL = r"""
+WITH cleaned AS (
+  SELECT page_id,
+    regexp_replace(html, '(?s)<script\b.*?</script\s*>|<!--.*?-->', '', 'g') AS body
+  FROM listing_pages
+), found AS (
+  SELECT page_id,
+    list_filter(regexp_extract_all(body, '<div\s(?:[^>]*?\s)?class\s*=\s*"([^"]*)"[^>]*>', 1),
+                lambda c: list_contains(regexp_split_to_array(c, '\s+'), 'content-item')
+                      AND list_contains(regexp_split_to_array(c, '\s+'), 'item')) AS classes
+  FROM cleaned
+)
+SELECT page_id, unnest(generate_series(1, len(classes)))::INTEGER AS card_pos,
+       unnest(classes) AS classes
+FROM found WHERE len(classes) > 0"""

@@ -1,11 +1,10 @@
 """Listing cards from stored pages: odd markup, and a render/extract round trip."""
 
 import datetime
+import html as html_escape
 import re
 
 import duckdb
-import html as html_escape
-
 from pyspark.sql import functions as F
 
 from listing_lake.schemas import PAGE_SCHEMA, RAW_COLUMNS
@@ -178,3 +177,11 @@ def test_parser_agrees_with_brute_force_on_stored_pages(data_root):
         ours = [{k: c[k] for k in ("title", "href", "price_text", "area_text", "location")}
                 for c in page_parser.cards(page)]
         assert ours == brute_force_cards(page)
+
+
+def test_cards_match_duckdb(spark, data_root):
+    from tests.oracle import assert_same, duckdb_over
+    folder = f"{data_root}/odd"
+    stored = spark.read.schema(PAGE_SCHEMA).parquet(f"{folder}/listing_pages.parquet")
+    found = pages.extract_cards(stored).select("page_id", "card_pos", "classes")
+    assert_same(found, duckdb_over(folder), pages.HTML_CARDS_SQL)
