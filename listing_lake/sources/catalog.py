@@ -49,14 +49,6 @@ def register_table(spark: SparkSession, name: str, location: str, schema: Struct
     spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for row in rows:
-        if row.col_name == "Location":
-            return row.data_type
-    raise ValueError(f"table {name} has no location")
-
-
 def read_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
     """The table's rows, or zero rows with ``schema`` when it does not exist.
 
