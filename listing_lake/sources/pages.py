@@ -46,13 +46,13 @@ PAGE_STATS_SCHEMA = StructType([
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound Python: when the pages arrive in fewer splits than
-    the cluster has cores (one large file, say), spread them out first.  Large
-    inputs already come in many splits and are parsed where they are read."""
-    if pages.isStreaming:
-        return pages
+    """Parsing is CPU-bound Python, far slower than moving the HTML: when pages
+    arrive in fewer splits than the cluster has cores (one large file, say),
+    spread them out first.  Large batch inputs already come in many splits and
+    are parsed where they are read.  A stream's micro-batch is often a single
+    file, so it is always spread."""
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < parallelism:
+    if pages.isStreaming or pages.rdd.getNumPartitions() < parallelism:
         return pages.repartition(parallelism)
     return pages
 
