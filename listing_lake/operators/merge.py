@@ -31,10 +31,20 @@ def new_listings(incoming: DataFrame, history: DataFrame, key: str = "url") -> D
     return incoming.join(history.select(key), key, "left_anti").select(*CURATED_COLUMNS)
 
 
+def distinct_ids(history: DataFrame, key: str = "id") -> DataFrame:
+    """The set of keys the history already holds."""
+    return history.select(key).distinct()
+
+
+def history_union(history: DataFrame, new: DataFrame) -> DataFrame:
+    """History rows followed by new rows, aligned by column name in curated order."""
+    return history.select(*CURATED_COLUMNS).unionByName(new.select(*CURATED_COLUMNS))
+
+
 def incremental_merge(history: DataFrame, incoming: DataFrame, key: str = "url") -> DataFrame:
     """History rows unchanged, plus incoming rows new by ``key``; columns by name."""
     history = history.select(*CURATED_COLUMNS)
-    return history.unionByName(new_listings(incoming, history, key))
+    return history_union(history, new_listings(incoming, history, key))
 
 
 def valid_urls(raw: DataFrame) -> DataFrame:
@@ -126,6 +136,8 @@ def stale_published_listings(raw: DataFrame, history: DataFrame,
 
 
 # DuckDB statements of the same results, used by the tests.
+DISTINCT_IDS_SQL = "SELECT DISTINCT id FROM listing_history"
+
 NEW_LISTINGS_SQL = f"""
 SELECT * FROM ({CURATE_LISTINGS_SQL}) c
 WHERE NOT EXISTS (SELECT 1 FROM listing_history h WHERE h.url = c.url)"""

@@ -23,7 +23,8 @@ from listing_lake.plans.transform import transform_run as _transform
 from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from listing_lake.session import read_table, run_dir, table_path
 from listing_lake.sources import pages as page_source
-from listing_lake.sources.catalog import conform, read_table as read_catalog_table, register_table
+from listing_lake.sources.catalog import conform, register_table, replace_table
+from listing_lake.sources.catalog import read_table as read_catalog_table
 from listing_lake.sources.raw_zone import scan_snapshots, write_snapshots
 from listing_lake.sources.serving import DISTRICT_DASHBOARD_SQL, serve_sql
 from listing_lake.streaming.increment import daily_increment as _increment
@@ -184,6 +185,16 @@ def incremental_merge(spark, data_dir):
     return merge.incremental_merge(history, curate.curate_listings(_raw(spark, data_dir)))
 
 
+def distinct_ids(spark, data_dir):
+    return merge.distinct_ids(_history(spark, data_dir))
+
+
+def history_union(spark, data_dir):
+    history = _history(spark, data_dir)
+    new = merge.new_listings(curate.curate_listings(_raw(spark, data_dir)), history)
+    return merge.history_union(history, new)
+
+
 def hash_collisions(spark, data_dir):
     return merge.hash_collisions(_history(spark, data_dir),
                                  merge.valid_urls(_raw(spark, data_dir)))
@@ -357,6 +368,15 @@ def transform_run(spark, data_dir):
     return spark.table(name)
 
 
+def table_replace(spark, data_dir):
+    """Replace the published table with its insert-only merge, then read it back."""
+    name, work = _published_history(spark, data_dir, "replace")
+    history = read_catalog_table(spark, name, CURATED_SCHEMA)
+    merged = merge.incremental_merge(history, curate.curate_listings(_raw(spark, data_dir)))
+    replace_table(spark, name, merged, f"{work}/table")
+    return spark.table(name)
+
+
 def rebuild_curated_table(spark, data_dir):
     work = run_dir(spark, "rebuild")
     name = f"listing_lake_{uuid.uuid4().hex[:12]}.listings"
