@@ -94,3 +94,17 @@ def test_matches_duckdb(spark, data_root, name, folder):
     fn, sql = ORACLES[name]
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_root}/{folder}/raw_listings.parquet")
     assert_same(fn(raw), duckdb_over(f"{data_root}/{folder}"), sql)
+
+
+def test_same_result_without_ansi(spark, data_root):
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{data_root}/odd/raw_listings.parquet")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = sorted(curate.curate_listings(raw).collect())
+        strict_rejects = sorted(curate.curate_rejects(raw).collect(), key=str)
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert sorted(curate.curate_listings(raw).collect()) == strict
+        assert sorted(curate.curate_rejects(raw).collect(), key=str) == strict_rejects
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
