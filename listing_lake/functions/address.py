@@ -26,9 +26,13 @@ def prefix_pattern(prefixes) -> str:
 
 
 def address_part(location: Column, prefixes) -> Column:
-    """Name after the leftmost prefix, spaces trimmed; NULL when no prefix matches."""
-    pattern = prefix_pattern(prefixes)
-    return F.when(location.rlike(pattern), F.trim(F.regexp_extract(location, pattern, 1)))
+    """Name after the leftmost prefix, spaces trimmed; NULL when no prefix matches.
+
+    A match always captures at least one character, so an empty capture means
+    no match, and the pattern runs once per row.
+    """
+    captured = F.regexp_extract(location, prefix_pattern(prefixes), 1)
+    return F.when(captured != "", F.trim(captured))
 
 
 def address_road(location: Column) -> Column:
