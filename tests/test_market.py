@@ -104,3 +104,33 @@ def test_approx_quantiles_within_rank_error(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(rk - target) for rk in ranks) <= math.ceil(0.01 * n)
+
+
+def test_distinct_urls_within_five_percent(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    got = {r.date: (r.rows, r.approx_urls)
+           for r in monitoring.daily_distinct_urls_approx(raw(spark, folder)).collect()}
+    exact = dict(duckdb_over(folder).execute(
+        "SELECT date, count(DISTINCT CASE WHEN url <> '' THEN url END) FROM raw_listings "
+        "GROUP BY date").fetchall())
+    assert set(got) == set(exact)
+    for day, true_count in exact.items():
+        estimate = got[day][1]
+        if true_count <= 100:
+            assert estimate == true_count
+        else:
+            assert abs(estimate - true_count) <= 0.05 * true_count
+
+
+def test_sql_serving_binds_parameters(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+    from listing_lake.sources.catalog import register_table
+    from listing_lake.sources.serving import DISTRICT_DASHBOARD_SQL, serve_sql
+    name = "serving_test.listings"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS serving_test LOCATION '{scratch}/ns'")
+    register_table(spark, name, f"{data_root}/odd/listing_history.parquet", CURATED_SCHEMA)
+    served = {r.district: r.listings for r in
+              serve_sql(spark, name, DISTRICT_DASHBOARD_SQL, {"min_area": 60}).collect()}
+    direct = {r.district: r["count"] for r in history(spark, f"{data_root}/odd")
+              .where(F.col("area") >= 60).groupBy("district").count().collect()}
+    assert served == direct
