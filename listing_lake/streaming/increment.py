@@ -9,17 +9,19 @@ restarting never loses or repeats a snapshot.
 Publishing folds the staged sightings into the table: for a URL the table does
 not hold yet, the row comes from the first-arrived file holding a valid
 sighting of it (chosen within that file as curation chooses), and it is added
-insert-only.  History rows are never displaced, URLs are remembered for ever
+insert-only.  The driver watches the query's progress and publishes after
+every completed micro-batch (whose rows the sink has already committed), and
+once more when the stream stops.  History rows are never displaced, URLs are remembered for ever
 (no watermark), and a replayed batch adds nothing because the fold is an anti
 join against the table.  Arrival order is the order in which the stream took
 the files, so when snapshots arrive in date order the table equals the batch
 transform's.
 
 Staged rows are partitioned by the run of the stream that committed them, and
-the table records the last run it has folded, so each publish reads only the
-runs committed since (a run that failed before publishing is folded by the
-next).  Every URL of an earlier run is already in the table, so skipping those
-runs changes nothing.
+the table records the last run it has completely folded, so each publish reads
+only the runs committed since (a run that failed before its last publish is
+folded by the next).  Every URL of an earlier run is already in the table, so
+skipping those runs changes nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from listing_lake.operators.curate import (
     TIE_BREAK,
@@ -50,13 +53,10 @@ def run_token() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def stage_snapshots(spark: SparkSession, source: str, staging: str, checkpoint: str,
-                    files_per_batch: int = 1, glob: str | None = None,
-                    run: str | None = None) -> str:
-    """Run the staging stream over every snapshot file available now, then stop.
-
-    Returns the run's token, under which its rows are staged."""
-    run = run or run_token()
+def start_staging(spark: SparkSession, source: str, staging: str, checkpoint: str,
+                  run: str, files_per_batch: int = 1, glob: str | None = None) -> StreamingQuery:
+    """Start the staging stream over every snapshot file available now; it stops
+    by itself when they are processed.  Rows are staged under the run token."""
     reader = (spark.readStream.schema(RAW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch))
     if glob:
@@ -65,14 +65,12 @@ def stage_snapshots(spark: SparkSession, source: str, staging: str, checkpoint:
         "*", F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_path").alias("arrived_from"))
     staged = curated_projection(raw, carry=ARRIVAL).drop("id").withColumn("run", F.lit(run))
-    query = (staged.writeStream.format("parquet")
-             .partitionBy("run")
-             .option("path", staging)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return run
+    return (staged.writeStream.format("parquet")
+            .partitionBy("run")
+            .option("path", staging)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start())
 
 
 def first_arrivals(staged: DataFrame) -> DataFrame:
@@ -91,9 +89,10 @@ def folded_through(spark: SparkSession, table: str) -> str | None:
 
 
 def publish_staged(spark: SparkSession, staging: str, table: str, table_root: str,
-                   through: str) -> str:
+                   through: str, run_complete: bool = True) -> str:
     """Fold the staged runs after the table's last folded run, up to ``through``,
-    into the published table insert-only; returns the new version."""
+    into the published table insert-only; returns the new version.  Only a
+    publish with ``run_complete`` records ``through`` as folded."""
     if not table_exists(spark, table):
         create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
@@ -103,13 +102,25 @@ def publish_staged(spark: SparkSession, staging: str, table: str, table_root: st
         staged = staged.where(F.col("run") > done)
     history, new = history_and_new(spark, first_arrivals(staged.drop("run")), table)
     version = replace_table(spark, table, history.unionByName(new), table_root)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{through}')")
+    if run_complete:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{through}')")
     return version
 
 
 def daily_increment(spark: SparkSession, source: str, table: str, table_root: str,
-                    work: str, files_per_batch: int = 1, glob: str | None = None) -> str:
-    """Stage every newly arrived snapshot, then publish; safe to stop and rerun."""
+                    work: str, files_per_batch: int = 1, glob: str | None = None,
+                    poll_seconds: float = 0.2) -> str:
+    """Stage every newly arrived snapshot, publishing after each micro-batch and
+    when the stream stops; safe to stop and rerun.  Returns the last version."""
     staging, checkpoint = f"{work}/staged", f"{work}/checkpoint"
-    run = stage_snapshots(spark, source, staging, checkpoint, files_per_batch, glob)
+    run = run_token()
+    query = start_staging(spark, source, staging, checkpoint, run, files_per_batch, glob)
+    published = -1
+    while query.isActive:
+        progress = query.lastProgress
+        if progress and progress["batchId"] > published:
+            publish_staged(spark, staging, table, table_root, through=run, run_complete=False)
+            published = progress["batchId"]
+        query.awaitTermination(poll_seconds)
+    query.awaitTermination()
     return publish_staged(spark, staging, table, table_root, through=run)
