@@ -123,4 +123,16 @@ def daily_increment(spark: SparkSession, source: str, table: str, table_root: st
             published = progress["batchId"]
         query.awaitTermination(poll_seconds)
     query.awaitTermination()
+    last = query.lastProgress
+    if last is not None and last["batchId"] == published:
+        # Every batch of the run is folded already; only record the run as folded.
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{run}')")
+        return table_location_of(spark, table)
     return publish_staged(spark, staging, table, table_root, through=run)
+
+
+def table_location_of(spark: SparkSession, table: str) -> str:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row.col_name == "Location":
+            return row.data_type
+    return ""
