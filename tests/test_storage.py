@@ -196,3 +196,13 @@ def test_conform_matches_duckdb(spark, data_root):
     from tests.oracle import assert_same, duckdb_over
     raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
     assert_same(conform(raw, CURATED_SCHEMA), duckdb_over(f"{data_root}/odd"), SCHEMA_CONFORM_SQL)
+
+
+def test_transform_run_creates_missing_table(spark, data_root, scratch):
+    name = table_name()
+    report = transform_run(spark, f"{data_root}/odd/raw_listings.parquet", name, f"{scratch}/table")
+    curated = curate.curate_listings(odd(spark, data_root, "raw_listings", RAW_SCHEMA))
+    assert report.new_rows == report.merged_rows == curated.count()
+    assert [(f.name, f.dataType) for f in spark.table(name).schema.fields] == \
+        [(f.name, f.dataType) for f in CURATED_SCHEMA.fields]
+    assert multiset(spark.table(name)) == multiset(curated)
