@@ -11,9 +11,9 @@ not hold yet, the row comes from the first-arrived file holding a valid
 sighting of it (chosen within that file as curation chooses), and it is added
 insert-only.  The Spark driver watches the query's progress and publishes after
 every completed micro-batch (whose rows the sink has already committed), and
-once more when the stream stops.  History rows are never displaced, URLs are remembered for ever
-(no watermark), and a replayed batch adds nothing because the fold is an anti
-join against the table.  Arrival order is the order in which the stream took
+once more when the stream stops.  History rows are never displaced, URLs are
+remembered for ever (no watermark), and a replayed batch adds nothing because
+the fold is an anti join against the table.  Arrival order is the order in which the stream took
 the files, so when snapshots arrive in date order the table equals the batch
 transform's.
 
