@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -22,13 +23,35 @@ VOID_ELEMENTS = frozenset(
     "basefont bgsound frame image isindex menuitem nextid spacer command".split())
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
 
-# Classes that mark a listing card and its fields.
-CARD_CLASSES = ("content-item", "item")
-TITLE_CLASS = "ct_title"
-PRICE_CLASS, AREA_CLASS, DIMENSIONS_CLASS, DIRECTION_CLASS = "ct_price", "ct_dt", "ct_kt", "ct_direct"
-ADDRESS_CLASS = "ct_dis"
-CHARACTERISTICS_CLASS = "characteristics"
-ROAD_WIDTH_CLASS, FLOORS_CLASS, BEDROOM_CLASS = "road-width", "floors", "bedroom"
+class Match(NamedTuple):
+    """An element with this tag (any tag when None) carrying all these classes."""
+    tag: str | None
+    classes: tuple[str, ...] = ()
+
+    def __call__(self, element: "Element") -> bool:
+        return ((self.tag is None or element.tag == self.tag)
+                and all(c in element.classes for c in self.classes))
+
+
+class CardLayout(NamedTuple):
+    """Where a results page keeps its cards and each card its fields."""
+    card: Match = Match("div", ("content-item", "item"))
+    title: Match = Match(None, ("ct_title",))          # first one; its first title link
+    title_link: Match = Match("a")
+    price: Match = Match(None, ("ct_price",))
+    area: Match = Match(None, ("ct_dt",))
+    dimensions: Match = Match(None, ("ct_kt",))
+    direction: Match = Match(None, ("ct_direct",))
+    address: Match = Match(None, ("ct_dis",))          # every address link inside it
+    address_link: Match = Match("a")
+    characteristics: Match = Match(None, ("characteristics",))
+    road_width: Match = Match("span", ("road-width",))
+    floors: Match = Match("span", ("floors",))
+    bedroom: Match = Match("span", ("bedroom",))
+
+
+# The listing site's layout.
+LISTING_SITE = CardLayout()
 
 
 class Element:
@@ -112,63 +135,59 @@ def text(element: Element | None) -> str:
     return "".join(parts)
 
 
-def _first(card: Element, cls: str) -> Element | None:
-    for node in _walk(card):
-        if cls in node.classes:
+def _first(root: Element, match: Match) -> Element | None:
+    for node in _walk(root):
+        if match(node):
             return node
     return None
 
 
-def _scoped_first_in_order(card: Element, scope_class: str, tag: str,
-                           classes: tuple[str, ...]) -> list:
-    """First ``tag`` element with each class that lies under an element of ``scope_class``."""
-    found = [None] * len(classes)
-    for node, in_scope in _walk_scoped(card, scope_class):
-        if not in_scope or node.tag != tag:
-            continue
-        for i, cls in enumerate(classes):
-            if found[i] is None and cls in node.classes:
-                found[i] = node
-    return found
-
-
-def _walk_scoped(element: Element, scope_class: str):
-    """Descendants in document order, each with whether it lies under ``scope_class``."""
+def _walk_scoped(element: Element, scope: Match):
+    """Descendants in document order, each with whether it lies under ``scope``."""
     stack = [(c, False) for c in reversed(element.children) if isinstance(c, Element)]
     while stack:
         node, under = stack.pop()
         yield node, under
-        inner = under or scope_class in node.classes
+        inner = under or scope(node)
         stack.extend((c, inner) for c in reversed(node.children) if isinstance(c, Element))
 
 
-def cards(html: str) -> list[dict]:
+def _first_under(card: Element, scope: Match, matches: tuple[Match, ...]) -> list:
+    """For each match, its first element (in document order) that lies under ``scope``."""
+    found = [None] * len(matches)
+    for node, under in _walk_scoped(card, scope):
+        if under:
+            for i, match in enumerate(matches):
+                if found[i] is None and match(node):
+                    found[i] = node
+    return found
+
+
+def cards(html: str, layout: CardLayout = LISTING_SITE) -> list[dict]:
     """Every listing card of a page, in document order, with its raw field texts.
 
-    ``href`` is None when the title block has no anchor or the anchor has no
+    ``href`` is None when the title block has no link or the link has no
     ``href``; field texts are ``""`` when their element is missing.
     """
     root = parse(html)
     out = []
     for node in _walk(root):
-        if node.tag != "div" or not all(c in node.classes for c in CARD_CLASSES):
+        if not layout.card(node):
             continue
-        title_block = _first(node, TITLE_CLASS)
-        anchor = None
-        if title_block is not None:
-            anchor = next((n for n in _walk(title_block) if n.tag == "a"), None)
-        road_width, floors, bedroom = _scoped_first_in_order(
-            node, CHARACTERISTICS_CLASS, "span", (ROAD_WIDTH_CLASS, FLOORS_CLASS, BEDROOM_CLASS))
-        address = [text(n) for n, under in _walk_scoped(node, ADDRESS_CLASS)
-                   if under and n.tag == "a"]
+        title_block = _first(node, layout.title)
+        anchor = _first(title_block, layout.title_link) if title_block is not None else None
+        road_width, floors, bedroom = _first_under(
+            node, layout.characteristics, (layout.road_width, layout.floors, layout.bedroom))
+        address = [text(n) for n, under in _walk_scoped(node, layout.address)
+                   if under and layout.address_link(n)]
         out.append({
             "classes": node.attrs.get("class", ""),
             "title": text(anchor),
             "href": anchor.attrs.get("href") if anchor is not None else None,
-            "price_text": text(_first(node, PRICE_CLASS)),
-            "area_text": text(_first(node, AREA_CLASS)),
-            "dimensions_text": text(_first(node, DIMENSIONS_CLASS)),
-            "direction_text": text(_first(node, DIRECTION_CLASS)),
+            "price_text": text(_first(node, layout.price)),
+            "area_text": text(_first(node, layout.area)),
+            "dimensions_text": text(_first(node, layout.dimensions)),
+            "direction_text": text(_first(node, layout.direction)),
             "location": ", ".join(address),
             "road_width": text(road_width),
             "floors": text(floors),
@@ -186,14 +205,15 @@ _STATS_ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()),
                           ("empty_url_cards", pa.int32()), ("html_chars", pa.int32())])
 
 
-def card_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def card_batches(batches: Iterator[pa.RecordBatch],
+                 layout: CardLayout = LISTING_SITE) -> Iterator[pa.RecordBatch]:
     """Arrow batches of pages (page_id, crawl_date, html) to batches of cards."""
     for batch in batches:
         out = {name: [] for name in _CARD_ARROW.names}
         for page_id, day, html in zip(batch.column("page_id").to_pylist(),
                                       batch.column("crawl_date").to_pylist(),
                                       batch.column("html").to_pylist()):
-            for pos, card in enumerate(cards(html or ""), start=1):
+            for pos, card in enumerate(cards(html or "", layout), start=1):
                 out["page_id"].append(page_id)
                 out["crawl_date"].append(day)
                 out["card_pos"].append(pos)
@@ -202,10 +222,11 @@ def card_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, schema=_CARD_ARROW)
 
 
-def page_stat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def page_stat_batches(batches: Iterator[pa.RecordBatch],
+                      layout: CardLayout = LISTING_SITE) -> Iterator[pa.RecordBatch]:
     """Arrow batches of pages to one row per page: cards, cards without a URL, length."""
     for batch in batches:
-        found = [cards(html or "") for html in batch.column("html").to_pylist()]
+        found = [cards(html or "", layout) for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_pydict({
             "page_id": batch.column("page_id"),
             "url": batch.column("url"),

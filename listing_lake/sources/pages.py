@@ -8,6 +8,8 @@ scales with the number of tasks and never shuffles.  Everything after parsing
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql.types import (
 from listing_lake.functions.text import UNICODE_WS
 from listing_lake.schemas import RAW_COLUMNS
 from listing_lake.sources import page_parser
+from listing_lake.sources.page_parser import LISTING_SITE, CardLayout
 
 # Executors get the parser inside the pickled task, so the package need not be
 # installed on them.
@@ -31,8 +34,8 @@ cloudpickle.register_pickle_by_value(page_parser)
 # The listing site's origin; card links are relative to it.
 SITE_ORIGIN = "https://nhadat.example"
 
-# Field labels, removed from their own field's text.
-PRICE_LABEL, AREA_LABEL, DIMENSIONS_LABEL, DIRECTION_LABEL = "Giá:", "Diện tích:", "KT:", "Hướng:"
+# Field labels (price, area, dimensions, facing direction), removed from their own field's text.
+FIELD_LABELS = {"price": "Giá:", "area": "Diện tích:", "dimensions": "KT:", "direction": "Hướng:"}
 
 CARD_SCHEMA = StructType(
     [StructField("page_id", LongType()), StructField("crawl_date", DateType()),
@@ -57,17 +60,18 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
+def extract_cards(pages: DataFrame, layout: CardLayout = LISTING_SITE) -> DataFrame:
     """One row per card: page, position and the raw texts of its fields."""
     return (_spread(pages.select("page_id", "crawl_date", "html"))
-            .mapInArrow(page_parser.card_batches, CARD_SCHEMA))
+            .mapInArrow(functools.partial(page_parser.card_batches, layout=layout), CARD_SCHEMA))
 
 
-def page_stats(pages: DataFrame) -> DataFrame:
+def page_stats(pages: DataFrame, layout: CardLayout = LISTING_SITE) -> DataFrame:
     """Per page, pages without cards included: cards found, cards without a
     usable URL, and the page's length in characters."""
     return (_spread(pages.select("page_id", "url", "crawl_date", "html"))
-            .mapInArrow(page_parser.page_stat_batches, PAGE_STATS_SCHEMA))
+            .mapInArrow(functools.partial(page_parser.page_stat_batches, layout=layout),
+                        PAGE_STATS_SCHEMA))
 
 
 def strip_label(text: Column, label: str) -> Column:
@@ -81,22 +85,23 @@ def listing_url(href: Column, origin: str = SITE_ORIGIN) -> Column:
     return F.when(href.isNull(), F.lit("")).otherwise(F.concat(F.lit(origin), href))
 
 
-def card_records(cards: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
+def card_records(cards: DataFrame, origin: str = SITE_ORIGIN,
+                 labels: dict[str, str] = FIELD_LABELS) -> DataFrame:
     """Cards as the crawler's 11-field raw record, keyed by page and position."""
     return cards.select(
         "page_id", "card_pos", "title",
         listing_url(F.col("href"), origin).alias("url"),
-        strip_label(F.col("price_text"), PRICE_LABEL).alias("price"),
-        strip_label(F.col("area_text"), AREA_LABEL).alias("area"),
-        strip_label(F.col("dimensions_text"), DIMENSIONS_LABEL).alias("dimensions"),
-        strip_label(F.col("direction_text"), DIRECTION_LABEL).alias("direction"),
+        *[strip_label(F.col(f"{field}_text"), labels[field]).alias(field)
+          for field in ("price", "area", "dimensions", "direction")],
         "location", "floors", "rooms", "road_width",
         F.date_format("crawl_date", "yyyy-MM-dd").alias("date"))
 
 
-def raw_listings_from_pages(pages: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
+def raw_listings_from_pages(pages: DataFrame, origin: str = SITE_ORIGIN,
+                            layout: CardLayout = LISTING_SITE,
+                            labels: dict[str, str] = FIELD_LABELS) -> DataFrame:
     """The raw records of every card of every page, in the raw zone's columns."""
-    return card_records(extract_cards(pages), origin).select(*RAW_COLUMNS)
+    return card_records(extract_cards(pages, layout), origin, labels).select(*RAW_COLUMNS)
 
 
 # DuckDB statement of the cards of every page, used by the tests: complete

@@ -185,3 +185,28 @@ def test_cards_match_duckdb(spark, data_root):
     stored = spark.read.schema(PAGE_SCHEMA).parquet(f"{folder}/listing_pages.parquet")
     found = pages.extract_cards(stored).select("page_id", "card_pos", "classes")
     assert_same(found, duckdb_over(folder), pages.HTML_CARDS_SQL)
+
+
+def test_other_layout_on_generic_pages(spark, data_root):
+    from listing_lake.sources.page_parser import CardLayout, Match
+    layout = CardLayout(card=Match("body"), title=Match("article"), title_link=Match("h1"),
+                        price=Match("div", ("ad",)), address=Match("nav"),
+                        address_link=Match("a"))
+    stored = duckdb.connect().execute(
+        f"SELECT page_id, html FROM '{data_root}/sf0.001/pages.parquet' ORDER BY page_id").fetchall()
+    df = spark.createDataFrame([(pid, "", h, DAY) for pid, h in stored], PAGE_SCHEMA)
+    got = {r.page_id: r for r in pages.extract_cards(df, layout).collect()}
+    for page_id, page in stored:
+        body = re.sub(r"<script.*?</script>|<style.*?</style>|<!--.*?-->", "", page, flags=re.S)
+        if "<body" not in body:
+            assert page_id not in got
+            continue
+        row = got[page_id]
+        h1 = re.search(r"<article>\s*<h1>(.*?)</h1>", body, re.S)
+        assert row.title == (_text_of(h1.group(1)) if h1 else "")
+        assert row.href is None
+        nav = re.search(r"<nav>(.*?)</nav>", body, re.S)
+        links = re.findall(r"<a[^>]*>(.*?)</a>", nav.group(1), re.S) if nav else []
+        assert row.location == ", ".join(_text_of(a) for a in links)
+        ad = re.search(r'<div class="ad">(.*?)</div>', body, re.S)
+        assert row.price_text == (_text_of(ad.group(1)) if ad else "")
