@@ -229,14 +229,20 @@ GROUP BY date"""
 
 
 def daily_parse_quality(raw: DataFrame) -> DataFrame:
-    """Per crawl day: rows, rejects by first failing rule, valid rows, distinct URLs."""
+    """Per crawl day: rows, rejects by first failing rule, valid rows, distinct URLs.
+
+    Rows are first counted per day and URL (a partial aggregate, no row is
+    duplicated for the distinct count), then per day.
+    """
     parsed = parsed_sightings(raw)
     reason = F.col("reason")
-    return parsed.groupBy("date").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
+    per_url = parsed.groupBy("date", F.when(has_url(F.col("url")), F.col("url")).alias("url")).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count(F.when(reason == "url", 1)).alias("url_rejects"),
         F.count(F.when(reason == "area", 1)).alias("area_rejects"),
         F.count(F.when(reason == "price", 1)).alias("price_rejects"),
-        F.count(F.when(reason.isNull(), 1)).alias("valid_rows"),
-        F.countDistinct(F.when(has_url(F.col("url")), F.col("url"))).alias("distinct_urls"),
-    )
+        F.count(F.when(reason.isNull(), 1)).alias("valid_rows"))
+    return per_url.groupBy("date").agg(
+        F.sum("rows").alias("raw_rows"), F.sum("url_rejects").alias("url_rejects"),
+        F.sum("area_rejects").alias("area_rejects"), F.sum("price_rejects").alias("price_rejects"),
+        F.sum("valid_rows").alias("valid_rows"), F.count("url").alias("distinct_urls"))

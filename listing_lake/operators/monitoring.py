@@ -77,9 +77,10 @@ def url_variant_groups(raw: DataFrame) -> DataFrame:
 def top_sighted_urls(raw: DataFrame, k: int = TOP_SIGHTED) -> DataFrame:
     """The ``k`` URLs with the most raw rows, with days seen and share of all rows."""
     total = raw.select(F.count(F.lit(1))).scalar()
-    per_url = (raw.where(has_url(F.col("url")))
-               .groupBy("url").agg(F.count(F.lit(1)).alias("rows"),
-                                   F.countDistinct("date").alias("days_seen")))
+    per_day = (raw.where(has_url(F.col("url")))
+               .groupBy("url", "date").agg(F.count(F.lit(1)).alias("rows")))
+    per_url = per_day.groupBy("url").agg(F.sum("rows").alias("rows"),
+                                         F.count(F.lit(1)).alias("days_seen"))
     order = [F.col("rows").desc(), F.col("url").asc()]
     top = per_url.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
@@ -105,11 +106,16 @@ def daily_distinct_urls_approx(raw: DataFrame, rsd: float = DISTINCT_URLS_RSD,
 
 
 def listing_sightings(raw: DataFrame) -> DataFrame:
-    """Per URL over valid sightings: first and last day, days seen, sightings, price range."""
-    valid = curated_projection(raw)
+    """Per URL over valid sightings: first and last day, days seen, sightings, price range.
+
+    Repeated sightings are first collapsed per URL, day and price, so the
+    distinct counts work on the collapsed rows.
+    """
+    valid = curated_projection(raw).groupBy("url", "date", "price").agg(
+        F.count(F.lit(1)).alias("__n"))
     return valid.groupBy("url").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.countDistinct("date").alias("days_seen"), F.count(F.lit(1)).alias("sightings"),
+        F.countDistinct("date").alias("days_seen"), F.sum("__n").alias("sightings"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.countDistinct("price").alias("price_values"))
 
