@@ -23,14 +23,19 @@ VOID_ELEMENTS = frozenset(
     "basefont bgsound frame image isindex menuitem nextid spacer command".split())
 RAW_TEXT_ELEMENTS = frozenset(("script", "style"))
 
-class Match(NamedTuple):
+class Match:
     """An element with this tag (any tag when None) carrying all these classes."""
-    tag: str | None
-    classes: tuple[str, ...] = ()
+    __slots__ = ("tag", "classes")
+
+    def __init__(self, tag: str | None, classes: tuple[str, ...] = ()):
+        self.tag = tag
+        self.classes = frozenset(classes)
 
     def __call__(self, element: "Element") -> bool:
-        return ((self.tag is None or element.tag == self.tag)
-                and all(c in element.classes for c in self.classes))
+        return (self.tag is None or element.tag == self.tag) and self.classes <= element.classes
+
+    def __repr__(self) -> str:
+        return f"Match({self.tag!r}, {tuple(sorted(self.classes))!r})"
 
 
 class CardLayout(NamedTuple):
@@ -135,32 +140,51 @@ def text(element: Element | None) -> str:
     return "".join(parts)
 
 
-def _first(root: Element, match: Match) -> Element | None:
-    for node in _walk(root):
-        if match(node):
-            return node
-    return None
-
-
-def _walk_scoped(element: Element, scope: Match):
-    """Descendants in document order, each with whether it lies under ``scope``."""
-    stack = [(c, False) for c in reversed(element.children) if isinstance(c, Element)]
+def _read_card(card: Element, layout: CardLayout) -> dict:
+    """All fields of one card in a single pass over its descendants, in document order."""
+    firsts = {"price": layout.price, "area": layout.area, "dimensions": layout.dimensions,
+              "direction": layout.direction}
+    found = dict.fromkeys(firsts)
+    spans = {"road_width": layout.road_width, "floors": layout.floors, "bedroom": layout.bedroom}
+    found_spans = dict.fromkeys(spans)
+    title_block = anchor = None
+    address = []
+    # (element, under characteristics, under address, under the first title block)
+    stack = [(c, False, False, False) for c in reversed(card.children) if isinstance(c, Element)]
     while stack:
-        node, under = stack.pop()
-        yield node, under
-        inner = under or scope(node)
-        stack.extend((c, inner) for c in reversed(node.children) if isinstance(c, Element))
-
-
-def _first_under(card: Element, scope: Match, matches: tuple[Match, ...]) -> list:
-    """For each match, its first element (in document order) that lies under ``scope``."""
-    found = [None] * len(matches)
-    for node, under in _walk_scoped(card, scope):
-        if under:
-            for i, match in enumerate(matches):
-                if found[i] is None and match(node):
-                    found[i] = node
-    return found
+        node, in_char, in_addr, in_title = stack.pop()
+        for name, match in firsts.items():
+            if found[name] is None and match(node):
+                found[name] = node
+        if in_char:
+            for name, match in spans.items():
+                if found_spans[name] is None and match(node):
+                    found_spans[name] = node
+        if in_addr and layout.address_link(node):
+            address.append(text(node))
+        if in_title and anchor is None and layout.title_link(node):
+            anchor = node
+        starts_title = title_block is None and layout.title(node)
+        if starts_title:
+            title_block = node
+        children = [c for c in reversed(node.children) if isinstance(c, Element)]
+        if children:
+            flags = (in_char or layout.characteristics(node), in_addr or layout.address(node),
+                     in_title or starts_title)
+            stack.extend((c, *flags) for c in children)
+    return {
+        "classes": card.attrs.get("class", ""),
+        "title": text(anchor),
+        "href": anchor.attrs.get("href") if anchor is not None else None,
+        "price_text": text(found["price"]),
+        "area_text": text(found["area"]),
+        "dimensions_text": text(found["dimensions"]),
+        "direction_text": text(found["direction"]),
+        "location": ", ".join(address),
+        "road_width": text(found_spans["road_width"]),
+        "floors": text(found_spans["floors"]),
+        "rooms": text(found_spans["bedroom"]),
+    }
 
 
 def cards(html: str, layout: CardLayout = LISTING_SITE) -> list[dict]:
@@ -169,31 +193,7 @@ def cards(html: str, layout: CardLayout = LISTING_SITE) -> list[dict]:
     ``href`` is None when the title block has no link or the link has no
     ``href``; field texts are ``""`` when their element is missing.
     """
-    root = parse(html)
-    out = []
-    for node in _walk(root):
-        if not layout.card(node):
-            continue
-        title_block = _first(node, layout.title)
-        anchor = _first(title_block, layout.title_link) if title_block is not None else None
-        road_width, floors, bedroom = _first_under(
-            node, layout.characteristics, (layout.road_width, layout.floors, layout.bedroom))
-        address = [text(n) for n, under in _walk_scoped(node, layout.address)
-                   if under and layout.address_link(n)]
-        out.append({
-            "classes": node.attrs.get("class", ""),
-            "title": text(anchor),
-            "href": anchor.attrs.get("href") if anchor is not None else None,
-            "price_text": text(_first(node, layout.price)),
-            "area_text": text(_first(node, layout.area)),
-            "dimensions_text": text(_first(node, layout.dimensions)),
-            "direction_text": text(_first(node, layout.direction)),
-            "location": ", ".join(address),
-            "road_width": text(road_width),
-            "floors": text(floors),
-            "rooms": text(bedroom),
-        })
-    return out
+    return [_read_card(node, layout) for node in _walk(parse(html)) if layout.card(node)]
 
 
 CARD_FIELDS = ["classes", "title", "href", "price_text", "area_text", "dimensions_text",
