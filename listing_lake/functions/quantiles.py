@@ -68,14 +68,12 @@ def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float
     # 1. group sizes and the ranks each fraction needs
     sizes = vals.groupBy(*keys).agg(F.count("__v").alias("__n"))
     wanted = [F.struct(F.lit(i).alias("qi"),
-                       F.floor(F.lit(q) * (F.col("__n") - 1)).alias("lo"),
-                       F.ceil(F.lit(q) * (F.col("__n") - 1)).alias("hi"),
-                       (F.lit(q) * (F.col("__n") - 1)
-                        - F.floor(F.lit(q) * (F.col("__n") - 1))).alias("frac"))
+                       ((F.col("__n") - 1) * F.lit(q)).alias("pos"))
               for i, q in enumerate(fractions)]
     targets = (sizes.where(F.col("__n") > 0)
                .select(*keys, F.explode(F.array(*wanted)).alias("t"))
-               .select(*keys, "t.*"))
+               .select(*keys, "t.qi", "t.pos", F.floor("t.pos").alias("lo"),
+                       F.ceil("t.pos").alias("hi")))
     ranks = (targets.select(*keys, F.col("lo").alias("__rank"))
              .unionByName(targets.select(*keys, F.col("hi").alias("__rank")))
              .distinct())
@@ -122,7 +120,10 @@ def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float
               .join(at_rank.alias("lo"), same_keys("t", "lo") + [F.col("t.lo") == F.col("lo.__rank")])
               .join(at_rank.alias("hi"), same_keys("t", "hi") + [F.col("t.hi") == F.col("hi.__rank")])
               .select(*keys_of("t"), F.col("t.qi").alias("qi"),
-                      (F.col("lo.__v") + (F.col("hi.__v") - F.col("lo.__v")) * F.col("t.frac"))
+                      # the same interpolation, operand for operand, as Spark's percentile
+                      F.when(F.col("t.lo") == F.col("t.hi"), F.col("lo.__v"))
+                      .otherwise((F.col("t.hi") - F.col("t.pos")) * F.col("lo.__v")
+                                 + (F.col("t.pos") - F.col("t.lo")) * F.col("hi.__v"))
                       .alias("__p")))
     wide = picked.groupBy(*keys).agg(*[
         F.max(F.when(F.col("qi") == i, F.col("__p"))).alias(name) for i, name in enumerate(names)])

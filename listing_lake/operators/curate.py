@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.functions.address import (
-    address_city,
-    address_district,
-    address_road,
-    address_ward,
-    address_part_sql,
     CITY,
     DISTRICT_PREFIXES,
     ROAD_PREFIXES,
     WARD_PREFIXES,
+    address_city,
+    address_district,
+    address_part_sql,
+    address_road,
+    address_ward,
 )
 from listing_lake.functions.area import area_sql, parse_area
 from listing_lake.functions.counts import (
@@ -41,6 +41,9 @@ from listing_lake.schemas import CURATED_COLUMNS, RAW_COLUMNS
 TIE_BREAK = ["road", "ward", "district", "area", "dimensions", "direction",
              "floors", "rooms", "road_width", "price"]
 
+# Curated columns decided per sighting; id and city follow from the URL and the crawl.
+UNKEYED_COLUMNS = [c for c in CURATED_COLUMNS if c not in ("id", "city")]
+
 
 def has_url(url: Column) -> Column:
     """A listing URL is present: neither NULL nor empty.  Whitespace alone passes."""
@@ -65,6 +68,7 @@ def with_amount_and_area(raw: DataFrame, area_name: str = "area_m2", carry=()) -
 
 
 def priced(df: DataFrame, area_name: str) -> Column:
+    """The price rules over a frame from ``with_amount_and_area``."""
     return price_vnd(F.col("price"), F.col(area_name), F.col("__amount"))
 
 
@@ -88,7 +92,8 @@ def parsed_sightings(raw: DataFrame) -> DataFrame:
 
 def _curated_columns(area_m2: Column, price: Column, carry=()) -> list[Column]:
     location = F.col("location")
-    return [*[F.col(c) for c in carry],
+    return [
+        *[F.col(c) for c in carry],
         listing_id(F.col("url")).alias("id"),
         F.col("url"),
         address_road(location).alias("road"),
@@ -136,10 +141,6 @@ def curate_listings(raw: DataFrame) -> DataFrame:
     return with_key_columns(earliest_per_url(valid, ["date", *TIE_BREAK], UNKEYED_COLUMNS))
 
 
-# Curated columns decided per sighting; id and city follow from the URL and the crawl.
-UNKEYED_COLUMNS = [c for c in CURATED_COLUMNS if c not in ("id", "city")]
-
-
 def with_key_columns(one_per_url: DataFrame) -> DataFrame:
     """Adds id and city to one row per URL, in curated column order."""
     derived = {"id": listing_id(F.col("url")).alias("id"),

@@ -52,6 +52,15 @@ def test_by_rank_with_two_keys(spark):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, by_spark), key=str)
 
 
+def test_both_paths_give_identical_doubles(spark):
+    rng = random.Random(3)
+    rows = [(k % 3, rng.uniform(0, 1e6) / rng.choice([1, 3, 7])) for k in range(500)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    fast = exact_percentiles(df, ["k"], "v", FRACTIONS).collect()
+    ranked = exact_percentiles(df, ["k"], "v", FRACTIONS, max_group_rows=0).collect()
+    assert sorted(map(tuple, fast)) == sorted(map(tuple, ranked))
+
+
 def test_extra_aggregates_on_both_paths(spark):
     rows = [(k % 4 if k % 9 else None, float(k % 13)) for k in range(400)]
     df = spark.createDataFrame(rows, "k int, v double")
