@@ -38,9 +38,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
                       max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK) -> DataFrame:
     """One row per group of ``keys`` (NULL keys form their own groups) with a
     column per fraction, named by ``percentile_column_name``: the exact
-    percentile of ``value`` with linear interpolation between neighbours, as
-    Spark's ``percentile`` and SQL's ``quantile_cont`` define it.  NULL values
-    are ignored; a group with no value gets NULL.
+    percentile of ``value`` with linear interpolation between neighbours (the
+    rule of SQL's ``quantile_cont``), computed operand for operand as Spark's
+    ``percentile`` computes it, whichever method runs.  NULL values are
+    ignored; a group with no value gets NULL.
 
     ``extra`` aggregate columns over ``df`` are computed per group as well,
     in the same aggregation when the groups are small.
@@ -129,3 +130,14 @@ def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float
         F.max(F.when(F.col("qi") == i, F.col("__p"))).alias(name) for i, name in enumerate(names)])
     return (sizes.alias("z").join(wide.alias("w"), same_keys("z", "w"), "left")
             .select(*keys_of("z"), *[F.col(f"w.{n}").alias(n) for n in names]))
+
+
+def percentile_sql(values: str, q: float) -> str:
+    """The same exact percentile as a DuckDB aggregate expression over ``values``,
+    for tests: NULLs dropped, values sorted, and the neighbours around position
+    ``q × (n − 1)`` interpolated operand for operand as above."""
+    ordered = f"list_sort(list({values}) FILTER (WHERE ({values}) IS NOT NULL))"
+    pos = f"((len({ordered}) - 1) * {q})"
+    lo, hi = f"floor({pos})::BIGINT", f"ceil({pos})::BIGINT"
+    return (f"(CASE WHEN len({ordered}) = 0 THEN NULL WHEN {lo} = {hi} THEN {ordered}[{lo} + 1] "
+            f"ELSE ({hi} - {pos}) * {ordered}[{lo} + 1] + ({pos} - {lo}) * {ordered}[{hi} + 1] END)")

@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.functions.quantiles import exact_percentiles, percentile_column_name
+from listing_lake.functions.quantiles import (
+    exact_percentiles,
+    percentile_column_name,
+    percentile_sql,
+)
 
 PRICE_BAND_VND = 5_000_000_000   # width of a price band
 PRICE_TOP_BAND = 10              # bands from this one up are merged (50 billion and more)
@@ -139,8 +143,8 @@ _ROUNDED = "round(price)"
 
 DISTRICT_PRICE_SUMMARY_SQL = f"""
 SELECT district, count(*)::BIGINT AS listings, min({_ROUNDED}) AS min_price,
-  quantile_cont({_ROUNDED}, 0.25) AS p25, quantile_cont({_ROUNDED}, 0.5) AS p50,
-  quantile_cont({_ROUNDED}, 0.75) AS p75, max({_ROUNDED}) AS max_price,
+  {percentile_sql(_ROUNDED, 0.25)} AS p25, {percentile_sql(_ROUNDED, 0.5)} AS p50,
+  {percentile_sql(_ROUNDED, 0.75)} AS p75, max({_ROUNDED}) AS max_price,
   sum({_ROUNDED}::DECIMAL(38,0))::DOUBLE / count(*) AS mean_price
 FROM listing_history GROUP BY district"""
 
@@ -154,8 +158,8 @@ GROUP BY district, band"""
 
 AREA_PRICE_BANDS_SQL = f"""
 SELECT band::INTEGER AS band, band * {AREA_BAND_M2}.0 AS band_low_m2, count(*)::BIGINT AS listings,
-  quantile_cont({_ROUNDED}, 0.5) AS median_price,
-  quantile_cont(CASE WHEN area > 0 THEN {_ROUNDED} / area END, 0.5) AS median_price_per_m2
+  {percentile_sql(_ROUNDED, 0.5)} AS median_price,
+  {percentile_sql(f"CASE WHEN area > 0 THEN {_ROUNDED} / area END", 0.5)} AS median_price_per_m2
 FROM (SELECT *, floor(area / {AREA_BAND_M2}.0) AS band FROM listing_history)
 GROUP BY band"""
 
@@ -170,7 +174,7 @@ FROM (
 ) GROUP BY attribute, value"""
 
 DISTRICT_UNIT_PRICE_SQL = f"""
-SELECT district, count(*)::BIGINT AS listings, quantile_cont(unit, 0.5) AS median_unit,
+SELECT district, count(*)::BIGINT AS listings, {percentile_sql("unit", 0.5)} AS median_unit,
   avg(unit) AS mean_unit
 FROM (SELECT district, {_ROUNDED} / area AS unit FROM listing_history WHERE area > 0)
 GROUP BY district"""

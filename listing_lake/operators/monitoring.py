@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.area import area_sql
 from listing_lake.functions.price import arm_sql, price_arm, vnd_sql
-from listing_lake.functions.quantiles import exact_percentiles, percentile_column_name
+from listing_lake.functions.quantiles import (
+    exact_percentiles,
+    percentile_column_name,
+    percentile_sql,
+)
 from listing_lake.operators.curate import (
     CURATED_PROJECTION_BODY_SQL,
     curated_projection,
@@ -200,7 +204,7 @@ FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url"""
 
 DISTRICT_DAILY_INVENTORY_SQL = f"""
 SELECT date, district, count(DISTINCT url)::BIGINT AS listings, count(*)::BIGINT AS sightings,
-  quantile_cont(round(price), 0.5) AS median_price
+  {percentile_sql("round(price)", 0.5)} AS median_price
 FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY date, district"""
 
 LISTING_PRICE_CHANGES_SQL = f"""
