@@ -20,7 +20,9 @@ from listing_lake.functions.quantiles import (
     percentile_sql,
 )
 from listing_lake.operators.curate import (
+    CURATE_LISTINGS_SQL,
     CURATED_PROJECTION_BODY_SQL,
+    curate_listings,
     curated_projection,
     has_url,
     priced,
@@ -155,6 +157,45 @@ def listing_price_changes(raw: DataFrame) -> DataFrame:
                     (F.col("price") - F.col("previous_price")).alias("change")))
 
 
+RELIST_GAP_DAYS = 7
+
+
+def listing_relists(raw: DataFrame, min_gap_days: int = RELIST_GAP_DAYS) -> DataFrame:
+    """Listings that vanish from the crawl for at least ``min_gap_days`` days and
+    come back: the last day before the gap, the day they return, the days
+    missed, and the lowest valid price on each side.
+
+    Valid sightings are reduced to one row per URL and day first, so each URL's
+    window holds at most one row per day.
+    """
+    daily = (curated_projection(raw).groupBy("url", "date")
+             .agg(F.min("price").alias("price")))
+    by_day = Window.partitionBy("url").orderBy("date")
+    paired = daily.select("url", F.col("date").alias("back_on"),
+                          F.col("price").alias("price_after"),
+                          F.lag("date").over(by_day).alias("gone_after"),
+                          F.lag("price").over(by_day).alias("price_before"))
+    missed = F.datediff(F.to_date("back_on"), F.to_date("gone_after")) - 1
+    return (paired.withColumn("days_missed", missed)
+            .where(F.col("days_missed") >= min_gap_days)
+            .select("url", "gone_after", "back_on", "days_missed", "price_before", "price_after"))
+
+
+def district_weekly_price_trend(raw: DataFrame) -> DataFrame:
+    """Per district and ISO week of a listing's first valid sighting: new
+    listings and the exact median of their rounded prices."""
+    first = curate_listings(raw)
+    day = F.to_date("date")
+    weekly = first.select("district",
+                          F.expr("extract(YEAROFWEEK FROM to_date(date))").alias("iso_year"),
+                          F.weekofyear(day).alias("iso_week"),
+                          rounded_price().alias("price"))
+    trend = exact_percentiles(weekly, ["district", "iso_year", "iso_week"], "price", [0.5],
+                              extra=[F.count(F.lit(1)).alias("new_listings")])
+    return trend.select("district", "iso_year", "iso_week", "new_listings",
+                        F.col(percentile_column_name("p", 0.5)).alias("median_price"))
+
+
 # DuckDB statements of the same results, used by the tests.
 _AREA = area_sql("area")
 
@@ -214,3 +255,17 @@ SELECT url, date, previous_date, previous_price, price, price - previous_price A
     lag(price) OVER (PARTITION BY url ORDER BY date) AS previous_price
   FROM (SELECT url, date, min(price) AS price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
 ) WHERE previous_date IS NOT NULL AND price <> previous_price"""
+
+LISTING_RELISTS_SQL = f"""
+SELECT url, gone_after, back_on, days_missed, price_before, price_after FROM (
+  SELECT url, date AS back_on, price AS price_after,
+    lag(date) OVER (PARTITION BY url ORDER BY date) AS gone_after,
+    lag(price) OVER (PARTITION BY url ORDER BY date) AS price_before,
+    (date::DATE - (lag(date) OVER (PARTITION BY url ORDER BY date))::DATE - 1)::INTEGER AS days_missed
+  FROM (SELECT url, date, min(price) AS price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
+) WHERE days_missed >= {RELIST_GAP_DAYS}"""
+
+DISTRICT_WEEKLY_PRICE_TREND_SQL = f"""
+SELECT district, isoyear(date::DATE)::INTEGER AS iso_year, week(date::DATE)::INTEGER AS iso_week,
+  count(*)::BIGINT AS new_listings, {percentile_sql("round(price)", 0.5)} AS median_price
+FROM ({CURATE_LISTINGS_SQL}) GROUP BY ALL"""

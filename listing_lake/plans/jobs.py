@@ -292,6 +292,14 @@ def listing_price_changes(spark, data_dir):
     return monitoring.listing_price_changes(_raw(spark, data_dir))
 
 
+def listing_relists(spark, data_dir):
+    return monitoring.listing_relists(_raw(spark, data_dir))
+
+
+def district_weekly_price_trend(spark, data_dir):
+    return monitoring.district_weekly_price_trend(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark, data_dir):

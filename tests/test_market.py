@@ -28,6 +28,9 @@ RAW_ORACLES = {
                                    monitoring.DAILY_DISTINCT_URLS_APPROX_SQL),
     "listing_price_changes": (monitoring.listing_price_changes,
                               monitoring.LISTING_PRICE_CHANGES_SQL),
+    "listing_relists": (monitoring.listing_relists, monitoring.LISTING_RELISTS_SQL),
+    "district_weekly_price_trend": (monitoring.district_weekly_price_trend,
+                                    monitoring.DISTRICT_WEEKLY_PRICE_TREND_SQL),
 }
 
 
