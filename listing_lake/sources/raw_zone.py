@@ -35,6 +35,11 @@ def _hadoop_fs(spark: SparkSession, root: str):
     return fs, path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _hadoop_fs(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def _layout(spark: SparkSession, root: str) -> tuple[bool, bool, bool]:
     """(exists, has flat Parquet files, has day folders) for a raw zone root."""
     fs, path = _hadoop_fs(spark, root)

@@ -32,6 +32,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from listing_lake.operators.curate import (
     TIE_BREAK,
@@ -43,10 +44,17 @@ from listing_lake.operators.curate import (
 from listing_lake.plans.transform import history_and_new
 from listing_lake.schemas import CURATED_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.catalog import create_table, replace_table, table_exists
+from listing_lake.sources.raw_zone import path_exists
 
 ARRIVAL = ["arrived_at", "arrived_from"]
 FOLDED_THROUGH = "listing_lake.folded_through"
 
+# Staged sightings: where they arrived from, their curated columns, and the run.
+STAGED_SCHEMA = StructType(
+    [StructField("arrived_at", TimestampType()), StructField("arrived_from", StringType())]
+    + [f for f in CURATED_SCHEMA.fields if f.name != "id"]
+    + [StructField("run", StringType())])
+
 
 def run_token() -> str:
     """A token that sorts in the order runs start (a single writer is assumed)."""
@@ -96,7 +104,11 @@ def publish_staged(spark: SparkSession, staging: str, table: str, table_root: st
     if not table_exists(spark, table):
         create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
-    staged = spark.read.parquet(staging).where(F.col("run") <= through)
+    if path_exists(spark, staging):
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
+    else:
+        staged = spark.createDataFrame([], STAGED_SCHEMA)
+    staged = staged.where(F.col("run") <= through)
     done = folded_through(spark, table)
     if done is not None:
         staged = staged.where(F.col("run") > done)

@@ -206,3 +206,11 @@ def test_transform_run_creates_missing_table(spark, data_root, scratch):
     assert [(f.name, f.dataType) for f in spark.table(name).schema.fields] == \
         [(f.name, f.dataType) for f in CURATED_SCHEMA.fields]
     assert multiset(spark.table(name)) == multiset(curated)
+
+
+def test_stream_over_an_empty_zone(spark, scratch):
+    os.makedirs(f"{scratch}/raw")
+    name = table_name()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{scratch}/ns'")
+    daily_increment(spark, f"{scratch}/raw", name, f"{scratch}/table", f"{scratch}/work")
+    assert spark.table(name).count() == 0
