@@ -14,7 +14,8 @@ def test_job_output_ingest_and_transform(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     main(["job", "district_price_histogram", folder, "--output", f"{scratch}/histogram"])
     written = spark.read.parquet(f"{scratch}/histogram")
-    assert sorted(written.collect()) == sorted(jobs.district_price_histogram(spark, folder).collect())
+    expected = jobs.district_price_histogram(spark, folder).collect()
+    assert sorted(written.collect(), key=str) == sorted(expected, key=str)
     main(["ingest", "--pages", f"{folder}/listing_pages.parquet", "--raw", f"{scratch}/raw"])
     main(["transform", "--raw", f"{scratch}/raw", "--table", "cli_test.listings",
           "--table-root", f"{scratch}/table"])
