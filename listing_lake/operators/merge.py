@@ -9,7 +9,7 @@ merge that loses a new listing whenever its id collides with a published one;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.ids import listing_id, listing_ids_sql
@@ -47,6 +47,16 @@ def incremental_merge(history: DataFrame, incoming: DataFrame, key: str = "url")
     return history_union(history, new_listings(incoming, history, key))
 
 
+def merge_and_count(history: DataFrame, incoming: DataFrame,
+                    key: str = "url") -> tuple[DataFrame, Observation]:
+    """The insert-only merge, and an observation that holds ``new_rows`` once the
+    merged rows have been computed (written or collected), with no extra pass."""
+    counted = Observation("new_rows")
+    new = new_listings(incoming, history.select(*CURATED_COLUMNS), key)
+    new = new.observe(counted, F.count(F.lit(1)).alias("new_rows"))
+    return history_union(history, new), counted
+
+
 def valid_urls(raw: DataFrame) -> DataFrame:
     """Distinct URLs with at least one valid sighting: the keys curation keeps."""
     return curated_projection(raw).select("url").distinct()

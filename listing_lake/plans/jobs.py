@@ -180,9 +180,11 @@ def new_listings_by_id(spark, data_dir):
 
 
 def incremental_merge(spark, data_dir):
+    """The merged rows; the new-row count is observed as they are computed."""
     name, _ = _published_history(spark, data_dir, "merge")
     history = read_catalog_table(spark, name, CURATED_SCHEMA)
-    return merge.incremental_merge(history, curate.curate_listings(_raw(spark, data_dir)))
+    merged, _ = merge.merge_and_count(history, curate.curate_listings(_raw(spark, data_dir)))
+    return merged
 
 
 def distinct_ids(spark, data_dir):

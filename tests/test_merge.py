@@ -91,3 +91,15 @@ def test_price_changes_by_hand(spark):
             sighting("u", "2025-08-12", price="Thỏa thuận"), sighting("v", "2025-08-10")]
     got = [tuple(r) for r in monitoring.listing_price_changes(raw_rows(spark, rows)).collect()]
     assert got == [("u", "2025-08-13", "2025-08-11", 4e9, 6e9, 2e9)]
+
+
+def test_merge_reports_new_rows(spark):
+    history = curated(spark, [sighting("A", "2025-01-01")])
+    incoming = curated(spark, [sighting("A", "2025-08-10"), sighting("B", "2025-08-10"),
+                               sighting("C", "2025-08-11")])
+    merged, counted = merge.merge_and_count(history, incoming)
+    rows = merged.collect()
+    assert counted.get["new_rows"] == 2 == len(rows) - history.count()
+    again, counted_again = merge.merge_and_count(merged, incoming)
+    again.collect()
+    assert counted_again.get["new_rows"] == 0
