@@ -51,7 +51,7 @@ def merge_and_count(history: DataFrame, incoming: DataFrame,
                     key: str = "url") -> tuple[DataFrame, Observation]:
     """The insert-only merge, and an observation that holds ``new_rows`` once the
     merged rows have been computed (written or collected), with no extra pass."""
-    counted = Observation("new_rows")
+    counted = Observation()
     new = new_listings(incoming, history.select(*CURATED_COLUMNS), key)
     new = new.observe(counted, F.count(F.lit(1)).alias("new_rows"))
     return history_union(history, new), counted

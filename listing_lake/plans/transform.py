@@ -36,8 +36,9 @@ class RunReport:
     version: str
 
 
-def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    seen = Observation(name)
+def _count(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with its rows counted as they pass; unnamed, so observations never clash."""
+    seen = Observation()
     return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
 
 
@@ -57,13 +58,13 @@ def history_and_new(spark: SparkSession, incoming: DataFrame, table: str,
 def transform_run(spark: SparkSession, raw_root: str, table: str, table_root: str,
                   key: str = "url", top_k: int = 10) -> RunReport:
     """Scan, curate, merge, publish and report; any failure raises."""
-    raw, raw_seen = _count(scan_snapshots(spark, raw_root), "raw_rows")
+    raw, raw_seen = _count(scan_snapshots(spark, raw_root))
     if not table_exists(spark, table):
         create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
     history, new = history_and_new(spark, curate_listings(raw), table, key)
-    new, new_seen = _count(new, "new_rows")
-    merged, merged_seen = _count(history.unionByName(new), "merged_rows")
+    new, new_seen = _count(new)
+    merged, merged_seen = _count(history.unionByName(new))
     version = replace_table(spark, table, merged, table_root)
     top = top_by_price(spark.table(table), top_k).collect()
     return RunReport(raw_rows=raw_seen.get["rows"], merged_rows=merged_seen.get["rows"],
