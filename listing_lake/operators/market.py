@@ -87,7 +87,7 @@ def area_price_fit(listings: DataFrame) -> DataFrame:
 def area_price_bands(listings: DataFrame, band_m2: int = AREA_BAND_M2) -> DataFrame:
     """Per area band: listings, median price and median price per m² (area > 0)."""
     banded = listings.select(
-        F.floor(F.col("area") / F.lit(float(band_m2))).cast("int").alias("band"),
+        F.floor(F.col("area") / F.lit(float(band_m2))).try_cast("int").alias("band"),
         rounded_price().alias("price"),
         F.when(F.col("area") > 0, rounded_price() / F.col("area")).alias("unit"))
     price_median = exact_percentiles(banded, ["band"], "price", [0.5], prefix="price_",
@@ -157,10 +157,10 @@ FROM (SELECT district, least(floor({_ROUNDED} / {PRICE_BAND_VND}.0), {PRICE_TOP_
 GROUP BY district, band"""
 
 AREA_PRICE_BANDS_SQL = f"""
-SELECT band::INTEGER AS band, band * {AREA_BAND_M2}.0 AS band_low_m2, count(*)::BIGINT AS listings,
+SELECT band, band * {AREA_BAND_M2}.0 AS band_low_m2, count(*)::BIGINT AS listings,
   {percentile_sql(_ROUNDED, 0.5)} AS median_price,
   {percentile_sql(f"CASE WHEN area > 0 THEN {_ROUNDED} / area END", 0.5)} AS median_price_per_m2
-FROM (SELECT *, floor(area / {AREA_BAND_M2}.0) AS band FROM listing_history)
+FROM (SELECT *, TRY_CAST(floor(area / {AREA_BAND_M2}.0) AS INTEGER) AS band FROM listing_history)
 GROUP BY band"""
 
 INVENTORY_MIX_SQL = """

@@ -139,7 +139,7 @@ def stale_published_listings(raw: DataFrame, history: DataFrame,
     seen = raw.where(F.col("url").isNotNull()).groupBy("url").agg(F.max("date").alias("__seen"))
     joined = history.join(seen, "url", "left")
     last_seen = F.greatest(F.col("date"), F.coalesce(F.col("__seen"), F.col("date")))
-    idle = F.datediff(F.to_date(latest), F.to_date(last_seen))
+    idle = F.datediff(F.try_to_date(latest), F.try_to_date(last_seen))
     return (joined.select("url", "district", "price", last_seen.alias("last_seen"),
                           idle.alias("days_unseen"))
             .where(F.col("days_unseen") > days))

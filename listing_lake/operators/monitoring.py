@@ -175,7 +175,7 @@ def listing_relists(raw: DataFrame, min_gap_days: int = RELIST_GAP_DAYS) -> Data
                           F.col("price").alias("price_after"),
                           F.lag("date").over(by_day).alias("gone_after"),
                           F.lag("price").over(by_day).alias("price_before"))
-    missed = F.datediff(F.to_date("back_on"), F.to_date("gone_after")) - 1
+    missed = F.datediff(F.try_to_date("back_on"), F.try_to_date("gone_after")) - 1
     return (paired.withColumn("days_missed", missed)
             .where(F.col("days_missed") >= min_gap_days)
             .select("url", "gone_after", "back_on", "days_missed", "price_before", "price_after"))
@@ -185,9 +185,9 @@ def district_weekly_price_trend(raw: DataFrame) -> DataFrame:
     """Per district and ISO week of a listing's first valid sighting: new
     listings and the exact median of their rounded prices."""
     first = curate_listings(raw)
-    day = F.to_date("date")
+    day = F.try_to_date(F.col("date"))
     weekly = first.select("district",
-                          F.expr("extract(YEAROFWEEK FROM to_date(date))").alias("iso_year"),
+                          F.expr("extract(YEAROFWEEK FROM try_to_date(date))").alias("iso_year"),
                           F.weekofyear(day).alias("iso_week"),
                           rounded_price().alias("price"))
     trend = exact_percentiles(weekly, ["district", "iso_year", "iso_week"], "price", [0.5],

@@ -137,3 +137,10 @@ def test_sql_serving_binds_parameters(spark, data_root, scratch):
     direct = {r.district: r["count"] for r in history(spark, f"{data_root}/odd")
               .where(F.col("area") >= 60).groupBy("district").count().collect()}
     assert served == direct
+
+
+def test_bands_survive_huge_areas(spark):
+    rows = [("a", 1e15, 5e9), ("a", 30.0, 6e9), ("b", 1e300, 7e9)]
+    df = spark.createDataFrame(rows, "district string, area double, price double")
+    got = {r.band: r.listings for r in market.area_price_bands(df).collect()}
+    assert got == {1: 1, None: 2}
