@@ -70,14 +70,19 @@ def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 def url_variant_groups(raw: DataFrame) -> DataFrame:
-    """URLs that differ from another only by letter case or query string."""
+    """URLs that differ from another only by letter case or query string.
+
+    Variants are counted per base and joined back rather than counted by a
+    window: a listing linked with a different query string from every page can
+    have very many variants, and a skewed join can be split where a window
+    partition cannot.
+    """
     per_url = (raw.where(has_url(F.col("url")))
-               .groupBy("url").agg(F.count(F.lit(1)).alias("rows")))
-    based = per_url.withColumn("base", F.lower(F.substring_index(F.col("url"), "?", 1)))
-    with_variants = based.withColumn("variants",
-                                     F.count(F.lit(1)).over(Window.partitionBy("base")))
-    return (with_variants.where(F.col("variants") > 1)
-            .select("url", "base", "variants", "rows"))
+               .groupBy("url").agg(F.count(F.lit(1)).alias("rows"))
+               .withColumn("base", F.lower(F.substring_index(F.col("url"), "?", 1))))
+    shared = (per_url.groupBy("base").agg(F.count(F.lit(1)).alias("variants"))
+              .where(F.col("variants") > 1))
+    return per_url.join(shared, "base").select("url", "base", "variants", "rows")
 
 
 def top_sighted_urls(raw: DataFrame, k: int = TOP_SIGHTED) -> DataFrame:
