@@ -103,3 +103,18 @@ def test_merge_reports_new_rows(spark):
     again, counted_again = merge.merge_and_count(merged, incoming)
     again.collect()
     assert counted_again.get["new_rows"] == 0
+
+
+def test_url_variants_by_hand(spark):
+    from listing_lake.operators import monitoring
+    rows = [sighting("https://x.example/p-1.html", "2025-08-10"),
+            sighting("https://x.example/p-1.html", "2025-08-11"),
+            sighting("https://X.example/P-1.html", "2025-08-10"),
+            sighting("https://x.example/p-1.html?ref=home", "2025-08-10"),
+            sighting("https://x.example/p-2.html", "2025-08-10"),
+            sighting("", "2025-08-10"), sighting(None, "2025-08-10")]
+    got = sorted(tuple(r) for r in monitoring.url_variant_groups(raw_rows(spark, rows)).collect())
+    base = "https://x.example/p-1.html"
+    assert got == [("https://X.example/P-1.html", base, 3, 1),
+                   ("https://x.example/p-1.html", base, 3, 2),
+                   ("https://x.example/p-1.html?ref=home", base, 3, 1)]
