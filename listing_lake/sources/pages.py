@@ -56,7 +56,9 @@ def _spread(pages: DataFrame) -> DataFrame:
     file, so it is always spread."""
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
     if pages.isStreaming or pages.rdd.getNumPartitions() < parallelism:
-        return pages.repartition(parallelism)
+        # page ids are unique, so hashing them spreads pages evenly and, unlike
+        # a round-robin split, needs no local sort to be retry-safe
+        return pages.repartition(parallelism, "page_id")
     return pages
 
 
