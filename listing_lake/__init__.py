@@ -7,4 +7,4 @@ table, and answers market questions over it.  Every stage is a Spark DataFrame
 transformation; Python runs on executors only to parse HTML.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
