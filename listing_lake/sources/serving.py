@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # A dashboard query: price distribution per district for listings above an area.
+# The median is the bounded-memory sketch, so one large district never has to
+# fit in one task; the lake's exact-percentile jobs serve exact figures.
 DISTRICT_DASHBOARD_SQL = """
 SELECT district,
        count(*) AS listings,
-       percentile(round(price), 0.5) AS median_price,
+       percentile_approx(round(price), 0.5, 10000) AS median_price,
        avg(try_divide(price, area)) AS mean_price_per_m2
 FROM {table}
 WHERE area >= :min_area
