@@ -210,3 +210,19 @@ def test_other_layout_on_generic_pages(spark, data_root):
         assert row.location == ", ".join(_text_of(a) for a in links)
         ad = re.search(r'<div class="ad">(.*?)</div>', body, re.S)
         assert row.price_text == (_text_of(ad.group(1)) if ad else "")
+
+
+def test_audit_matches_brute_force(spark, data_root):
+    stored = duckdb.connect().execute(
+        f"SELECT page_id, url, html, crawl_date FROM '{data_root}/odd/listing_pages.parquet'"
+    ).fetchall()
+    df = spark.createDataFrame(stored, PAGE_SCHEMA)
+    audit = {r.page_id: r for r in pages.page_stats(df).collect()}
+    assert set(audit) == {page_id for page_id, *_ in stored}
+    for page_id, url, page, day in stored:
+        row = audit[page_id]
+        assert (row.url, row.crawl_date, row.html_chars) == (url, day, len(page))
+        if "</html>" in page:
+            found = brute_force_cards(page)
+            assert row.cards == len(found)
+            assert row.empty_url_cards == sum(1 for c in found if c["href"] is None)
