@@ -226,3 +226,10 @@ def test_audit_matches_brute_force(spark, data_root):
             found = brute_force_cards(page)
             assert row.cards == len(found)
             assert row.empty_url_cards == sum(1 for c in found if c["href"] is None)
+
+
+def test_no_break_spaces_are_stripped(spark):
+    card = ('<div class="content-item item"><div class="ct_price"> Giá: 5 tỷ </div>'
+            '<div class="ct_kt">KT:  5x10m </div></div>')
+    row = extract(spark, card).collect()[0]
+    assert (row.price, row.dimensions) == ("5 tỷ", "5x10m")
