@@ -91,8 +91,9 @@ def test_fit_is_null_when_undefined(spark):
     assert fit["c"].corr is None and fit["c"].slope == 0.0         # constant price
 
 
-def test_approx_quantiles_within_rank_error(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_quantiles_within_rank_error(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
     got = market.district_price_quantiles_approx(history(spark, folder)).collect()
     prices = {}
     for r in history(spark, folder).collect():
