@@ -357,6 +357,7 @@ def snapshot_write(spark, data_dir):
 
 
 def snapshot_scan(spark, data_dir):
+    """Land the raw rows as day snapshots and read the zone back as one table."""
     root = f"{run_dir(spark, 'snapshots')}/raw"
     write_snapshots(_raw(spark, data_dir), root)
     return scan_snapshots(spark, root)
@@ -373,6 +374,8 @@ def ingest_daily_snapshots(spark, data_dir):
 
 
 def transform_run(spark, data_dir):
+    """The daily transform over the raw rows against the published history; the
+    published table read back."""
     name, work = _published_history(spark, data_dir, "transform")
     _transform(spark, table_path(data_dir, "raw_listings"), name, f"{work}/table")
     return spark.table(name)
@@ -388,6 +391,7 @@ def table_replace(spark, data_dir):
 
 
 def rebuild_curated_table(spark, data_dir):
+    """A new published table built from the raw rows alone, read back."""
     work = run_dir(spark, "rebuild")
     name = f"listing_lake_{uuid.uuid4().hex[:12]}.listings"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{work}/namespace'")
@@ -396,12 +400,15 @@ def rebuild_curated_table(spark, data_dir):
 
 
 def daily_increment(spark, data_dir):
+    """The raw rows streamed into the published history; the table read back."""
     name, work = _published_history(spark, data_dir, "increment")
     _increment(spark, data_dir, name, f"{work}/table", work, glob="raw_listings.parquet")
     return spark.table(name)
 
 
 def daily_crawl_and_publish(spark, data_dir):
+    """The raw rows as the existing zone, then each crawl day's stored pages
+    ingested and published in date order; the final table read back."""
     name, work = _published_history(spark, data_dir, "daily")
     raw_root = f"{work}/raw"
     write_snapshots(_raw(spark, data_dir), raw_root)
@@ -410,6 +417,7 @@ def daily_crawl_and_publish(spark, data_dir):
 
 
 def page_extract_stream(spark, data_dir):
+    """The stored pages streamed into a fresh raw zone; the zone read back."""
     work = run_dir(spark, "page-stream")
     _page_stream(spark, data_dir, f"{work}/raw", f"{work}/checkpoint",
                  glob="listing_pages.parquet")
@@ -417,6 +425,7 @@ def page_extract_stream(spark, data_dir):
 
 
 def sql_serving(spark, data_dir):
+    """A dashboard query through Spark SQL against the published history."""
     name, _ = _published_history(spark, data_dir, "serving")
     return serve_sql(spark, name, DISTRICT_DASHBOARD_SQL, {"min_area": 0})
 
