@@ -9,6 +9,7 @@ raw data is processed by a single Spark job.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -27,6 +28,9 @@ from listing_lake.sources.catalog import (
 from listing_lake.sources.raw_zone import scan_snapshots
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class RunReport:
     raw_rows: int
@@ -67,8 +71,13 @@ def transform_run(spark: SparkSession, raw_root: str, table: str, table_root: st
     merged, merged_seen = _count(history.unionByName(new))
     version = replace_table(spark, table, merged, table_root)
     top = top_by_price(spark.table(table), top_k).collect()
-    return RunReport(raw_rows=raw_seen.get["rows"], merged_rows=merged_seen.get["rows"],
-                     new_rows=new_seen.get["rows"], top=top, version=version)
+    report = RunReport(raw_rows=raw_seen.get["rows"], merged_rows=merged_seen.get["rows"],
+                       new_rows=new_seen.get["rows"], top=top, version=version)
+    LOG.info("published %s at %s: %d raw rows, %d new rows, %d rows after the merge",
+             table, version, report.raw_rows, report.new_rows, report.merged_rows)
+    for row in top:
+        LOG.info("top %d: %s at %.0f VND", row["rank"], row["url"], row["price"])
+    return report
 
 
 def rebuild_curated_table(spark: SparkSession, raw_root: str, table: str,

@@ -26,6 +26,7 @@ skipping those runs changes nothing.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -46,6 +47,7 @@ from listing_lake.schemas import CURATED_SCHEMA, RAW_SCHEMA
 from listing_lake.sources.catalog import create_table, replace_table, table_exists
 from listing_lake.sources.raw_zone import path_exists
 
+LOG = logging.getLogger(__name__)
 ARRIVAL = ["arrived_at", "arrived_from"]
 FOLDED_THROUGH = "listing_lake.folded_through"
 
@@ -131,8 +133,10 @@ def daily_increment(spark: SparkSession, source: str, table: str, table_root: st
     while query.isActive:
         progress = query.lastProgress
         if progress and progress["batchId"] > published:
-            publish_staged(spark, staging, table, table_root, through=run, run_complete=False)
+            version = publish_staged(spark, staging, table, table_root, through=run,
+                                     run_complete=False)
             published = progress["batchId"]
+            LOG.info("published %s at %s after micro-batch %d", table, version, published)
         query.awaitTermination(poll_seconds)
     query.awaitTermination()
     last = query.lastProgress
