@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--raw", required=True)
     ingest.add_argument("--origin", default=SITE_ORIGIN)
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = SparkSession.builder.appName(f"listing_lake {args.command}").getOrCreate()
     if args.command == "job":
@@ -50,11 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(50, truncate=False)
     elif args.command == "transform":
-        report = transform_run(spark, args.raw, args.table, args.table_root)
-        print(f"raw rows {report.raw_rows}, new rows {report.new_rows}, "
-              f"rows after merge {report.merged_rows}, published {report.version}")
-        for row in report.top:
-            print(row.asDict())
+        transform_run(spark, args.raw, args.table, args.table_root)   # logs its report
     else:
         pages = spark.read.schema(PAGE_SCHEMA).parquet(args.pages)
         ingest_daily_snapshots(pages, args.raw, args.origin)
