@@ -201,6 +201,70 @@ def district_weekly_price_trend(raw: DataFrame) -> DataFrame:
                         F.col(percentile_column_name("p", 0.5)).alias("median_price"))
 
 
+EXIT_AFTER_DAYS = 7          # unseen this long before the latest crawl day: gone
+EXIT_WINDOW_DAYS = 14        # days before a listing's exit in which price moves are read
+
+
+def _lifespans(raw: DataFrame) -> DataFrame:
+    """Per URL with a valid sighting: the kept sighting's district and price, and
+    the first and last day it was validly seen."""
+    kept = curate_listings(raw).select("url", "district", "price", F.col("date").alias("first_date"))
+    last = curated_projection(raw).groupBy("url").agg(F.max("date").alias("last_date"))
+    return kept.join(last, "url")
+
+
+def _iso_week(day):
+    return (F.expr(f"extract(YEAROFWEEK FROM try_to_date({day}))").alias("iso_year"),
+            F.weekofyear(F.try_to_date(F.col(day))).alias("iso_week"))
+
+
+def district_absorption(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> DataFrame:
+    """Per district and ISO week: listings first seen that week, and listings last
+    seen that week that have stayed unseen for more than ``gone_after`` days
+    before the latest crawl day (the district is the kept sighting's)."""
+    latest = raw.select(F.max("date")).scalar()
+    spans = _lifespans(raw)
+    entries = (spans.select("district", *_iso_week("first_date"))
+               .groupBy("district", "iso_year", "iso_week")
+               .agg(F.count(F.lit(1)).alias("new_listings")))
+    gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
+    exits = (spans.where(gone).select("district", *_iso_week("last_date"))
+             .groupBy("district", "iso_year", "iso_week")
+             .agg(F.count(F.lit(1)).alias("exited_listings")))
+    keys = ["district", "iso_year", "iso_week"]
+    joined = entries.alias("e").join(
+        exits.alias("x"), [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "full")
+    return joined.select(*[F.coalesce(F.col(f"e.{k}"), F.col(f"x.{k}")).alias(k) for k in keys],
+                         F.coalesce("new_listings", F.lit(0)).alias("new_listings"),
+                         F.coalesce("exited_listings", F.lit(0)).alias("exited_listings"))
+
+
+def price_cut_before_exit(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS,
+                          window_days: int = EXIT_WINDOW_DAYS) -> DataFrame:
+    """For each listing no longer seen (unseen for more than ``gone_after`` days
+    before the latest crawl day): its lowest valid price on the first and on the
+    last day it was seen within its final ``window_days`` days, and the change.
+
+    Sightings are reduced to one row per URL and day first, so each listing
+    contributes at most ``window_days`` rows to its aggregate.
+    """
+    latest = raw.select(F.max("date")).scalar()
+    spans = _lifespans(raw).where(
+        F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after)
+    daily = (curated_projection(raw).groupBy("url", "date")
+             .agg(F.min("price").alias("day_price")))
+    in_window = (daily.join(spans.select("url", "district", "last_date"), "url")
+                 .where(F.datediff(F.try_to_date(F.col("last_date")),
+                                   F.try_to_date(F.col("date"))) < window_days))
+    moved = in_window.groupBy("url", "district", "last_date").agg(
+        F.min_by("day_price", "date").alias("price_before"),
+        F.max_by("day_price", "date").alias("final_price"),
+        F.count(F.lit(1)).alias("days_seen"))
+    return moved.select("url", "district", F.col("last_date").alias("last_seen"), "days_seen",
+                        "price_before", "final_price",
+                        (F.col("final_price") - F.col("price_before")).alias("change"))
+
+
 # DuckDB statements of the same results, used by the tests.
 _AREA = area_sql("area")
 
@@ -274,3 +338,39 @@ DISTRICT_WEEKLY_PRICE_TREND_SQL = f"""
 SELECT district, isoyear(date::DATE)::INTEGER AS iso_year, week(date::DATE)::INTEGER AS iso_week,
   count(*)::BIGINT AS new_listings, {percentile_sql("round(price)", 0.5)} AS median_price
 FROM ({CURATE_LISTINGS_SQL}) GROUP BY ALL"""
+
+_LIFESPANS_SQL = f"""
+SELECT k.url, k.district, k.price, k.date AS first_date, l.last_date
+FROM ({CURATE_LISTINGS_SQL}) k
+JOIN (SELECT url, max(date) AS last_date FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url) l
+USING (url)"""
+
+_LATEST_SQL = "(SELECT max(date) FROM raw_listings)::DATE"
+
+DISTRICT_ABSORPTION_SQL = f"""
+WITH spans AS ({_LIFESPANS_SQL}),
+entries AS (
+  SELECT district, isoyear(first_date::DATE)::INTEGER AS iso_year,
+         week(first_date::DATE)::INTEGER AS iso_week, count(*)::BIGINT AS new_listings
+  FROM spans GROUP BY ALL),
+exits AS (
+  SELECT district, isoyear(last_date::DATE)::INTEGER AS iso_year,
+         week(last_date::DATE)::INTEGER AS iso_week, count(*)::BIGINT AS exited_listings
+  FROM spans WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS} GROUP BY ALL)
+SELECT coalesce(e.district, x.district) AS district, coalesce(e.iso_year, x.iso_year) AS iso_year,
+  coalesce(e.iso_week, x.iso_week) AS iso_week, coalesce(new_listings, 0)::BIGINT AS new_listings,
+  coalesce(exited_listings, 0)::BIGINT AS exited_listings
+FROM entries e FULL OUTER JOIN exits x
+  ON e.district IS NOT DISTINCT FROM x.district AND e.iso_year = x.iso_year
+  AND e.iso_week = x.iso_week"""
+
+PRICE_CUT_BEFORE_EXIT_SQL = f"""
+WITH spans AS (
+  SELECT * FROM ({_LIFESPANS_SQL}) WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS}),
+daily AS (SELECT url, date, min(price) AS day_price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
+SELECT url, district, last_date AS last_seen, count(*)::BIGINT AS days_seen,
+  arg_min(day_price, date) AS price_before, arg_max(day_price, date) AS final_price,
+  arg_max(day_price, date) - arg_min(day_price, date) AS change
+FROM daily JOIN spans USING (url)
+WHERE last_date::DATE - date::DATE < {EXIT_WINDOW_DAYS}
+GROUP BY url, district, last_date"""

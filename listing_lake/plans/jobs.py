@@ -302,6 +302,14 @@ def district_weekly_price_trend(spark, data_dir):
     return monitoring.district_weekly_price_trend(_raw(spark, data_dir))
 
 
+def district_absorption(spark, data_dir):
+    return monitoring.district_absorption(_raw(spark, data_dir))
+
+
+def price_cut_before_exit(spark, data_dir):
+    return monitoring.price_cut_before_exit(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark, data_dir):

@@ -31,6 +31,9 @@ RAW_ORACLES = {
     "listing_relists": (monitoring.listing_relists, monitoring.LISTING_RELISTS_SQL),
     "district_weekly_price_trend": (monitoring.district_weekly_price_trend,
                                     monitoring.DISTRICT_WEEKLY_PRICE_TREND_SQL),
+    "district_absorption": (monitoring.district_absorption, monitoring.DISTRICT_ABSORPTION_SQL),
+    "price_cut_before_exit": (monitoring.price_cut_before_exit,
+                              monitoring.PRICE_CUT_BEFORE_EXIT_SQL),
 }
 
 

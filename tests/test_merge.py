@@ -118,3 +118,14 @@ def test_url_variants_by_hand(spark):
     assert got == [("https://X.example/P-1.html", base, 3, 1),
                    ("https://x.example/p-1.html", base, 3, 2),
                    ("https://x.example/p-1.html?ref=home", base, 3, 1)]
+
+
+def test_price_cut_before_exit_by_hand(spark):
+    from listing_lake.operators import monitoring
+    rows = [sighting("gone", "2025-08-01", price="9 tỷ"), sighting("gone", "2025-08-05", price="8 tỷ"),
+            sighting("gone", "2025-08-10", price="7 tỷ"), sighting("gone", "2025-08-10", price="6 tỷ"),
+            sighting("stays", "2025-08-05"), sighting("stays", "2025-08-30"),
+            sighting("other", "2025-08-30", price="Thỏa thuận")]
+    got = [tuple(r) for r in monitoring.price_cut_before_exit(raw_rows(spark, rows)).collect()]
+    # the window is the last 14 days seen: 2025-07-28 .. 2025-08-10, so all three days count
+    assert got == [("gone", "C", "2025-08-10", 3, 9e9, 6e9, -3e9)]
