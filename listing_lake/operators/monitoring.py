@@ -22,6 +22,7 @@ from listing_lake.functions.quantiles import (
 from listing_lake.operators.curate import (
     CURATE_LISTINGS_SQL,
     CURATED_PROJECTION_BODY_SQL,
+    TIE_BREAK,
     curate_listings,
     curated_projection,
     has_url,
@@ -205,12 +206,22 @@ EXIT_AFTER_DAYS = 7          # unseen this long before the latest crawl day: gon
 EXIT_WINDOW_DAYS = 14        # days before a listing's exit in which price moves are read
 
 
-def _lifespans(raw: DataFrame) -> DataFrame:
-    """Per URL with a valid sighting: the kept sighting's district and price, and
-    the first and last day it was validly seen."""
-    kept = curate_listings(raw).select("url", "district", "price", F.col("date").alias("first_date"))
-    last = curated_projection(raw).groupBy("url").agg(F.max("date").alias("last_date"))
-    return kept.join(last, "url")
+def _days_seen(raw: DataFrame) -> DataFrame:
+    """One row per URL and day with a valid sighting: the day's best sighting in
+    curation's order, and the day's lowest price.  The raw zone is read once."""
+    valid = curated_projection(raw).drop("id", "city")
+    return valid.groupBy("url", "date").agg(F.min(F.struct(*TIE_BREAK)).alias("best"),
+                                            F.min("price").alias("day_price"))
+
+
+def _lifespans(days: DataFrame) -> DataFrame:
+    """Per URL: the kept sighting's district and price (its earliest day's best
+    sighting, as curation keeps it), and the first and last day it was seen."""
+    per_url = days.groupBy("url").agg(F.min(F.struct("date", "best")).alias("first"),
+                                      F.max("date").alias("last_date"))
+    return per_url.select("url", F.col("first.best.district").alias("district"),
+                          F.col("first.best.price").alias("price"),
+                          F.col("first.date").alias("first_date"), "last_date")
 
 
 def _iso_week(day):
@@ -223,7 +234,7 @@ def district_absorption(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> Da
     seen that week that have stayed unseen for more than ``gone_after`` days
     before the latest crawl day (the district is the kept sighting's)."""
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(raw)
+    spans = _lifespans(_days_seen(raw))
     entries = (spans.select("district", *_iso_week("first_date"))
                .groupBy("district", "iso_year", "iso_week")
                .agg(F.count(F.lit(1)).alias("new_listings")))
@@ -245,18 +256,19 @@ def price_cut_before_exit(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS,
     before the latest crawl day): its lowest valid price on the first and on the
     last day it was seen within its final ``window_days`` days, and the change.
 
-    Sightings are reduced to one row per URL and day first, so each listing
-    contributes at most ``window_days`` rows to its aggregate.
+    Sightings are reduced to one row per URL and day first, so the window over
+    a listing holds one row per day it was seen, and the raw zone is read once.
     """
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(raw).where(
-        F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after)
-    daily = (curated_projection(raw).groupBy("url", "date")
-             .agg(F.min("price").alias("day_price")))
-    in_window = (daily.join(spans.select("url", "district", "last_date"), "url")
-                 .where(F.datediff(F.try_to_date(F.col("last_date")),
-                                   F.try_to_date(F.col("date"))) < window_days))
-    moved = in_window.groupBy("url", "district", "last_date").agg(
+    days = _days_seen(raw)
+    per_url = Window.partitionBy("url")
+    spans = days.select("url", "date", "day_price",
+                        F.min(F.struct("date", "best")).over(per_url)["best"]["district"]
+                        .alias("district"),
+                        F.max("date").over(per_url).alias("last_date"))
+    gone = F.datediff(F.try_to_date(F.lit(latest)), F.try_to_date(F.col("last_date"))) > gone_after
+    in_window = F.datediff(F.try_to_date(F.col("last_date")), F.try_to_date(F.col("date"))) < window_days
+    moved = spans.where(gone & in_window).groupBy("url", "district", "last_date").agg(
         F.min_by("day_price", "date").alias("price_before"),
         F.max_by("day_price", "date").alias("final_price"),
         F.count(F.lit(1)).alias("days_seen"))
