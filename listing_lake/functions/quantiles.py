@@ -35,7 +35,8 @@ def percentile_column_name(prefix: str, q: float) -> str:
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
                       fractions: list[float], prefix: str = "p", extra: list[Column] = (),
-                      max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK) -> DataFrame:
+                      max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK,
+                      materialize: bool = False) -> DataFrame:
     """One row per group of ``keys`` (NULL keys form their own groups) with a
     column per fraction, named by ``percentile_column_name``: the exact
     percentile of ``value`` with linear interpolation between neighbours (the
@@ -45,10 +46,18 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
 
     ``extra`` aggregate columns over ``df`` are computed per group as well,
     in the same aggregation when the groups are small.
+
+    ``df`` is read more than once (a size check, then the percentiles).  When
+    it is expensive to compute, such as parsed raw sightings, pass
+    ``materialize`` and select only the needed columns: it is then computed
+    once and checkpointed to the shared folder.
     """
     value = F.col(value) if isinstance(value, str) else value
     names = [percentile_column_name(prefix, q) for q in fractions]
     with_value = df.withColumn("__v", value)
+    if materialize:
+        shared_dir(df.sparkSession)
+        with_value = with_value.checkpoint(eager=True)
 
     largest = (with_value.groupBy(*keys).agg(F.count("__v").alias("n"))
                .agg(F.max("n")).first()[0])

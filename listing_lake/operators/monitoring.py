@@ -138,7 +138,8 @@ def district_daily_inventory(raw: DataFrame) -> DataFrame:
                                            rounded_price().alias("price"))
     inventory = exact_percentiles(
         valid, ["date", "district"], "price", [0.5],
-        extra=[F.countDistinct("url").alias("listings"), F.count(F.lit(1)).alias("sightings")])
+        extra=[F.countDistinct("url").alias("listings"), F.count(F.lit(1)).alias("sightings")],
+        materialize=True)
     return inventory.select("date", "district", "listings", "sightings",
                             F.col(percentile_column_name("p", 0.5)).alias("median_price"))
 
@@ -197,7 +198,7 @@ def district_weekly_price_trend(raw: DataFrame) -> DataFrame:
                           F.weekofyear(day).alias("iso_week"),
                           rounded_price().alias("price"))
     trend = exact_percentiles(weekly, ["district", "iso_year", "iso_week"], "price", [0.5],
-                              extra=[F.count(F.lit(1)).alias("new_listings")])
+                              extra=[F.count(F.lit(1)).alias("new_listings")], materialize=True)
     return trend.select("district", "iso_year", "iso_week", "new_listings",
                         F.col(percentile_column_name("p", 0.5)).alias("median_price"))
 
