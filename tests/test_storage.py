@@ -214,3 +214,14 @@ def test_stream_over_an_empty_zone(spark, scratch):
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{scratch}/ns'")
     daily_increment(spark, f"{scratch}/raw", name, f"{scratch}/table", f"{scratch}/work")
     assert spark.table(name).count() == 0
+
+
+def test_day_filter_prunes_partitions(spark, data_root, scratch):
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    root = f"{scratch}/raw"
+    write_snapshots(raw, root)
+    one_day = scan_snapshots(spark, root).where(F.col("date") == "2025-06-01").select("url")
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "2025-06-01" in plan
+    assert "ReadSchema: struct<url:string>" in plan
+    assert one_day.count() == raw.where(F.col("date") == "2025-06-01").count()
