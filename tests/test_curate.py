@@ -74,6 +74,10 @@ def test_curation_has_one_shuffle_and_no_python(spark, data_root):
     plan = curate.curate_listings(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+    # repeats of one URL are combined before the shuffle, so a pinned listing
+    # reaches the reducer as one row per map task
+    exchange_at = plan.index("Exchange hashpartitioning(url")
+    assert "partial_min(struct" in plan[exchange_at:]
 
 
 ORACLES = {
