@@ -14,6 +14,7 @@ def raw_rows(spark, rows):
 
 
 def sighting(url, date, price="5 tỷ", area="50 m2", **kw):
+    """A made-up raw sighting for the tests."""
     return dict(title="t", url=url, price=price, area=area, dimensions="5x10m", direction="",
                 location="Đường A, Phường B, Quận C", floors="4 lầu", rooms="", road_width="6m",
                 date=date, **kw)

@@ -13,6 +13,7 @@ from listing_lake.sources import page_parser, pages
 ORIGIN = "https://listings.example"
 DAY = datetime.date(2025, 8, 10)
 
+# A made-up listing card in the site's layout.
 CARD = """<div class="content-item item">
   <div class="ct_title"><a href="/p-1.html">Listing 1</a></div>
   <div class="characteristics">

@@ -23,6 +23,9 @@ from listing_lake.functions.casts import lenient_cast
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, StringType
 
 
+# All price, area, count and address texts below are made up for the tests.
+
+
 def run(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
