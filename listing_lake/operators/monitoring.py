@@ -278,6 +278,29 @@ def price_cut_before_exit(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS,
                         (F.col("final_price") - F.col("price_before")).alias("change"))
 
 
+def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> DataFrame:
+    """Per district (the kept sighting's), over listings no longer seen (unseen for
+    more than ``gone_after`` days before the latest crawl day): how many, and the
+    exact quartiles and mean of their days on market, first to last valid
+    sighting inclusive."""
+    latest = raw.select(F.max("date")).scalar()
+    spans = _lifespans(_days_seen(raw))
+    gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
+    on_market = (spans.where(gone).select(
+        "district", (F.datediff(F.try_to_date(F.col("last_date")),
+                                F.try_to_date(F.col("first_date"))) + 1)
+        .cast("double").alias("days")))
+    stats = exact_percentiles(on_market, ["district"], "days", [0.25, 0.5, 0.75],
+                              extra=[F.count(F.lit(1)).alias("listings"),
+                                     F.avg("days").alias("mean_days")],
+                              materialize=True)
+    return stats.select("district", "listings",
+                        *[F.col(percentile_column_name("p", q)).alias(name)
+                          for q, name in ((0.25, "p25_days"), (0.5, "median_days"),
+                                          (0.75, "p75_days"))],
+                        "mean_days")
+
+
 # DuckDB statements of the same results, used by the tests.
 _AREA = area_sql("area")
 
@@ -387,3 +410,12 @@ SELECT url, district, last_date AS last_seen, count(*)::BIGINT AS days_seen,
 FROM daily JOIN spans USING (url)
 WHERE last_date::DATE - date::DATE < {EXIT_WINDOW_DAYS}
 GROUP BY url, district, last_date"""
+
+DISTRICT_TIME_ON_MARKET_SQL = f"""
+WITH days AS (
+  SELECT district, (last_date::DATE - first_date::DATE + 1)::DOUBLE AS days
+  FROM ({_LIFESPANS_SQL}) WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS})
+SELECT district, count(*)::BIGINT AS listings, {percentile_sql("days", 0.25)} AS p25_days,
+  {percentile_sql("days", 0.5)} AS median_days, {percentile_sql("days", 0.75)} AS p75_days,
+  avg(days) AS mean_days
+FROM days GROUP BY district"""

@@ -310,6 +310,10 @@ def price_cut_before_exit(spark, data_dir):
     return monitoring.price_cut_before_exit(_raw(spark, data_dir))
 
 
+def district_time_on_market(spark, data_dir):
+    return monitoring.district_time_on_market(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark, data_dir):

@@ -34,6 +34,8 @@ RAW_ORACLES = {
     "district_absorption": (monitoring.district_absorption, monitoring.DISTRICT_ABSORPTION_SQL),
     "price_cut_before_exit": (monitoring.price_cut_before_exit,
                               monitoring.PRICE_CUT_BEFORE_EXIT_SQL),
+    "district_time_on_market": (monitoring.district_time_on_market,
+                                monitoring.DISTRICT_TIME_ON_MARKET_SQL),
 }
 
 
