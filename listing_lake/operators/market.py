@@ -149,7 +149,7 @@ SELECT district, count(*)::BIGINT AS listings, min({_ROUNDED}) AS min_price,
 FROM listing_history GROUP BY district"""
 
 DISTRICT_PRICE_HISTOGRAM_SQL = f"""
-SELECT district, band, band * {PRICE_BAND_VND} AS band_low,
+SELECT district, band::INTEGER AS band, band * {PRICE_BAND_VND} AS band_low,
   CASE WHEN band < {PRICE_TOP_BAND} THEN band * {PRICE_BAND_VND} + {PRICE_BAND_VND} END AS band_high,
   count(*)::BIGINT AS listings
 FROM (SELECT district, least(floor({_ROUNDED} / {PRICE_BAND_VND}.0), {PRICE_TOP_BAND})::INTEGER::BIGINT AS band
@@ -157,7 +157,7 @@ FROM (SELECT district, least(floor({_ROUNDED} / {PRICE_BAND_VND}.0), {PRICE_TOP_
 GROUP BY district, band"""
 
 AREA_PRICE_BANDS_SQL = f"""
-SELECT band, band * {AREA_BAND_M2}.0 AS band_low_m2, count(*)::BIGINT AS listings,
+SELECT band, (band * {AREA_BAND_M2})::DOUBLE AS band_low_m2, count(*)::BIGINT AS listings,
   {percentile_sql(_ROUNDED, 0.5)} AS median_price,
   {percentile_sql(f"CASE WHEN area > 0 THEN {_ROUNDED} / area END", 0.5)} AS median_price_per_m2
 FROM (SELECT *, TRY_CAST(floor(area / {AREA_BAND_M2}.0) AS INTEGER) AS band FROM listing_history)

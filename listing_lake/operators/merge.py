@@ -203,7 +203,7 @@ FROM ({NEW_LISTINGS_SQL}) GROUP BY district, date"""
 
 STALE_PUBLISHED_LISTINGS_SQL = f"""
 SELECT url, district, price, last_seen,
-  (SELECT max(date) FROM raw_listings)::DATE - last_seen::DATE AS days_unseen
+  ((SELECT max(date) FROM raw_listings)::DATE - last_seen::DATE)::INTEGER AS days_unseen
 FROM (
   SELECT h.url, h.district, h.price, greatest(h.date, coalesce(s.seen, h.date)) AS last_seen
   FROM listing_history h
