@@ -20,7 +20,7 @@ from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publ
 from listing_lake.plans.ingest import ingest_daily_snapshots as _ingest
 from listing_lake.plans.transform import rebuild_curated_table as _rebuild
 from listing_lake.plans.transform import transform_run as _transform
-from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS
 from listing_lake.session import read_table, run_dir, table_path
 from listing_lake.sources import pages as page_source
 from listing_lake.sources.catalog import conform, register_table, replace_table
@@ -433,7 +433,7 @@ def page_extract_stream(spark, data_dir):
     work = run_dir(spark, "page-stream")
     _page_stream(spark, data_dir, f"{work}/raw", f"{work}/checkpoint",
                  glob="listing_pages.parquet")
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{work}/raw").select(*RAW_COLUMNS)
+    return scan_snapshots(spark, f"{work}/raw")
 
 
 def sql_serving(spark, data_dir):
