@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Unit words: billion, million and thousand VND.
 BILLION, MILLION, THOUSAND = "tỷ", "triệu", "ngàn"
 
+# VND per unit.
+BILLION_VND, MILLION_VND, THOUSAND_VND = 1e9, 1e6, 1e3
+
 # A per-m² price of this many billions or more is taken to be the total.
 UNIT_BILLION_TOTAL_FROM = 2.0
 
@@ -24,6 +27,10 @@ ARMS = [
     "unit_thousand",
 ]
 
+# Multiplier of the rules that state a total.
+TOTAL_FACTORS = {"total_billion": BILLION_VND, "total_million": MILLION_VND,
+                 "total_thousand": THOUSAND_VND}
+
 
 # The leading run of digits, commas and dots, when it holds a digit and at most
 # one separator: the lookahead asks for a digit among its first two characters,
@@ -69,12 +76,13 @@ def price_vnd(price: Column, area_m2: Column, amount: Column | None = None,
     n = price_amount(price) if amount is None else amount
     conds = _conditions(price)
     values = [
-        n * F.lit(1e9),
-        n * F.lit(1e6),
-        n * F.lit(1e3),
-        n * area_m2 * F.lit(1e6),
-        F.when(n >= F.lit(total_from), n * F.lit(1e9)).otherwise(n * F.lit(1e9) * area_m2),
-        n * F.lit(1e3) * area_m2,
+        n * F.lit(BILLION_VND),
+        n * F.lit(MILLION_VND),
+        n * F.lit(THOUSAND_VND),
+        n * area_m2 * F.lit(MILLION_VND),
+        F.when(n >= F.lit(total_from), n * F.lit(BILLION_VND))
+        .otherwise(n * F.lit(BILLION_VND) * area_m2),
+        n * F.lit(THOUSAND_VND) * area_m2,
     ]
     out = F.when(conds[0], values[0])
     for cond, value in zip(conds[1:], values[1:]):
@@ -110,12 +118,13 @@ def arm_sql(p: str) -> str:
 def vnd_sql(p: str, a: str) -> str:
     n = amount_sql(p)
     values = [
-        f"{n} * 1e9",
-        f"{n} * 1e6",
-        f"{n} * 1e3",
-        f"{n} * {a} * 1e6",
-        f"(CASE WHEN {n} >= {UNIT_BILLION_TOTAL_FROM} THEN {n} * 1e9 ELSE {n} * 1e9 * {a} END)",
-        f"{n} * 1e3 * {a}",
+        f"{n} * {BILLION_VND}",
+        f"{n} * {MILLION_VND}",
+        f"{n} * {THOUSAND_VND}",
+        f"{n} * {a} * {MILLION_VND}",
+        f"(CASE WHEN {n} >= {UNIT_BILLION_TOTAL_FROM} THEN {n} * {BILLION_VND} "
+        f"ELSE {n} * {BILLION_VND} * {a} END)",
+        f"{n} * {THOUSAND_VND} * {a}",
     ]
     arms = " ".join(f"WHEN {c} THEN {v}" for c, v in zip(_conditions_sql(p), values))
     return f"(CASE {arms} END)"

@@ -32,6 +32,7 @@ from listing_lake.functions.counts import (
 )
 from listing_lake.functions.ids import listing_id, listing_ids_sql
 from listing_lake.functions.price import (
+    TOTAL_FACTORS,
     amount_sql,
     arm_sql,
     price_amount,
@@ -108,7 +109,7 @@ def parse_price_values(raw: DataFrame) -> DataFrame:
 
 def price_total_values(raw: DataFrame, arm: str) -> DataFrame:
     """Distinct price texts that the total-price rule ``arm`` takes first."""
-    factor = {"total_billion": 1e9, "total_million": 1e6, "total_thousand": 1e3}[arm]
+    factor = TOTAL_FACTORS[arm]
     texts = _distinct(raw, "price").where(price_arm(F.col("price")) == arm)
     amount = price_amount(F.col("price"))
     return texts.select(F.col("price").alias("price_text"), amount.alias("amount"),
@@ -144,7 +145,7 @@ FROM (SELECT DISTINCT price, area FROM raw_listings)"""
 
 
 def price_total_sql(arm: str) -> str:
-    factor = {"total_billion": "1e9", "total_million": "1e6", "total_thousand": "1e3"}[arm]
+    factor = TOTAL_FACTORS[arm]
     return f"""
 SELECT price AS price_text, {amount_sql('price')} AS amount, {amount_sql('price')} * {factor} AS price_vnd
 FROM (SELECT DISTINCT price FROM raw_listings) WHERE {arm_sql('price')} = '{arm}'"""
