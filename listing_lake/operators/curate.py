@@ -177,6 +177,10 @@ _CURATED_EXPRS = f"""
     {_PRICE} AS price,
     date"""
 
+VALID_SIGHTINGS_SQL = f"""
+SELECT title, {_CURATED_EXPRS} FROM raw_listings
+WHERE url IS NOT NULL AND url <> '' AND {_AREA} IS NOT NULL AND {_PRICE} IS NOT NULL"""
+
 CURATED_PROJECTION_BODY_SQL = f"""
 SELECT i.id, v.* FROM (
   SELECT {_CURATED_EXPRS} FROM raw_listings

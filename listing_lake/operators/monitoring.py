@@ -23,6 +23,7 @@ from listing_lake.operators.curate import (
     CURATE_LISTINGS_SQL,
     CURATED_PROJECTION_BODY_SQL,
     TIE_BREAK,
+    VALID_SIGHTINGS_SQL,
     curate_listings,
     curated_projection,
     has_url,
@@ -301,6 +302,36 @@ def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -
                         "mean_days")
 
 
+REPOST_WITHIN_DAYS = 30
+FINGERPRINT = ["title", "area", "district", "price"]
+
+
+def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> DataFrame:
+    """Listings that look new but repeat an earlier listing: the same title, area,
+    district and price in the kept sighting, first seen after the earlier one was
+    last seen and at most ``within_days`` days later.
+
+    Each URL is reduced to one row first; then every listing is compared only with
+    the one before it among listings of the same fingerprint, ordered by first
+    day, so no pairs are formed.
+    """
+    valid = curated_projection(raw, carry=["title"]).drop("id", "city")
+    per_url = valid.groupBy("url").agg(
+        F.min(F.struct("date", *TIE_BREAK, "title")).alias("kept"),
+        F.max("date").alias("last_date"))
+    listings = per_url.select("url", "kept.title", "kept.area", "kept.district", "kept.price",
+                              F.col("kept.date").alias("first_date"), "last_date")
+    before = Window.partitionBy(*FINGERPRINT).orderBy("first_date", "url")
+    paired = listings.select(
+        "url", *FINGERPRINT, "first_date",
+        F.lag("url").over(before).alias("reposted_from"),
+        F.lag("last_date").over(before).alias("previous_last_date"))
+    gap = F.datediff(F.try_to_date(F.col("first_date")), F.try_to_date(F.col("previous_last_date")))
+    return (paired.withColumn("gap_days", gap)
+            .where((F.col("gap_days") > 0) & (F.col("gap_days") <= within_days))
+            .select("url", "reposted_from", "gap_days", "first_date", *FINGERPRINT))
+
+
 # DuckDB statements of the same results, used by the tests.
 _AREA = area_sql("area")
 
@@ -419,3 +450,22 @@ SELECT district, count(*)::BIGINT AS listings, {percentile_sql("days", 0.25)} AS
   {percentile_sql("days", 0.5)} AS median_days, {percentile_sql("days", 0.75)} AS p75_days,
   avg(days) AS mean_days
 FROM days GROUP BY district"""
+
+REPOST_DETECTION_SQL = f"""
+WITH per_url AS (
+  SELECT url, title, area, district, price, date AS first_date, last_date FROM (
+    SELECT *, max(date) OVER (PARTITION BY url) AS last_date,
+      row_number() OVER (PARTITION BY url ORDER BY date NULLS FIRST,
+        {', '.join(c + ' NULLS FIRST' for c in TIE_BREAK)}, title NULLS FIRST) AS rn
+    FROM ({VALID_SIGHTINGS_SQL})) WHERE rn = 1
+), paired AS (
+  SELECT url, title, area, district, price, first_date,
+    lag(url) OVER w AS reposted_from, lag(last_date) OVER w AS previous_last_date
+  FROM per_url
+  WINDOW w AS (PARTITION BY title, area, district, price ORDER BY first_date, url)
+)
+SELECT url, reposted_from, (first_date::DATE - previous_last_date::DATE)::INTEGER AS gap_days,
+  first_date, title, area, district, price
+FROM paired
+WHERE first_date::DATE - previous_last_date::DATE > 0
+  AND first_date::DATE - previous_last_date::DATE <= {REPOST_WITHIN_DAYS}"""

@@ -314,6 +314,10 @@ def district_time_on_market(spark, data_dir):
     return monitoring.district_time_on_market(_raw(spark, data_dir))
 
 
+def repost_detection(spark, data_dir):
+    return monitoring.repost_detection(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark, data_dir):

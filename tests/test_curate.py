@@ -13,9 +13,9 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-def sighting(url, date, price="5 tỷ", area="50 m2", **kw):
+def sighting(url, date, price="5 tỷ", area="50 m2", title="t", **kw):
     """A made-up raw sighting for the tests."""
-    return dict(title="t", url=url, price=price, area=area, dimensions="5x10m", direction="",
+    return dict(title=title, url=url, price=price, area=area, dimensions="5x10m", direction="",
                 location="Đường A, Phường B, Quận C", floors="4 lầu", rooms="", road_width="6m",
                 date=date, **kw)
 

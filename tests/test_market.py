@@ -36,6 +36,7 @@ RAW_ORACLES = {
                               monitoring.PRICE_CUT_BEFORE_EXIT_SQL),
     "district_time_on_market": (monitoring.district_time_on_market,
                                 monitoring.DISTRICT_TIME_ON_MARKET_SQL),
+    "repost_detection": (monitoring.repost_detection, monitoring.REPOST_DETECTION_SQL),
 }
 
 

@@ -129,3 +129,14 @@ def test_price_cut_before_exit_by_hand(spark):
     got = [tuple(r) for r in monitoring.price_cut_before_exit(raw_rows(spark, rows)).collect()]
     # the window is the last 14 days seen: 2025-07-28 .. 2025-08-10, so all three days count
     assert got == [("gone", "C", "2025-08-10", 3, 9e9, 6e9, -3e9)]
+
+
+def test_reposts_by_hand(spark):
+    from listing_lake.operators import monitoring
+    rows = [sighting("old", "2025-08-01", title="Nhà đẹp"), sighting("old", "2025-08-05", title="Nhà đẹp"),
+            sighting("new", "2025-08-20", title="Nhà đẹp"),          # back 15 days later: a repost
+            sighting("late", "2025-10-01", title="Nhà đẹp"),         # 42 days after "new": too late
+            sighting("other", "2025-08-21", title="Nhà khác"),       # another title
+            sighting("overlap", "2025-08-03", title="Nhà đẹp", price="6 tỷ")]
+    got = [tuple(r)[:3] for r in monitoring.repost_detection(raw_rows(spark, rows)).collect()]
+    assert got == [("new", "old", 15)]
