@@ -225,3 +225,18 @@ def test_day_filter_prunes_partitions(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan and "2025-06-01" in plan
     assert "ReadSchema: struct<url:string>" in plan
     assert one_day.count() == raw.where(F.col("date") == "2025-06-01").count()
+
+
+def test_retried_day_adds_nothing(spark, data_root, scratch):
+    all_pages = odd(spark, data_root, "listing_pages", PAGE_SCHEMA)
+    days = sorted(r[0] for r in all_pages.select("crawl_date").distinct().collect())[:2]
+    some_pages = all_pages.where(F.col("crawl_date").isin(days))
+    zone = f"{scratch}/raw"
+    name = table_name()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{scratch}/ns'")
+    daily_crawl_and_publish(spark, some_pages, zone, name, f"{scratch}/table")
+    table, raw_zone = multiset(spark.table(name)), multiset(scan_snapshots(spark, zone))
+    reports = daily_crawl_and_publish(spark, some_pages, zone, name, f"{scratch}/table")
+    assert [r.new_rows for r in reports] == [0, 0]
+    assert multiset(spark.table(name)) == table
+    assert multiset(scan_snapshots(spark, zone)) == raw_zone
