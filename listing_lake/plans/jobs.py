@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators import curate, market, merge, monitoring, parsers
@@ -31,15 +31,15 @@ from listing_lake.streaming.increment import daily_increment as _increment
 from listing_lake.streaming.page_stream import page_extract_stream as _page_stream
 
 
-def _raw(spark, data_dir):
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
 
 
-def _history(spark, data_dir):
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_history")
 
 
-def _pages(spark, data_dir):
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_pages")
 
 
@@ -54,31 +54,31 @@ def _published_history(spark: SparkSession, data_dir: str, purpose: str) -> tupl
 
 # Validation and curation
 
-def filter_url(spark, data_dir):
+def filter_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.filter_url(_raw(spark, data_dir))
 
 
-def filter_area(spark, data_dir):
+def filter_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.filter_area(_raw(spark, data_dir))
 
 
-def filter_price(spark, data_dir):
+def filter_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.filter_price(_raw(spark, data_dir))
 
 
-def curated_projection(spark, data_dir):
+def curated_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.curated_projection(_raw(spark, data_dir))
 
 
-def curate_listings(spark, data_dir):
+def curate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.curate_listings(_raw(spark, data_dir))
 
 
-def dedup_by_url(spark, data_dir):
+def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.dedup_by_url(_raw(spark, data_dir))
 
 
-def curate_rejects(spark, data_dir):
+def curate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows written to a quarantine table, read back through the catalog."""
     work = run_dir(spark, "quarantine")
     name = f"listing_lake_{uuid.uuid4().hex[:12]}.rejects"
@@ -89,97 +89,97 @@ def curate_rejects(spark, data_dir):
     return spark.table(name)
 
 
-def daily_parse_quality(spark, data_dir):
+def daily_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.daily_parse_quality(_raw(spark, data_dir))
 
 
 # Parsers per distinct value
 
-def parse_area(spark, data_dir):
+def parse_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.parse_area_values(_raw(spark, data_dir))
 
 
-def parse_floors(spark, data_dir):
+def parse_floors(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.parse_floors_values(_raw(spark, data_dir))
 
 
-def parse_rooms(spark, data_dir):
+def parse_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.parse_rooms_values(_raw(spark, data_dir))
 
 
-def parse_road_width(spark, data_dir):
+def parse_road_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.parse_road_width_values(_raw(spark, data_dir))
 
 
-def address_road(spark, data_dir):
+def address_road(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.address_road_values(_raw(spark, data_dir))
 
 
-def address_ward(spark, data_dir):
+def address_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.address_ward_values(_raw(spark, data_dir))
 
 
-def address_district(spark, data_dir):
+def address_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.address_district_values(_raw(spark, data_dir))
 
 
-def address_city(spark, data_dir):
+def address_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.address_city_values(_raw(spark, data_dir))
 
 
-def listing_id(spark, data_dir):
+def listing_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.listing_id_values(_raw(spark, data_dir))
 
 
-def price_amount(spark, data_dir):
+def price_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_amount_values(_raw(spark, data_dir))
 
 
-def parse_price(spark, data_dir):
+def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.parse_price_values(_raw(spark, data_dir))
 
 
-def price_total_billion(spark, data_dir):
+def price_total_billion(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_total_values(_raw(spark, data_dir), "total_billion")
 
 
-def price_total_million(spark, data_dir):
+def price_total_million(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_total_values(_raw(spark, data_dir), "total_million")
 
 
-def price_total_thousand(spark, data_dir):
+def price_total_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_total_values(_raw(spark, data_dir), "total_thousand")
 
 
-def price_unit_million(spark, data_dir):
+def price_unit_million(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_unit_values(_raw(spark, data_dir), "unit_million")
 
 
-def price_unit_billion(spark, data_dir):
+def price_unit_billion(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_unit_values(_raw(spark, data_dir), "unit_billion")
 
 
-def price_unit_thousand(spark, data_dir):
+def price_unit_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsers.price_unit_values(_raw(spark, data_dir), "unit_thousand")
 
 
-def price_rule_mix(spark, data_dir):
+def price_rule_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.price_rule_mix(_raw(spark, data_dir))
 
 
 # Merge with the published history
 
-def new_listings(spark, data_dir):
+def new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.new_listings(curate.curate_listings(_raw(spark, data_dir)),
                               _history(spark, data_dir))
 
 
-def new_listings_by_id(spark, data_dir):
+def new_listings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.new_listings(curate.curate_listings(_raw(spark, data_dir)),
                               _history(spark, data_dir), key="id")
 
 
-def incremental_merge(spark, data_dir):
+def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows; the new-row count is observed as they are computed."""
     name, _ = _published_history(spark, data_dir, "merge")
     history = read_catalog_table(spark, name, CURATED_SCHEMA)
@@ -187,182 +187,182 @@ def incremental_merge(spark, data_dir):
     return merged
 
 
-def distinct_ids(spark, data_dir):
+def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.distinct_ids(_history(spark, data_dir))
 
 
-def history_union(spark, data_dir):
+def history_union(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _history(spark, data_dir)
     new = merge.new_listings(curate.curate_listings(_raw(spark, data_dir)), history)
     return merge.history_union(history, new)
 
 
-def hash_collisions(spark, data_dir):
+def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.hash_collisions(_history(spark, data_dir),
                                  merge.valid_urls(_raw(spark, data_dir)))
 
 
-def run_counts(spark, data_dir):
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_counts(_raw(spark, data_dir), _history(spark, data_dir))
 
 
-def top_by_price(spark, data_dir):
+def top_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge.incremental_merge(_history(spark, data_dir),
                                      curate.curate_listings(_raw(spark, data_dir)))
     return merge.top_by_price(merged)
 
 
-def daily_new_listings(spark, data_dir):
+def daily_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.daily_new_listings(_raw(spark, data_dir), _history(spark, data_dir))
 
 
-def district_new_supply(spark, data_dir):
+def district_new_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.district_new_supply(_raw(spark, data_dir), _history(spark, data_dir))
 
 
-def stale_published_listings(spark, data_dir):
+def stale_published_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.stale_published_listings(_raw(spark, data_dir), _history(spark, data_dir))
 
 
-def history_scan(spark, data_dir):
+def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     name, _ = _published_history(spark, data_dir, "history")
     return read_catalog_table(spark, name, CURATED_SCHEMA)
 
 
-def schema_conform(spark, data_dir):
+def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     name, _ = _published_history(spark, data_dir, "conform")
     return conform(_raw(spark, data_dir), spark.table(name).schema)
 
 
 # Market analytics over the published listings
 
-def district_price_summary(spark, data_dir):
+def district_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_price_summary(_history(spark, data_dir))
 
 
-def district_price_histogram(spark, data_dir):
+def district_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_price_histogram(_history(spark, data_dir))
 
 
-def area_price_fit(spark, data_dir):
+def area_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.area_price_fit(_history(spark, data_dir))
 
 
-def area_price_bands(spark, data_dir):
+def area_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.area_price_bands(_history(spark, data_dir))
 
 
-def inventory_mix(spark, data_dir):
+def inventory_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.inventory_mix(_history(spark, data_dir))
 
 
-def district_unit_price(spark, data_dir):
+def district_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_unit_price(_history(spark, data_dir))
 
 
-def district_price_quantiles_approx(spark, data_dir):
+def district_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_price_quantiles_approx(_history(spark, data_dir))
 
 
 # Crawl monitoring
 
-def listing_sightings(spark, data_dir):
+def listing_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.listing_sightings(_raw(spark, data_dir))
 
 
-def district_daily_inventory(spark, data_dir):
+def district_daily_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.district_daily_inventory(_raw(spark, data_dir))
 
 
-def daily_distinct_urls_approx(spark, data_dir):
+def daily_distinct_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_distinct_urls_approx(_raw(spark, data_dir))
 
 
-def raw_duplicate_rows(spark, data_dir):
+def raw_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.raw_duplicate_rows(_raw(spark, data_dir))
 
 
-def url_variant_groups(spark, data_dir):
+def url_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.url_variant_groups(_raw(spark, data_dir))
 
 
-def top_sighted_urls(spark, data_dir):
+def top_sighted_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.top_sighted_urls(_raw(spark, data_dir))
 
 
-def listing_price_changes(spark, data_dir):
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.listing_price_changes(_raw(spark, data_dir))
 
 
-def listing_relists(spark, data_dir):
+def listing_relists(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.listing_relists(_raw(spark, data_dir))
 
 
-def district_weekly_price_trend(spark, data_dir):
+def district_weekly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.district_weekly_price_trend(_raw(spark, data_dir))
 
 
-def district_absorption(spark, data_dir):
+def district_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.district_absorption(_raw(spark, data_dir))
 
 
-def price_cut_before_exit(spark, data_dir):
+def price_cut_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.price_cut_before_exit(_raw(spark, data_dir))
 
 
-def district_time_on_market(spark, data_dir):
+def district_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.district_time_on_market(_raw(spark, data_dir))
 
 
-def repost_detection(spark, data_dir):
+def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.repost_detection(_raw(spark, data_dir))
 
 
 # Pages
 
-def _cards(spark, data_dir):
+def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_source.extract_cards(_pages(spark, data_dir))
 
 
-def html_cards(spark, data_dir):
+def html_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cards(spark, data_dir).select("page_id", "card_pos", "classes")
 
 
-def html_field_text(spark, data_dir):
+def html_field_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cards(spark, data_dir).select("page_id", "card_pos", "price_text", "area_text",
                                           "dimensions_text", "direction_text")
 
 
-def html_title_link(spark, data_dir):
+def html_title_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return (page_source.card_records(_cards(spark, data_dir))
             .select("page_id", "card_pos", "title", "url"))
 
 
-def html_label_strip(spark, data_dir):
+def html_label_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     return (page_source.card_records(_cards(spark, data_dir))
             .select("page_id", "card_pos", "price", "area", "dimensions", "direction"))
 
 
-def html_location_join(spark, data_dir):
+def html_location_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cards(spark, data_dir).select("page_id", "card_pos", "location")
 
 
-def html_characteristics(spark, data_dir):
+def html_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cards(spark, data_dir).select("page_id", "card_pos", "road_width", "floors", "rooms")
 
 
-def html_raw_listings(spark, data_dir):
+def html_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return (page_source.card_records(_cards(spark, data_dir))
             .select("page_id", "card_pos", *RAW_COLUMNS))
 
 
-def page_extract_audit(spark, data_dir):
+def page_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_source.page_stats(_pages(spark, data_dir))
 
 
 # Raw zone, publishing and scheduled runs
 
-def snapshot_write(spark, data_dir):
+def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every day, rerun the latest day, and read the zone back."""
     root = f"{run_dir(spark, 'snapshots')}/raw"
     raw = _raw(spark, data_dir)
@@ -372,14 +372,14 @@ def snapshot_write(spark, data_dir):
     return scan_snapshots(spark, root)
 
 
-def snapshot_scan(spark, data_dir):
+def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw rows as day snapshots and read the zone back as one table."""
     root = f"{run_dir(spark, 'snapshots')}/raw"
     write_snapshots(_raw(spark, data_dir), root)
     return scan_snapshots(spark, root)
 
 
-def ingest_daily_snapshots(spark, data_dir):
+def ingest_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every stored page, re-ingest the latest day, and read the zone back."""
     root = f"{run_dir(spark, 'ingest')}/raw"
     pages = _pages(spark, data_dir)
@@ -389,7 +389,7 @@ def ingest_daily_snapshots(spark, data_dir):
     return scan_snapshots(spark, root)
 
 
-def transform_run(spark, data_dir):
+def transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily transform over the raw rows against the published history; the
     published table read back."""
     name, work = _published_history(spark, data_dir, "transform")
@@ -397,7 +397,7 @@ def transform_run(spark, data_dir):
     return spark.table(name)
 
 
-def table_replace(spark, data_dir):
+def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the published table with its insert-only merge, then read it back."""
     name, work = _published_history(spark, data_dir, "replace")
     history = read_catalog_table(spark, name, CURATED_SCHEMA)
@@ -406,7 +406,7 @@ def table_replace(spark, data_dir):
     return spark.table(name)
 
 
-def rebuild_curated_table(spark, data_dir):
+def rebuild_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new published table built from the raw rows alone, read back."""
     work = run_dir(spark, "rebuild")
     name = f"listing_lake_{uuid.uuid4().hex[:12]}.listings"
@@ -415,14 +415,14 @@ def rebuild_curated_table(spark, data_dir):
     return spark.table(name)
 
 
-def daily_increment(spark, data_dir):
+def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows streamed into the published history; the table read back."""
     name, work = _published_history(spark, data_dir, "increment")
     _increment(spark, data_dir, name, f"{work}/table", work, glob="raw_listings.parquet")
     return spark.table(name)
 
 
-def daily_crawl_and_publish(spark, data_dir):
+def daily_crawl_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows as the existing zone, then each crawl day's stored pages
     ingested and published in date order; the final table read back."""
     name, work = _published_history(spark, data_dir, "daily")
@@ -432,7 +432,7 @@ def daily_crawl_and_publish(spark, data_dir):
     return spark.table(name)
 
 
-def page_extract_stream(spark, data_dir):
+def page_extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages streamed into a fresh raw zone; the zone read back."""
     work = run_dir(spark, "page-stream")
     _page_stream(spark, data_dir, f"{work}/raw", f"{work}/checkpoint",
@@ -440,7 +440,7 @@ def page_extract_stream(spark, data_dir):
     return scan_snapshots(spark, f"{work}/raw")
 
 
-def sql_serving(spark, data_dir):
+def sql_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard query through Spark SQL against the published history."""
     name, _ = _published_history(spark, data_dir, "serving")
     return serve_sql(spark, name, DISTRICT_DASHBOARD_SQL, {"min_area": 0})
