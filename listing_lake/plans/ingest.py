@@ -25,11 +25,19 @@ def ingest_daily_snapshots(pages: DataFrame, raw_root: str, origin: str = SITE_O
 
 
 def daily_crawl_and_publish(spark: SparkSession, pages: DataFrame, raw_root: str, table: str,
-                            table_root: str, origin: str = SITE_ORIGIN) -> list[RunReport]:
-    """For each crawl day in ascending order: ingest its pages, then transform and publish."""
+                            table_root: str, origin: str = SITE_ORIGIN,
+                            incremental: bool = False) -> list[RunReport]:
+    """For each crawl day in ascending order: ingest its pages, then transform and publish.
+
+    By default each day's transform reads the whole raw zone.  With
+    ``incremental``, only the first does; later days read just their own
+    snapshot, which publishes the same table (see ``transform_run``) at a cost
+    that grows with the day instead of the zone.
+    """
     days = [r[0] for r in pages.select("crawl_date").distinct().orderBy("crawl_date").collect()]
     reports = []
-    for day in days:
+    for i, day in enumerate(days):
         ingest_daily_snapshots(pages.where(F.col("crawl_date") == F.lit(day)), raw_root, origin)
-        reports.append(transform_run(spark, raw_root, table, table_root))
+        only = [day.isoformat()] if incremental and i > 0 else None
+        reports.append(transform_run(spark, raw_root, table, table_root, days=only))
     return reports

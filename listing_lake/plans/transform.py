@@ -60,9 +60,18 @@ def history_and_new(spark: SparkSession, incoming: DataFrame, table: str,
 
 
 def transform_run(spark: SparkSession, raw_root: str, table: str, table_root: str,
-                  key: str = "url", top_k: int = 10) -> RunReport:
-    """Scan, curate, merge, publish and report; any failure raises."""
-    raw, raw_seen = _count(scan_snapshots(spark, raw_root))
+                  key: str = "url", top_k: int = 10, days: list[str] | None = None) -> RunReport:
+    """Scan, curate, merge, publish and report; any failure raises.
+
+    With ``days``, only those day partitions are read (pruned at the scan).
+    That publishes the same table as a whole-zone run whenever every other day
+    in the zone has already been transformed into the table: a URL the table
+    lacks then has all its valid sightings in the given days.
+    """
+    zone = scan_snapshots(spark, raw_root)
+    if days is not None:
+        zone = zone.where(F.col("date").isin(list(days)))
+    raw, raw_seen = _count(zone)
     if not table_exists(spark, table):
         create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
                      namespace_location=f"{table_root.rstrip('/')}/namespace")

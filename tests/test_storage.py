@@ -240,3 +240,21 @@ def test_retried_day_adds_nothing(spark, data_root, scratch):
     assert [r.new_rows for r in reports] == [0, 0]
     assert multiset(spark.table(name)) == table
     assert multiset(scan_snapshots(spark, zone)) == raw_zone
+
+
+def test_incremental_days_publish_the_same_table(spark, data_root, scratch):
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    all_pages = odd(spark, data_root, "listing_pages", PAGE_SCHEMA)
+    days = sorted(r[0] for r in all_pages.select("crawl_date").distinct().collect())[:4]
+    some_pages = all_pages.where(F.col("crawl_date").isin(days))
+    tables = []
+    for mode in (False, True):
+        zone = f"{scratch}/raw-{mode}"
+        write_snapshots(raw, zone)
+        name = table_name()
+        register_table(spark, name, f"{data_root}/odd/listing_history.parquet", CURATED_SCHEMA,
+                       namespace_location=f"{scratch}/ns-{mode}")
+        daily_crawl_and_publish(spark, some_pages, zone, name, f"{scratch}/table-{mode}",
+                                incremental=mode)
+        tables.append(multiset(spark.table(name)))
+    assert tables[0] == tables[1]
