@@ -1,4 +1,4 @@
-"""Listing cards from one results page, with the standard library only.
+"""Listing cards from one results page, with the standard library's HTML parser.
 
 This module runs inside Spark's Python workers, one call per page, and is
 shipped to them by value, so it imports nothing but the standard library and

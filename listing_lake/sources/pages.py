@@ -1,9 +1,10 @@
 """Listing cards extracted from stored result pages, as a Spark job.
 
-Each page is parsed once, in the Python worker of the task that reads it
-(``mapInArrow``, Arrow batches in and out); pages are independent, so the job
-scales with the number of tasks and never shuffles.  Everything after parsing
-(label removal, URL building, the crawl-day stamp) is plain Spark expressions.
+Each page is parsed once, in a Python worker (``mapInArrow``, Arrow batches in
+and out).  Pages are independent, so the job scales with the number of tasks;
+it shuffles only to spread an input that arrives in fewer splits than there
+are cores.  Everything after parsing (label removal, URL building, the
+crawl-day stamp) is plain Spark expressions.
 """
 
 from __future__ import annotations
