@@ -2,11 +2,11 @@
 
 This module runs inside Spark's Python workers, one call per page, and is
 shipped to them by value, so it imports nothing but the standard library and
-pyarrow (for the Arrow batches Spark exchanges with it).  Markup is read leniently: an end tag closes the most recent open
-element of its name (and everything opened inside it), a stray end tag is
-ignored, void elements never hold children, and an unfinished page simply
-ends.  Text inside ``script`` and ``style``, and comments, is not markup and
-not text.
+pyarrow (for the Arrow batches Spark exchanges with it).  Markup is read
+leniently: an end tag closes the most recent open element of its name (and
+everything opened inside it), a stray end tag is ignored, void elements never
+hold children, and an unfinished page simply ends.  Text inside ``script`` and
+``style``, and comments, is not markup and not text.
 """
 
 from __future__ import annotations
