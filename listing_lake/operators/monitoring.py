@@ -54,21 +54,24 @@ def price_rule_mix(raw: DataFrame) -> DataFrame:
 
 
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Per day: rows, distinct rows, repeated rows, repeated URLs and conflicting URLs."""
+    """Per day: rows, distinct rows, repeated rows, repeated URLs and conflicting URLs.
+
+    Three chained aggregations, each combining partially before its shuffle:
+    identical rows, then rows per day and URL (rows without a usable URL share
+    one group), then days.
+    """
     distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
-    per_day = distinct_rows.groupBy("date").agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    per_url = (distinct_rows.where(has_url(F.col("url")))
-               .groupBy("date", "url").agg(F.sum("__n").alias("__rows"),
-                                           F.count(F.lit(1)).alias("__variants")))
-    url_day = per_url.groupBy("date").agg(
-        F.count(F.when(F.col("__rows") > 1, 1)).alias("repeated_urls"),
-        F.count(F.when(F.col("__variants") > 1, 1)).alias("conflicting_urls"))
-    return (per_day.join(url_day, per_day["date"].eqNullSafe(url_day["date"]), "left")
-            .select(per_day["date"], "rows", "distinct_rows",
-                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                    F.coalesce("repeated_urls", F.lit(0)).alias("repeated_urls"),
-                    F.coalesce("conflicting_urls", F.lit(0)).alias("conflicting_urls")))
+    url = F.when(has_url(F.col("url")), F.col("url"))
+    per_url = distinct_rows.groupBy("date", url.alias("__url")).agg(
+        F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__variants"))
+    has = F.col("__url").isNotNull()
+    per_day = per_url.groupBy("date").agg(
+        F.sum("__rows").alias("rows"), F.sum("__variants").alias("distinct_rows"),
+        F.count(F.when(has & (F.col("__rows") > 1), 1)).alias("repeated_urls"),
+        F.count(F.when(has & (F.col("__variants") > 1), 1)).alias("conflicting_urls"))
+    return per_day.select("date", "rows", "distinct_rows",
+                          (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+                          "repeated_urls", "conflicting_urls")
 
 
 def url_variant_groups(raw: DataFrame) -> DataFrame:
