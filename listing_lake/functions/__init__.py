@@ -5,7 +5,12 @@ whole-stage code generation and never fail on odd input, whatever the ANSI
 setting: every conversion is guarded by a pattern and done with ``try_cast``.
 """
 
-from listing_lake.functions.address import address_city, address_district, address_road, address_ward
+from listing_lake.functions.address import (
+    address_city,
+    address_district,
+    address_road,
+    address_ward,
+)
 from listing_lake.functions.area import parse_area
 from listing_lake.functions.counts import parse_floors, parse_road_width, parse_rooms, whole_count
 from listing_lake.functions.ids import listing_id

@@ -59,7 +59,8 @@ def lenient_cast_sql(expr: str, target: DataType) -> str:
         sql_type = "DOUBLE" if not isinstance(target, DecimalType) else \
             f"DECIMAL({target.precision},{target.scale})"
         pattern = _NUMBER_ONLY.replace(chr(92) + "z", "$")
-        return f"(CASE WHEN regexp_matches({body}, '{pattern}') THEN TRY_CAST({body} AS {sql_type}) END)"
+        return (f"(CASE WHEN regexp_matches({body}, '{pattern}') "
+                f"THEN TRY_CAST({body} AS {sql_type}) END)")
     sign = f"regexp_extract({body}, '^([+-]?)', 1)"
     digits = f"regexp_extract({body}, '^[+-]?([0-9]*)', 1)"
     whole = f"({sign} || CASE WHEN {digits} = '' THEN '0' ELSE {digits} END)"

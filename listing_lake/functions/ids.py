@@ -35,12 +35,15 @@ def listing_ids_sql(urls_sql: str) -> str:
     tail_byte = byte.format(i="j")
     tail = f"(CASE WHEN {tail_byte} >= 128 THEN {tail_byte} + 4294967040 ELSE {tail_byte} END)"
     # list_reduce starts from the first element, so the running hash is prepended.
-    blocks = (f"list_reduce(list_prepend(42::UBIGINT, list_transform(range(n // 4), lambda j: {word})), "
+    blocks = (f"list_reduce(list_prepend(42::UBIGINT, "
+              f"list_transform(range(n // 4), lambda j: {word})), "
               f"lambda h, k: {mix('h', 'k')})")
-    hashed = (f"list_reduce(list_prepend({blocks}, list_transform(range((n // 4) * 4, n), lambda j: {tail})), "
+    hashed = (f"list_reduce(list_prepend({blocks}, "
+              f"list_transform(range((n // 4) * 4, n), lambda j: {tail})), "
               f"lambda h, k: {mix('h', 'k')})")
     return f"""
-SELECT url, (CASE WHEN f5 >= 2147483648 THEN f5::BIGINT - 4294967296 ELSE f5::BIGINT END)::INTEGER AS id
+SELECT url,
+  (CASE WHEN f5 >= 2147483648 THEN f5::BIGINT - 4294967296 ELSE f5::BIGINT END)::INTEGER AS id
 FROM (SELECT url, xor(f4, f4 >> 16) AS f5
 FROM (SELECT url, (xor(f2, f2 >> 13) * 3266489909) & {mask} AS f4
 FROM (SELECT url, (xor(h, h >> 16) * 2246822507) & {mask} AS f2

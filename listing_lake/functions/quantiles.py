@@ -127,8 +127,10 @@ def _percentiles_by_rank(vals: DataFrame, keys: list[str], fractions: list[float
         .select(*keys_of("l"), F.col("l.__rank").alias("__rank"), F.col("s.__v").alias("__v")))
 
     picked = (targets.alias("t")
-              .join(at_rank.alias("lo"), same_keys("t", "lo") + [F.col("t.lo") == F.col("lo.__rank")])
-              .join(at_rank.alias("hi"), same_keys("t", "hi") + [F.col("t.hi") == F.col("hi.__rank")])
+              .join(at_rank.alias("lo"),
+                    same_keys("t", "lo") + [F.col("t.lo") == F.col("lo.__rank")])
+              .join(at_rank.alias("hi"),
+                    same_keys("t", "hi") + [F.col("t.hi") == F.col("hi.__rank")])
               .select(*keys_of("t"), F.col("t.qi").alias("qi"),
                       # the same interpolation, operand for operand, as Spark's percentile
                       F.when(F.col("t.lo") == F.col("t.hi"), F.col("lo.__v"))
@@ -149,4 +151,5 @@ def percentile_sql(values: str, q: float) -> str:
     pos = f"((len({ordered}) - 1) * {q})"
     lo, hi = f"floor({pos})::BIGINT", f"ceil({pos})::BIGINT"
     return (f"(CASE WHEN len({ordered}) = 0 THEN NULL WHEN {lo} = {hi} THEN {ordered}[{lo} + 1] "
-            f"ELSE ({hi} - {pos}) * {ordered}[{lo} + 1] + ({pos} - {lo}) * {ordered}[{hi} + 1] END)")
+            f"ELSE ({hi} - {pos}) * {ordered}[{lo} + 1] "
+            f"+ ({pos} - {lo}) * {ordered}[{hi} + 1] END)")
