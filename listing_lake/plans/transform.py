@@ -21,6 +21,7 @@ from listing_lake.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 from listing_lake.sources.catalog import (
     conform,
     create_table,
+    new_version_path,
     read_table,
     replace_table,
     table_exists,
@@ -73,7 +74,7 @@ def transform_run(spark: SparkSession, raw_root: str, table: str, table_root: st
         zone = zone.where(F.col("date").isin(list(days)))
     raw, raw_seen = _count(zone)
     if not table_exists(spark, table):
-        create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
+        create_table(spark, table, CURATED_SCHEMA, new_version_path(table_root),
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
     history, new = history_and_new(spark, curate_listings(raw), table, key)
     new, new_seen = _count(new)

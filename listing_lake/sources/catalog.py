@@ -78,6 +78,11 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*out)
 
 
+def new_version_path(table_root: str) -> str:
+    """A fresh version folder under a table root; versions are never reused."""
+    return f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+
+
 def replace_table(spark: SparkSession, name: str, rows: DataFrame, table_root: str) -> str:
     """Publish ``rows`` as the whole content of table ``name`` in one commit.
 
@@ -85,7 +90,7 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, table_root: s
     has succeeded is the table pointed at it.  If the table does not exist it is
     created there.  Returns the new version's location.
     """
-    version = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    version = new_version_path(table_root)
     rows.write.mode("errorifexists").parquet(version)
     if table_exists(spark, name):
         current = spark.table(name).schema

@@ -44,7 +44,12 @@ from listing_lake.operators.curate import (
 )
 from listing_lake.plans.transform import history_and_new
 from listing_lake.schemas import CURATED_SCHEMA, RAW_SCHEMA
-from listing_lake.sources.catalog import create_table, replace_table, table_exists
+from listing_lake.sources.catalog import (
+    create_table,
+    new_version_path,
+    replace_table,
+    table_exists,
+)
 from listing_lake.sources.raw_zone import path_exists
 
 LOG = logging.getLogger(__name__)
@@ -104,7 +109,7 @@ def publish_staged(spark: SparkSession, staging: str, table: str, table_root: st
     into the published table insert-only; returns the new version.  Only a
     publish with ``run_complete`` records ``through`` as folded."""
     if not table_exists(spark, table):
-        create_table(spark, table, CURATED_SCHEMA, f"{table_root.rstrip('/')}/v-empty",
+        create_table(spark, table, CURATED_SCHEMA, new_version_path(table_root),
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
     if path_exists(spark, staging):
         staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
