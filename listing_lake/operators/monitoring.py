@@ -305,6 +305,43 @@ def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -
                         "mean_days")
 
 
+def _kept_with_title(raw: DataFrame) -> DataFrame:
+    """Per URL: the kept sighting's title, area, district and price, its first
+    day, and the last day the URL was validly seen."""
+    valid = curated_projection(raw, carry=["title"]).drop("id", "city")
+    per_url = valid.groupBy("url").agg(
+        F.min(F.struct("date", *TIE_BREAK, "title")).alias("kept"),
+        F.max("date").alias("last_date"))
+    return per_url.select("url", "kept.title", "kept.area", "kept.district", "kept.price",
+                          F.col("kept.date").alias("first_date"), "last_date")
+
+
+TOP_TEMPLATES = 10
+
+
+def agent_concentration(raw: DataFrame, top: int = TOP_TEMPLATES) -> DataFrame:
+    """Per district (the kept sighting's): listings, and how many and what share of
+    them use one of the district's ``top`` most frequent title templates (the
+    title with every run of digits replaced by ``#``), to spot a few posters
+    dominating supply.
+
+    Templates are counted per district first; ranking them is a window whose
+    top-``top`` filter Spark applies within each task before the shuffle, so a
+    district with very many templates still ships only ``top`` rows per task.
+    """
+    listings = _kept_with_title(raw).select(
+        "district", F.regexp_replace("title", "[0-9]+", "#").alias("template"))
+    counted = listings.groupBy("district", "template").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counted.withColumn("rank", F.row_number().over(
+        Window.partitionBy("district").orderBy(F.col("n").desc(), F.col("template"))))
+    top_share = ranked.where(F.col("rank") <= top).groupBy("district").agg(
+        F.sum("n").alias("top_template_listings"))
+    totals = listings.groupBy("district").agg(F.count(F.lit(1)).alias("listings"))
+    return (totals.join(top_share, totals["district"].eqNullSafe(top_share["district"]))
+            .select(totals["district"], "listings", "top_template_listings",
+                    (F.col("top_template_listings") / F.col("listings")).alias("share")))
+
+
 REPOST_WITHIN_DAYS = 30
 FINGERPRINT = ["title", "area", "district", "price"]
 
@@ -318,12 +355,7 @@ def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> D
     the one before it among listings of the same fingerprint, ordered by first
     day, so no pairs are formed.
     """
-    valid = curated_projection(raw, carry=["title"]).drop("id", "city")
-    per_url = valid.groupBy("url").agg(
-        F.min(F.struct("date", *TIE_BREAK, "title")).alias("kept"),
-        F.max("date").alias("last_date"))
-    listings = per_url.select("url", "kept.title", "kept.area", "kept.district", "kept.price",
-                              F.col("kept.date").alias("first_date"), "last_date")
+    listings = _kept_with_title(raw)
     before = Window.partitionBy(*FINGERPRINT).orderBy("first_date", "url")
     paired = listings.select(
         "url", *FINGERPRINT, "first_date",
@@ -472,3 +504,24 @@ SELECT url, reposted_from, (first_date::DATE - previous_last_date::DATE)::INTEGE
 FROM paired
 WHERE first_date::DATE - previous_last_date::DATE > 0
   AND first_date::DATE - previous_last_date::DATE <= {REPOST_WITHIN_DAYS}"""
+
+_KEPT_WITH_TITLE_SQL = f"""
+SELECT url, title, area, district, price, date AS first_date, last_date FROM (
+  SELECT *, max(date) OVER (PARTITION BY url) AS last_date,
+    row_number() OVER (PARTITION BY url ORDER BY date NULLS FIRST,
+      {', '.join(c + ' NULLS FIRST' for c in TIE_BREAK)}, title NULLS FIRST) AS rn
+  FROM ({VALID_SIGHTINGS_SQL})) WHERE rn = 1"""
+
+AGENT_CONCENTRATION_SQL = f"""
+WITH listings AS (
+  SELECT district, regexp_replace(title, '[0-9]+', '#', 'g') AS template
+  FROM ({_KEPT_WITH_TITLE_SQL})),
+counted AS (SELECT district, template, count(*) AS n FROM listings GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY district ORDER BY n DESC, template) AS rnk
+           FROM counted),
+top AS (SELECT district, sum(n)::BIGINT AS top_template_listings FROM ranked
+        WHERE rnk <= {TOP_TEMPLATES} GROUP BY district),
+totals AS (SELECT district, count(*)::BIGINT AS listings FROM listings GROUP BY district)
+SELECT t.district, t.listings, p.top_template_listings,
+  p.top_template_listings / t.listings AS share
+FROM totals t JOIN top p ON t.district IS NOT DISTINCT FROM p.district"""

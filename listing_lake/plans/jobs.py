@@ -318,6 +318,10 @@ def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.repost_detection(_raw(spark, data_dir))
 
 
+def agent_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.agent_concentration(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ RAW_ORACLES = {
     "district_time_on_market": (monitoring.district_time_on_market,
                                 monitoring.DISTRICT_TIME_ON_MARKET_SQL),
     "repost_detection": (monitoring.repost_detection, monitoring.REPOST_DETECTION_SQL),
+    "agent_concentration": (monitoring.agent_concentration, monitoring.AGENT_CONCENTRATION_SQL),
 }
 
 
@@ -151,3 +152,9 @@ def test_bands_survive_huge_areas(spark):
     df = spark.createDataFrame(rows, "district string, area double, price double")
     got = {r.band: r.listings for r in market.area_price_bands(df).collect()}
     assert got == {1: 1, None: 2}
+
+
+def test_template_ranking_is_limited_before_its_shuffle(spark, data_root):
+    plan = monitoring.agent_concentration(raw(spark, f"{data_root}/odd"))._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
