@@ -1,8 +1,9 @@
 """Crawl and parser monitoring over the raw zone.
 
 These measures watch the crawl itself: how much arrives per day, how often the
-same card repeats, which URLs dominate, which price formats appear, and how
-listings move between days.  All are aggregations that combine partially before
+same card repeats, which URLs dominate, which price formats appear, how often
+each listing is seen, and what is on offer each day.  How listings reprice,
+leave and come back is in ``lifecycle``.  All are aggregations that combine partially before
 the shuffle, so the pinned listing that sits on every results page never lands
 in one task as all of its rows.
 """
@@ -20,11 +21,7 @@ from listing_lake.functions.quantiles import (
     percentile_sql,
 )
 from listing_lake.operators.curate import (
-    CURATE_LISTINGS_SQL,
     CURATED_PROJECTION_BODY_SQL,
-    TIE_BREAK,
-    VALID_SIGHTINGS_SQL,
-    curate_listings,
     curated_projection,
     has_url,
     priced,
@@ -148,225 +145,6 @@ def district_daily_inventory(raw: DataFrame) -> DataFrame:
                             F.col(percentile_column_name("p", 0.5)).alias("median_price"))
 
 
-def listing_price_changes(raw: DataFrame) -> DataFrame:
-    """Per URL and crawl day, the day's lowest valid price where it differs from
-    the lowest price on the previous day the URL was validly seen.
-
-    Sightings are first reduced to one row per URL and day (a partial
-    aggregate), so the window over a URL's days holds at most one row per day,
-    however often a pinned listing repeats within a day.
-    """
-    daily = (curated_projection(raw).groupBy("url", "date")
-             .agg(F.min("price").alias("price")))
-    by_day = Window.partitionBy("url").orderBy("date")
-    moved = daily.select("url", "date", "price",
-                         F.lag("date").over(by_day).alias("previous_date"),
-                         F.lag("price").over(by_day).alias("previous_price"))
-    return (moved.where(F.col("previous_date").isNotNull()
-                        & (F.col("price") != F.col("previous_price")))
-            .select("url", "date", "previous_date", "previous_price", "price",
-                    (F.col("price") - F.col("previous_price")).alias("change")))
-
-
-RELIST_GAP_DAYS = 7
-
-
-def listing_relists(raw: DataFrame, min_gap_days: int = RELIST_GAP_DAYS) -> DataFrame:
-    """Listings that vanish from the crawl for at least ``min_gap_days`` days and
-    come back: the last day before the gap, the day they return, the days
-    missed, and the lowest valid price on each side.
-
-    Valid sightings are reduced to one row per URL and day first, so each URL's
-    window holds at most one row per day.
-    """
-    daily = (curated_projection(raw).groupBy("url", "date")
-             .agg(F.min("price").alias("price")))
-    by_day = Window.partitionBy("url").orderBy("date")
-    paired = daily.select("url", F.col("date").alias("back_on"),
-                          F.col("price").alias("price_after"),
-                          F.lag("date").over(by_day).alias("gone_after"),
-                          F.lag("price").over(by_day).alias("price_before"))
-    missed = F.datediff(F.try_to_date("back_on"), F.try_to_date("gone_after")) - 1
-    return (paired.withColumn("days_missed", missed)
-            .where(F.col("days_missed") >= min_gap_days)
-            .select("url", "gone_after", "back_on", "days_missed", "price_before", "price_after"))
-
-
-def district_weekly_price_trend(raw: DataFrame) -> DataFrame:
-    """Per district and ISO week of a listing's first valid sighting: new
-    listings and the exact median of their rounded prices."""
-    first = curate_listings(raw)
-    day = F.try_to_date(F.col("date"))
-    weekly = first.select("district",
-                          F.expr("extract(YEAROFWEEK FROM try_to_date(date))").alias("iso_year"),
-                          F.weekofyear(day).alias("iso_week"),
-                          rounded_price().alias("price"))
-    trend = exact_percentiles(weekly, ["district", "iso_year", "iso_week"], "price", [0.5],
-                              extra=[F.count(F.lit(1)).alias("new_listings")], materialize=True)
-    return trend.select("district", "iso_year", "iso_week", "new_listings",
-                        F.col(percentile_column_name("p", 0.5)).alias("median_price"))
-
-
-EXIT_AFTER_DAYS = 7          # unseen this long before the latest crawl day: gone
-EXIT_WINDOW_DAYS = 14        # days before a listing's exit in which price moves are read
-
-
-def _days_seen(raw: DataFrame) -> DataFrame:
-    """One row per URL and day with a valid sighting: the day's best sighting in
-    curation's order, and the day's lowest price.  The raw zone is read once."""
-    valid = curated_projection(raw).drop("id", "city")
-    return valid.groupBy("url", "date").agg(F.min(F.struct(*TIE_BREAK)).alias("best"),
-                                            F.min("price").alias("day_price"))
-
-
-def _lifespans(days: DataFrame) -> DataFrame:
-    """Per URL: the kept sighting's district and price (its earliest day's best
-    sighting, as curation keeps it), and the first and last day it was seen."""
-    per_url = days.groupBy("url").agg(F.min(F.struct("date", "best")).alias("first"),
-                                      F.max("date").alias("last_date"))
-    return per_url.select("url", F.col("first.best.district").alias("district"),
-                          F.col("first.best.price").alias("price"),
-                          F.col("first.date").alias("first_date"), "last_date")
-
-
-def _iso_week(day):
-    return (F.expr(f"extract(YEAROFWEEK FROM try_to_date({day}))").alias("iso_year"),
-            F.weekofyear(F.try_to_date(F.col(day))).alias("iso_week"))
-
-
-def district_absorption(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> DataFrame:
-    """Per district and ISO week: listings first seen that week, and listings last
-    seen that week that have stayed unseen for more than ``gone_after`` days
-    before the latest crawl day (the district is the kept sighting's)."""
-    latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(_days_seen(raw))
-    entries = (spans.select("district", *_iso_week("first_date"))
-               .groupBy("district", "iso_year", "iso_week")
-               .agg(F.count(F.lit(1)).alias("new_listings")))
-    gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
-    exits = (spans.where(gone).select("district", *_iso_week("last_date"))
-             .groupBy("district", "iso_year", "iso_week")
-             .agg(F.count(F.lit(1)).alias("exited_listings")))
-    keys = ["district", "iso_year", "iso_week"]
-    joined = entries.alias("e").join(
-        exits.alias("x"), [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "full")
-    return joined.select(*[F.coalesce(F.col(f"e.{k}"), F.col(f"x.{k}")).alias(k) for k in keys],
-                         F.coalesce("new_listings", F.lit(0)).alias("new_listings"),
-                         F.coalesce("exited_listings", F.lit(0)).alias("exited_listings"))
-
-
-def price_cut_before_exit(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS,
-                          window_days: int = EXIT_WINDOW_DAYS) -> DataFrame:
-    """For each listing no longer seen (unseen for more than ``gone_after`` days
-    before the latest crawl day): its lowest valid price on the first and on the
-    last day it was seen within its final ``window_days`` days, and the change.
-
-    Sightings are reduced to one row per URL and day first, so the window over
-    a listing holds one row per day it was seen, and the raw zone is read once.
-    """
-    latest = raw.select(F.max("date")).scalar()
-    days = _days_seen(raw)
-    per_url = Window.partitionBy("url")
-    spans = days.select("url", "date", "day_price",
-                        F.min(F.struct("date", "best")).over(per_url)["best"]["district"]
-                        .alias("district"),
-                        F.max("date").over(per_url).alias("last_date"))
-    gone = F.datediff(F.try_to_date(F.lit(latest)), F.try_to_date(F.col("last_date"))) > gone_after
-    in_window = F.datediff(F.try_to_date(F.col("last_date")), F.try_to_date(F.col("date"))) < window_days
-    moved = spans.where(gone & in_window).groupBy("url", "district", "last_date").agg(
-        F.min_by("day_price", "date").alias("price_before"),
-        F.max_by("day_price", "date").alias("final_price"),
-        F.count(F.lit(1)).alias("days_seen"))
-    return moved.select("url", "district", F.col("last_date").alias("last_seen"), "days_seen",
-                        "price_before", "final_price",
-                        (F.col("final_price") - F.col("price_before")).alias("change"))
-
-
-def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> DataFrame:
-    """Per district (the kept sighting's), over listings no longer seen (unseen for
-    more than ``gone_after`` days before the latest crawl day): how many, and the
-    exact quartiles and mean of their days on market, first to last valid
-    sighting inclusive."""
-    latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(_days_seen(raw))
-    gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
-    on_market = (spans.where(gone).select(
-        "district", (F.datediff(F.try_to_date(F.col("last_date")),
-                                F.try_to_date(F.col("first_date"))) + 1)
-        .cast("double").alias("days")))
-    stats = exact_percentiles(on_market, ["district"], "days", [0.25, 0.5, 0.75],
-                              extra=[F.count(F.lit(1)).alias("listings"),
-                                     F.avg("days").alias("mean_days")],
-                              materialize=True)
-    return stats.select("district", "listings",
-                        *[F.col(percentile_column_name("p", q)).alias(name)
-                          for q, name in ((0.25, "p25_days"), (0.5, "median_days"),
-                                          (0.75, "p75_days"))],
-                        "mean_days")
-
-
-def _kept_with_title(raw: DataFrame) -> DataFrame:
-    """Per URL: the kept sighting's title, area, district and price, its first
-    day, and the last day the URL was validly seen."""
-    valid = curated_projection(raw, carry=["title"]).drop("id", "city")
-    per_url = valid.groupBy("url").agg(
-        F.min(F.struct("date", *TIE_BREAK, "title")).alias("kept"),
-        F.max("date").alias("last_date"))
-    return per_url.select("url", "kept.title", "kept.area", "kept.district", "kept.price",
-                          F.col("kept.date").alias("first_date"), "last_date")
-
-
-TOP_TEMPLATES = 10
-
-
-def agent_concentration(raw: DataFrame, top: int = TOP_TEMPLATES) -> DataFrame:
-    """Per district (the kept sighting's): listings, and how many and what share of
-    them use one of the district's ``top`` most frequent title templates (the
-    title with every run of digits replaced by ``#``), to spot a few posters
-    dominating supply.
-
-    Templates are counted per district first; ranking them is a window whose
-    top-``top`` filter Spark applies within each task before the shuffle, so a
-    district with very many templates still ships only ``top`` rows per task.
-    """
-    listings = _kept_with_title(raw).select(
-        "district", F.regexp_replace("title", "[0-9]+", "#").alias("template"))
-    counted = listings.groupBy("district", "template").agg(F.count(F.lit(1)).alias("n"))
-    ranked = counted.withColumn("rank", F.row_number().over(
-        Window.partitionBy("district").orderBy(F.col("n").desc(), F.col("template"))))
-    top_share = ranked.where(F.col("rank") <= top).groupBy("district").agg(
-        F.sum("n").alias("top_template_listings"))
-    totals = listings.groupBy("district").agg(F.count(F.lit(1)).alias("listings"))
-    return (totals.join(top_share, totals["district"].eqNullSafe(top_share["district"]))
-            .select(totals["district"], "listings", "top_template_listings",
-                    (F.col("top_template_listings") / F.col("listings")).alias("share")))
-
-
-REPOST_WITHIN_DAYS = 30
-FINGERPRINT = ["title", "area", "district", "price"]
-
-
-def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> DataFrame:
-    """Listings that look new but repeat an earlier listing: the same title, area,
-    district and price in the kept sighting, first seen after the earlier one was
-    last seen and at most ``within_days`` days later.
-
-    Each URL is reduced to one row first; then every listing is compared only with
-    the one before it among listings of the same fingerprint, ordered by first
-    day, so no pairs are formed.
-    """
-    listings = _kept_with_title(raw)
-    before = Window.partitionBy(*FINGERPRINT).orderBy("first_date", "url")
-    paired = listings.select(
-        "url", *FINGERPRINT, "first_date",
-        F.lag("url").over(before).alias("reposted_from"),
-        F.lag("last_date").over(before).alias("previous_last_date"))
-    gap = F.datediff(F.try_to_date(F.col("first_date")), F.try_to_date(F.col("previous_last_date")))
-    return (paired.withColumn("gap_days", gap)
-            .where((F.col("gap_days") > 0) & (F.col("gap_days") <= within_days))
-            .select("url", "reposted_from", "gap_days", "first_date", *FINGERPRINT))
-
-
 # DuckDB statements of the same results, used by the tests.
 _AREA = area_sql("area")
 
@@ -418,110 +196,3 @@ DISTRICT_DAILY_INVENTORY_SQL = f"""
 SELECT date, district, count(DISTINCT url)::BIGINT AS listings, count(*)::BIGINT AS sightings,
   {percentile_sql("round(price)", 0.5)} AS median_price
 FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY date, district"""
-
-LISTING_PRICE_CHANGES_SQL = f"""
-SELECT url, date, previous_date, previous_price, price, price - previous_price AS change FROM (
-  SELECT url, date, price,
-    lag(date) OVER (PARTITION BY url ORDER BY date) AS previous_date,
-    lag(price) OVER (PARTITION BY url ORDER BY date) AS previous_price
-  FROM (SELECT url, date, min(price) AS price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
-) WHERE previous_date IS NOT NULL AND price <> previous_price"""
-
-LISTING_RELISTS_SQL = f"""
-SELECT url, gone_after, back_on, days_missed, price_before, price_after FROM (
-  SELECT url, date AS back_on, price AS price_after,
-    lag(date) OVER (PARTITION BY url ORDER BY date) AS gone_after,
-    lag(price) OVER (PARTITION BY url ORDER BY date) AS price_before,
-    (date::DATE - (lag(date) OVER (PARTITION BY url ORDER BY date))::DATE - 1)::INTEGER AS days_missed
-  FROM (SELECT url, date, min(price) AS price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
-) WHERE days_missed >= {RELIST_GAP_DAYS}"""
-
-DISTRICT_WEEKLY_PRICE_TREND_SQL = f"""
-SELECT district, isoyear(date::DATE)::INTEGER AS iso_year, week(date::DATE)::INTEGER AS iso_week,
-  count(*)::BIGINT AS new_listings, {percentile_sql("round(price)", 0.5)} AS median_price
-FROM ({CURATE_LISTINGS_SQL}) GROUP BY ALL"""
-
-_LIFESPANS_SQL = f"""
-SELECT k.url, k.district, k.price, k.date AS first_date, l.last_date
-FROM ({CURATE_LISTINGS_SQL}) k
-JOIN (SELECT url, max(date) AS last_date FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url) l
-USING (url)"""
-
-_LATEST_SQL = "(SELECT max(date) FROM raw_listings)::DATE"
-
-DISTRICT_ABSORPTION_SQL = f"""
-WITH spans AS ({_LIFESPANS_SQL}),
-entries AS (
-  SELECT district, isoyear(first_date::DATE)::INTEGER AS iso_year,
-         week(first_date::DATE)::INTEGER AS iso_week, count(*)::BIGINT AS new_listings
-  FROM spans GROUP BY ALL),
-exits AS (
-  SELECT district, isoyear(last_date::DATE)::INTEGER AS iso_year,
-         week(last_date::DATE)::INTEGER AS iso_week, count(*)::BIGINT AS exited_listings
-  FROM spans WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS} GROUP BY ALL)
-SELECT coalesce(e.district, x.district) AS district, coalesce(e.iso_year, x.iso_year) AS iso_year,
-  coalesce(e.iso_week, x.iso_week) AS iso_week, coalesce(new_listings, 0)::BIGINT AS new_listings,
-  coalesce(exited_listings, 0)::BIGINT AS exited_listings
-FROM entries e FULL OUTER JOIN exits x
-  ON e.district IS NOT DISTINCT FROM x.district AND e.iso_year = x.iso_year
-  AND e.iso_week = x.iso_week"""
-
-PRICE_CUT_BEFORE_EXIT_SQL = f"""
-WITH spans AS (
-  SELECT * FROM ({_LIFESPANS_SQL}) WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS}),
-daily AS (SELECT url, date, min(price) AS day_price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
-SELECT url, district, last_date AS last_seen, count(*)::BIGINT AS days_seen,
-  arg_min(day_price, date) AS price_before, arg_max(day_price, date) AS final_price,
-  arg_max(day_price, date) - arg_min(day_price, date) AS change
-FROM daily JOIN spans USING (url)
-WHERE last_date::DATE - date::DATE < {EXIT_WINDOW_DAYS}
-GROUP BY url, district, last_date"""
-
-DISTRICT_TIME_ON_MARKET_SQL = f"""
-WITH days AS (
-  SELECT district, (last_date::DATE - first_date::DATE + 1)::DOUBLE AS days
-  FROM ({_LIFESPANS_SQL}) WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS})
-SELECT district, count(*)::BIGINT AS listings, {percentile_sql("days", 0.25)} AS p25_days,
-  {percentile_sql("days", 0.5)} AS median_days, {percentile_sql("days", 0.75)} AS p75_days,
-  avg(days) AS mean_days
-FROM days GROUP BY district"""
-
-REPOST_DETECTION_SQL = f"""
-WITH per_url AS (
-  SELECT url, title, area, district, price, date AS first_date, last_date FROM (
-    SELECT *, max(date) OVER (PARTITION BY url) AS last_date,
-      row_number() OVER (PARTITION BY url ORDER BY date NULLS FIRST,
-        {', '.join(c + ' NULLS FIRST' for c in TIE_BREAK)}, title NULLS FIRST) AS rn
-    FROM ({VALID_SIGHTINGS_SQL})) WHERE rn = 1
-), paired AS (
-  SELECT url, title, area, district, price, first_date,
-    lag(url) OVER w AS reposted_from, lag(last_date) OVER w AS previous_last_date
-  FROM per_url
-  WINDOW w AS (PARTITION BY title, area, district, price ORDER BY first_date, url)
-)
-SELECT url, reposted_from, (first_date::DATE - previous_last_date::DATE)::INTEGER AS gap_days,
-  first_date, title, area, district, price
-FROM paired
-WHERE first_date::DATE - previous_last_date::DATE > 0
-  AND first_date::DATE - previous_last_date::DATE <= {REPOST_WITHIN_DAYS}"""
-
-_KEPT_WITH_TITLE_SQL = f"""
-SELECT url, title, area, district, price, date AS first_date, last_date FROM (
-  SELECT *, max(date) OVER (PARTITION BY url) AS last_date,
-    row_number() OVER (PARTITION BY url ORDER BY date NULLS FIRST,
-      {', '.join(c + ' NULLS FIRST' for c in TIE_BREAK)}, title NULLS FIRST) AS rn
-  FROM ({VALID_SIGHTINGS_SQL})) WHERE rn = 1"""
-
-AGENT_CONCENTRATION_SQL = f"""
-WITH listings AS (
-  SELECT district, regexp_replace(title, '[0-9]+', '#', 'g') AS template
-  FROM ({_KEPT_WITH_TITLE_SQL})),
-counted AS (SELECT district, template, count(*) AS n FROM listings GROUP BY ALL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY district ORDER BY n DESC, template) AS rnk
-           FROM counted),
-top AS (SELECT district, sum(n)::BIGINT AS top_template_listings FROM ranked
-        WHERE rnk <= {TOP_TEMPLATES} GROUP BY district),
-totals AS (SELECT district, count(*)::BIGINT AS listings FROM listings GROUP BY district)
-SELECT t.district, t.listings, p.top_template_listings,
-  p.top_template_listings / t.listings AS share
-FROM totals t JOIN top p ON t.district IS NOT DISTINCT FROM p.district"""

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import curate, market, merge, monitoring, parsers
+from listing_lake.operators import curate, lifecycle, market, merge, monitoring, parsers
 from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publish
 from listing_lake.plans.ingest import ingest_daily_snapshots as _ingest
 from listing_lake.plans.transform import rebuild_curated_table as _rebuild
@@ -291,35 +291,35 @@ def top_sighted_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.listing_price_changes(_raw(spark, data_dir))
+    return lifecycle.listing_price_changes(_raw(spark, data_dir))
 
 
 def listing_relists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.listing_relists(_raw(spark, data_dir))
+    return lifecycle.listing_relists(_raw(spark, data_dir))
 
 
 def district_weekly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.district_weekly_price_trend(_raw(spark, data_dir))
+    return lifecycle.district_weekly_price_trend(_raw(spark, data_dir))
 
 
 def district_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.district_absorption(_raw(spark, data_dir))
+    return lifecycle.district_absorption(_raw(spark, data_dir))
 
 
 def price_cut_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.price_cut_before_exit(_raw(spark, data_dir))
+    return lifecycle.price_cut_before_exit(_raw(spark, data_dir))
 
 
 def district_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.district_time_on_market(_raw(spark, data_dir))
+    return lifecycle.district_time_on_market(_raw(spark, data_dir))
 
 
 def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.repost_detection(_raw(spark, data_dir))
+    return lifecycle.repost_detection(_raw(spark, data_dir))
 
 
 def agent_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.agent_concentration(_raw(spark, data_dir))
+    return lifecycle.agent_concentration(_raw(spark, data_dir))
 
 
 # Pages

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from listing_lake.operators import market, monitoring
+from listing_lake.operators import lifecycle, market, monitoring
 from listing_lake.schemas import CURATED_SCHEMA, RAW_SCHEMA
 from tests.oracle import assert_same, duckdb_over, rows_of
 
@@ -26,18 +26,18 @@ RAW_ORACLES = {
                                  monitoring.DISTRICT_DAILY_INVENTORY_SQL),
     "daily_distinct_urls_approx": (monitoring.daily_distinct_urls_approx,
                                    monitoring.DAILY_DISTINCT_URLS_APPROX_SQL),
-    "listing_price_changes": (monitoring.listing_price_changes,
-                              monitoring.LISTING_PRICE_CHANGES_SQL),
-    "listing_relists": (monitoring.listing_relists, monitoring.LISTING_RELISTS_SQL),
-    "district_weekly_price_trend": (monitoring.district_weekly_price_trend,
-                                    monitoring.DISTRICT_WEEKLY_PRICE_TREND_SQL),
-    "district_absorption": (monitoring.district_absorption, monitoring.DISTRICT_ABSORPTION_SQL),
-    "price_cut_before_exit": (monitoring.price_cut_before_exit,
-                              monitoring.PRICE_CUT_BEFORE_EXIT_SQL),
-    "district_time_on_market": (monitoring.district_time_on_market,
-                                monitoring.DISTRICT_TIME_ON_MARKET_SQL),
-    "repost_detection": (monitoring.repost_detection, monitoring.REPOST_DETECTION_SQL),
-    "agent_concentration": (monitoring.agent_concentration, monitoring.AGENT_CONCENTRATION_SQL),
+    "listing_price_changes": (lifecycle.listing_price_changes,
+                              lifecycle.LISTING_PRICE_CHANGES_SQL),
+    "listing_relists": (lifecycle.listing_relists, lifecycle.LISTING_RELISTS_SQL),
+    "district_weekly_price_trend": (lifecycle.district_weekly_price_trend,
+                                    lifecycle.DISTRICT_WEEKLY_PRICE_TREND_SQL),
+    "district_absorption": (lifecycle.district_absorption, lifecycle.DISTRICT_ABSORPTION_SQL),
+    "price_cut_before_exit": (lifecycle.price_cut_before_exit,
+                              lifecycle.PRICE_CUT_BEFORE_EXIT_SQL),
+    "district_time_on_market": (lifecycle.district_time_on_market,
+                                lifecycle.DISTRICT_TIME_ON_MARKET_SQL),
+    "repost_detection": (lifecycle.repost_detection, lifecycle.REPOST_DETECTION_SQL),
+    "agent_concentration": (lifecycle.agent_concentration, lifecycle.AGENT_CONCENTRATION_SQL),
 }
 
 
@@ -155,6 +155,6 @@ def test_bands_survive_huge_areas(spark):
 
 
 def test_template_ranking_is_limited_before_its_shuffle(spark, data_root):
-    plan = monitoring.agent_concentration(raw(spark, f"{data_root}/odd"))._jdf \
+    plan = lifecycle.agent_concentration(raw(spark, f"{data_root}/odd"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan

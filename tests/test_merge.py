@@ -85,11 +85,11 @@ def test_matches_duckdb(spark, data_root, name):
 
 
 def test_price_changes_by_hand(spark):
-    from listing_lake.operators import monitoring
+    from listing_lake.operators import lifecycle
     rows = [sighting("u", "2025-08-10", price="5 tỷ"), sighting("u", "2025-08-10", price="4 tỷ"),
             sighting("u", "2025-08-11", price="4 tỷ"), sighting("u", "2025-08-13", price="6 tỷ"),
             sighting("u", "2025-08-12", price="Thỏa thuận"), sighting("v", "2025-08-10")]
-    got = [tuple(r) for r in monitoring.listing_price_changes(raw_rows(spark, rows)).collect()]
+    got = [tuple(r) for r in lifecycle.listing_price_changes(raw_rows(spark, rows)).collect()]
     assert got == [("u", "2025-08-13", "2025-08-11", 4e9, 6e9, 2e9)]
 
 
@@ -121,22 +121,22 @@ def test_url_variants_by_hand(spark):
 
 
 def test_price_cut_before_exit_by_hand(spark):
-    from listing_lake.operators import monitoring
+    from listing_lake.operators import lifecycle
     rows = [sighting("gone", "2025-08-01", price="9 tỷ"), sighting("gone", "2025-08-05", price="8 tỷ"),
             sighting("gone", "2025-08-10", price="7 tỷ"), sighting("gone", "2025-08-10", price="6 tỷ"),
             sighting("stays", "2025-08-05"), sighting("stays", "2025-08-30"),
             sighting("other", "2025-08-30", price="Thỏa thuận")]
-    got = [tuple(r) for r in monitoring.price_cut_before_exit(raw_rows(spark, rows)).collect()]
+    got = [tuple(r) for r in lifecycle.price_cut_before_exit(raw_rows(spark, rows)).collect()]
     # the window is the last 14 days seen: 2025-07-28 .. 2025-08-10, so all three days count
     assert got == [("gone", "C", "2025-08-10", 3, 9e9, 6e9, -3e9)]
 
 
 def test_reposts_by_hand(spark):
-    from listing_lake.operators import monitoring
+    from listing_lake.operators import lifecycle
     rows = [sighting("old", "2025-08-01", title="Nhà đẹp"), sighting("old", "2025-08-05", title="Nhà đẹp"),
             sighting("new", "2025-08-20", title="Nhà đẹp"),          # back 15 days later: a repost
             sighting("late", "2025-10-01", title="Nhà đẹp"),         # 42 days after "new": too late
             sighting("other", "2025-08-21", title="Nhà khác"),       # another title
             sighting("overlap", "2025-08-03", title="Nhà đẹp", price="6 tỷ")]
-    got = [tuple(r)[:3] for r in monitoring.repost_detection(raw_rows(spark, rows)).collect()]
+    got = [tuple(r)[:3] for r in lifecycle.repost_detection(raw_rows(spark, rows)).collect()]
     assert got == [("new", "old", 15)]
