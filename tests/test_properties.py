@@ -38,7 +38,7 @@ def norm(v):
     return v
 
 
-@settings(max_examples=5, deadline=None, derandomize=True,
+@settings(max_examples=25, deadline=None, derandomize=True,
           suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(texts, texts), min_size=40, max_size=80))
 def test_parsers_agree_with_sql(spark, values):
