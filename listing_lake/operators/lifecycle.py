@@ -25,7 +25,7 @@ from listing_lake.operators.curate import (
     curate_listings,
     curated_projection,
 )
-from listing_lake.operators.market import rounded_price
+from listing_lake.operators.market import PRICE_BAND_VND, PRICE_TOP_BAND, rounded_price
 
 
 def listing_price_changes(raw: DataFrame) -> DataFrame:
@@ -247,6 +247,34 @@ def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> D
             .select("url", "reposted_from", "gap_days", "first_date", *FINGERPRINT))
 
 
+SOLD_WITHIN_DAYS = 30
+
+
+def price_band_turnover(raw: DataFrame, within_days: int = SOLD_WITHIN_DAYS,
+                        gone_after: int = EXIT_AFTER_DAYS) -> DataFrame:
+    """Per district, price band (as ``district_price_histogram`` bands the kept
+    price) and month of first valid sighting: new listings, how many were gone
+    within ``within_days`` days of first being seen, and that share.
+
+    Only listings first seen at least ``within_days + gone_after`` days before
+    the latest crawl day count, so every outcome is observable.
+    """
+    latest = raw.select(F.max("date")).scalar()
+    spans = _lifespans(_days_seen(raw))
+    first, last = F.try_to_date(F.col("first_date")), F.try_to_date(F.col("last_date"))
+    observable = F.datediff(F.try_to_date(latest), first) >= within_days + gone_after
+    gone = F.datediff(F.try_to_date(latest), last) > gone_after
+    sold = gone & (F.datediff(last, first) < within_days)
+    band = F.least(F.floor(rounded_price() / F.lit(float(PRICE_BAND_VND))),
+                   F.lit(PRICE_TOP_BAND)).cast("int")
+    counted = (spans.where(observable)
+               .groupBy("district", band.alias("band"),
+                        F.substring("first_date", 1, 7).alias("month"))
+               .agg(F.count(F.lit(1)).alias("new_listings"),
+                    F.count(F.when(sold, 1)).alias("sold_within_month")))
+    return counted.withColumn("share", F.col("sold_within_month") / F.col("new_listings"))
+
+
 # DuckDB statements of the same results, used by the tests.
 LISTING_PRICE_CHANGES_SQL = f"""
 SELECT url, date, previous_date, previous_price, price, price - previous_price AS change FROM (
@@ -354,3 +382,17 @@ totals AS (SELECT district, count(*)::BIGINT AS listings FROM listings GROUP BY
 SELECT t.district, t.listings, p.top_template_listings,
   p.top_template_listings / t.listings AS share
 FROM totals t JOIN top p ON t.district IS NOT DISTINCT FROM p.district"""
+
+PRICE_BAND_TURNOVER_SQL = f"""
+WITH spans AS ({_LIFESPANS_SQL})
+SELECT district,
+  least(floor(round(price) / {PRICE_BAND_VND}.0), {PRICE_TOP_BAND})::INTEGER AS band,
+  substr(first_date, 1, 7) AS month, count(*)::BIGINT AS new_listings,
+  count(*) FILTER (WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS}
+                   AND last_date::DATE - first_date::DATE < {SOLD_WITHIN_DAYS})::BIGINT
+    AS sold_within_month,
+  count(*) FILTER (WHERE {_LATEST_SQL} - last_date::DATE > {EXIT_AFTER_DAYS}
+                   AND last_date::DATE - first_date::DATE < {SOLD_WITHIN_DAYS}) / count(*) AS share
+FROM spans
+WHERE {_LATEST_SQL} - first_date::DATE >= {SOLD_WITHIN_DAYS + EXIT_AFTER_DAYS}
+GROUP BY ALL"""

@@ -322,6 +322,10 @@ def agent_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.agent_concentration(_raw(spark, data_dir))
 
 
+def price_band_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.price_band_turnover(_raw(spark, data_dir))
+
+
 # Pages
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ RAW_ORACLES = {
                                 lifecycle.DISTRICT_TIME_ON_MARKET_SQL),
     "repost_detection": (lifecycle.repost_detection, lifecycle.REPOST_DETECTION_SQL),
     "agent_concentration": (lifecycle.agent_concentration, lifecycle.AGENT_CONCENTRATION_SQL),
+    "price_band_turnover": (lifecycle.price_band_turnover, lifecycle.PRICE_BAND_TURNOVER_SQL),
 }
 
 
