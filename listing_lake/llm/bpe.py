@@ -174,7 +174,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
     codec = PieceCodec(functools.partial(_encode_pieces, vocabulary=vocabulary, pattern=regex.compile(PATTERN)))
     longest_first = sorted(vocabulary.special, key=len, reverse=True)
     special = regex.compile(b"|".join(regex.escape(token.encode()) for token in longest_first)) if longest_first else None
-    for batch in words.slices(batches, "text", 4 * words.SLICE_BYTES):
+    for batch in words.slices(batches, "text", 2 * words.SLICE_BYTES):
         texts = words.texts_of(batch.column("text"))
         pieces = words.cut_before_marks(texts.data, _cut(texts, special), vocabulary.special)
         ids, starts = codec.ids(texts.data, pieces, batch.num_rows)
@@ -201,7 +201,7 @@ def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in words.slices(batches, "ids", 4 * words.SLICE_BYTES):
+    for batch in words.slices(batches, "ids", 2 * words.SLICE_BYTES):
         rows = batch.column("ids").to_pylist()
         data, starts = decode_ids(np.frombuffer(b"".join(row or b"" for row in rows), "<u4").astype(np.int64), vocabulary)
         raw, cuts = data.tobytes(), starts[np.cumsum([0, *[len(row or b"") // 4 for row in rows]])].tolist()

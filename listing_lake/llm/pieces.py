@@ -9,7 +9,7 @@ import numpy as np
 from listing_lake.llm.words import Spans, span_hashes
 
 # Distinct pieces remembered at a time; beyond it the memory starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 
 
 class PieceCodec:

@@ -36,7 +36,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
         return np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids])
 
     codec = PieceCodec(encode)
-    for batch in words.slices(batches, "text", 4 * words.SLICE_BYTES):
+    for batch in words.slices(batches, "text", 2 * words.SLICE_BYTES):
         texts = words.texts_of(batch.column("text"))
         pieces = words.cut_before_marks(texts.data, words.words_of(texts), special)
         ids, starts = codec.ids(texts.data, pieces, batch.num_rows)
