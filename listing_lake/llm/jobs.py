@@ -19,8 +19,8 @@ from listing_lake.session import read_table, run_dir, shared_dir
 
 SHARDS = 16
 NEIGHBOURS = 5
-# The end of a document in token files.
-END_ID = 1
+# The end of a document in token files, and the integers that hold ids of a vocabulary below 65,536.
+END_ID, ID_TYPE = 1, "<u2"
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def coded_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize the corpus, write it as compact files, and describe each document as read back."""
     path = run_dir(spark, "token-files")
     documents = read_table(spark, data_dir, "documents")
-    tokenized = token_files.tokenize(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
-    token_files.write_token_files(tokenized.checkpoint(), path)
+    tokenized = token_files.tokenize(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID, ID_TYPE)
+    token_files.write_token_files(tokenized.checkpoint(), path, ID_TYPE)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -10,8 +10,11 @@ blocks and determine the code.
 from __future__ import annotations
 
 import functools
+import json
 import os
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,58 +29,78 @@ from listing_lake.llm.pieces import PieceCodec
 BLOCK_IDS = 1 << 18
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+def _piece_encoder(tokenizer: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encode distinct pieces without white space: their ids end to end, and how many each has."""
     library = Tokenizer.from_str(tokenizer)
-    special = [token.content for token in library.get_added_tokens_decoder().values()]
+    # Pieces of letters only are one word each, which spares them the steps that look for spaces and words.
+    stored = json.loads(tokenizer)
+    for part, steps, spared in (("normalizer", "normalizers", "Replace"), ("pre_tokenizer", "pretokenizers", "Split")):
+        if steps in (stored[part] or {}):
+            stored[part][steps] = [step for step in stored[part][steps]
+                                   if step["type"] != spared or spared == "Replace" and step["content"] != " "]
+    of_words = Tokenizer.from_str(json.dumps(stored))
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [found.ids for found in library.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids])
+        # a few letters turn into a letter and a mark when normalised
+        lone = np.array([unicodedata.normalize("NFC", piece.lower()).isalpha() for piece in pieces])
+        found = of_words.encode(list(compress(pieces, lone)), is_pretokenized=True, add_special_tokens=False)
+        others = library.encode_batch_fast(list(compress(pieces, ~lone)), add_special_tokens=False)
+        ids = np.array(found.ids + [i for own in others for i in own.ids], np.uint32)
+        piece = np.concatenate([np.flatnonzero(lone)[np.array(found.word_ids, np.int64)],
+                                np.repeat(np.flatnonzero(~lone), [len(own.ids) for own in others])]).astype(np.int64)
+        return ids[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
+
+    return encode
 
-    codec = PieceCodec(encode)
+
+def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, id_type: str) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+    special = [token.content for token in Tokenizer.from_str(tokenizer).get_added_tokens_decoder().values()]
+    codec = PieceCodec(_piece_encoder(tokenizer))
     for batch in words.slices(batches, "text", 2 * words.SLICE_BYTES):
         texts = words.texts_of(batch.column("text"))
         pieces = words.cut_before_marks(texts.data, words.words_of(texts), special)
         ids, starts = codec.ids(texts.data, pieces, batch.num_rows)
         ids = np.insert(ids, starts[1:], end_id)
-        cuts = (4 * (starts + np.arange(len(starts)))).tolist()
-        raw = ids.astype("<u4").tobytes()
+        if ids.max() > np.iinfo(id_type).max:
+            raise ValueError(f"token id {ids.max()} doesn't fit {id_type}")
+        cuts = ((starts + np.arange(len(starts))) * np.dtype(id_type).itemsize).tolist()
+        raw = ids.astype(id_type).tobytes()
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["doc_id", "ids"])
 
 
-def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole
+def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int, id_type: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` (integers of ``id_type``, end to end) of every whole
     text, ``end_id`` last.  The tokenizer must drop white space and treat the words
     between independently of each other.  A null or empty text has the end id only."""
     with open(tokenizer_path, encoding="utf-8") as file:
         stored = file.read()
     return documents.select("doc_id", "text").mapInArrow(
-        functools.partial(_tokenize, tokenizer=stored, end_id=end_id), "doc_id long, ids binary")
+        functools.partial(_tokenize, tokenizer=stored, end_id=end_id, id_type=id_type), "doc_id long, ids binary")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], id_type: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+        own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), id_type))
         total = np.pad(total, (0, max(0, len(own) - len(total))))
         total[:len(own)] += own
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids])], names=["id", "count"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], lengths: np.ndarray, id_type: str) -> Iterator[pa.RecordBatch]:
     code, part, number = huffman.canonical(lengths), None, 0
     docs: list[int | None] = []
     held: list[bytes] = []
-    size = 0
+    size, width = 0, np.dtype(id_type).itemsize
 
     def block() -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(held), "<u4")
+        ids = np.frombuffer(b"".join(held), id_type)
         payload, checkpoints = huffman.encode_block(ids, code)
         values = {"part": part, "block": number, "n_ids": len(ids), "doc_ids": list(docs),
-                  "doc_lengths": [len(own) // 4 for own in held], "checkpoints": checkpoints, "payload": payload}
+                  "doc_lengths": [len(own) // width for own in held], "checkpoints": checkpoints, "payload": payload}
         return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values.values(), (
             pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))],
             names=list(values))
@@ -85,7 +108,7 @@ def _pack(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa
     for batch in batches:
         for part, doc, ids in zip(*[batch.column(name).to_pylist() for name in ("part", "doc_id", "ids")]):
             docs.append(doc), held.append(ids)
-            size += len(ids) // 4
+            size += len(ids) // width
             if size >= BLOCK_IDS:
                 yield block()
                 docs, held, size, number = [], [], 0, number + 1
@@ -93,10 +116,10 @@ def _pack(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa
         yield block()
 
 
-def write_token_files(tokenized: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` to a new folder, in ascending order of doc_id."""
+def write_token_files(tokenized: DataFrame, path: str, id_type: str = "<u4") -> None:
+    """Write ``doc_id`` and ``ids``, integers of ``id_type``, to a new folder, in ascending order of doc_id."""
     # one row per id of the vocabulary that occurs
-    counts = (tokenized.select("ids").mapInArrow(_count, "id long, count long")
+    counts = (tokenized.select("ids").mapInArrow(functools.partial(_count, id_type=id_type), "id long, count long")
               .groupBy("id").agg(F.sum("count").alias("count")).collect())
     sizes = np.zeros(max((row["id"] for row in counts), default=-1) + 1, np.int64)
     for row in counts:
@@ -105,7 +128,7 @@ def write_token_files(tokenized: DataFrame, path: str) -> None:
     tokenized.sparkSession.createDataFrame([(lengths.tolist(),)], "lengths array<long>").coalesce(1).write.parquet(f"{path}/code")
     (tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
      .select(F.spark_partition_id().alias("part"), "doc_id", "ids")
-     .mapInArrow(functools.partial(_pack, lengths=lengths),
+     .mapInArrow(functools.partial(_pack, lengths=lengths, id_type=id_type),
                  "part int, block long, n_ids long, doc_ids array<long>, doc_lengths array<long>, "
                  "checkpoints array<long>, payload binary")
      .write.parquet(f"{path}/blocks"))
@@ -129,7 +152,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a folder that :func:`write_token_files` wrote: ``doc_id``; ``start``,
-    the ids of all documents before it; ``n_tokens``; and ``ids``, as written."""
+    the ids of all documents before it; ``n_tokens``; and ``ids``, as unsigned 32-bit integers."""
     lengths = np.array(spark.read.parquet(f"{path}/code").first()["lengths"], np.int64)
     blocks = spark.read.parquet(f"{path}/blocks")
     # ids before each block: within its part, and in the parts before
