@@ -31,6 +31,9 @@ LABELLED_PAGES = (
     # blog page without telling elements
     ((1, 1.0, "-", 0), (1, 1.0, "-", 0), (2, 1.0, "-", 0), (6, 0.0, "-", 1), (70, 0.02, "-", 1), (40, 0.0, "-", 1),
      (3, 0.0, "-", 1), (55, 0.05, "-", 1), (4, 1.0, "-", 0), (3, 1.0, "-", 0), (5, 0.4, "-", 0)),
+    # a link home, a heading and paragraphs
+    ((1, 1.0, "-", 0), (5, 0.0, "-", 1), (60, 0.0, "-", 1), (40, 0.0, "-", 1)),
+    ((2, 1.0, "-", 0), (4, 0.0, "-", 1), (100, 0.0, "-", 1), (3, 1.0, "-", 0)),
     # plain page: a heading and paragraphs
     ((5, 0.0, "-", 1), (30, 0.0, "-", 1), (25, 0.0, "-", 1), (20, 0.0, "-", 1)),
     # long article right before menus and related links
