@@ -1,9 +1,8 @@
 """Exact percentiles per group that stay distributed when a group is huge.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-task's memory.  That is fine while groups are bounded, so it is used when the
-largest group is known to be small.  A district or a crawl day can hold a third
-of all rows, though, and beyond the bound percentiles are found by rank:
+task's memory.  A district or a crawl day can hold a third of all rows, so
+percentiles are found by rank instead:
 
 1. count rows per group and turn each wanted fraction into the one or two ranks
    it interpolates between (position ``q × (n − 1)``, counted from 0);
@@ -25,9 +24,6 @@ from pyspark.sql import functions as F
 
 from listing_lake.session import shared_dir
 
-# Largest group, in non-NULL values, that Spark's percentile aggregate may hold in one task.
-MAX_GROUP_ROWS_IN_ONE_TASK = 2_000_000
-
 
 def percentile_column_name(prefix: str, q: float) -> str:
     return f"{prefix}{str(q).replace('.', '_')}"
@@ -35,19 +31,17 @@ def percentile_column_name(prefix: str, q: float) -> str:
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
                       fractions: list[float], prefix: str = "p", extra: list[Column] = (),
-                      max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK,
                       materialize: bool = False) -> DataFrame:
     """One row per group of ``keys`` (NULL keys form their own groups) with a
     column per fraction, named by ``percentile_column_name``: the exact
     percentile of ``value`` with linear interpolation between neighbours (the
     rule of SQL's ``quantile_cont``), computed operand for operand as Spark's
-    ``percentile`` computes it, whichever method runs.  NULL values are
+    ``percentile`` computes it.  NULL values are
     ignored; a group with no value gets NULL.
 
-    ``extra`` aggregate columns over ``df`` are computed per group as well,
-    in the same aggregation when the groups are small.
+    ``extra`` aggregate columns over ``df`` are computed per group as well.
 
-    ``df`` is read more than once (a size check, then the percentiles).  When
+    ``df`` is read more than once (group sizes, then the values).  When
     it is expensive to compute, such as parsed raw sightings, pass
     ``materialize`` and select only the needed columns: it is then computed
     once and checkpointed to the shared folder.
@@ -59,11 +53,6 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column | str,
         shared_dir(df.sparkSession)
         with_value = with_value.checkpoint(eager=True)
 
-    largest = (with_value.groupBy(*keys).agg(F.count("__v").alias("n"))
-               .agg(F.max("n")).first()[0])
-    if largest is None or largest <= max_group_rows:
-        aggs = [F.percentile("__v", F.lit(q)).alias(name) for q, name in zip(fractions, names)]
-        return with_value.groupBy(*keys).agg(*extra, *aggs)
     by_rank = _percentiles_by_rank(with_value.select(*keys, "__v"), keys, fractions, names)
     if not extra:
         return by_rank

@@ -231,22 +231,51 @@ def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> D
     district and price in the kept sighting, first seen after the earlier one was
     last seen and at most ``within_days`` days later.
 
-    Each URL is reduced to one row first; then every listing is compared only with
-    the one before it among listings of the same fingerprint, ordered by first
-    day, so no pairs are formed.
+    Each URL is reduced to one row first.  The first and last days of all
+    listings with one fingerprint are then put in order together, and every first
+    day looks back at the latest last day before it, so no pairs are formed.
+    Listings without a title are left out, since they identify nothing.
     """
-    listings = _kept_with_title(raw)
-    before = Window.partitionBy(*FINGERPRINT).orderBy("first_date", "url")
-    paired = listings.select(
-        "url", *FINGERPRINT, "first_date",
-        F.lag("url").over(before).alias("reposted_from"),
-        F.lag("last_date").over(before).alias("previous_last_date"))
-    gap = F.datediff(F.try_to_date(F.col("first_date")), F.try_to_date(F.col("previous_last_date")))
-    return (paired.withColumn("gap_days", gap)
+    listings = _kept_with_title(raw).where(F.trim("title") != "")
+    # on one day, first sightings come before last ones: a repost starts after the earlier listing's last day
+    events = listings.select("url", *FINGERPRINT, "first_date", F.explode(F.array(
+        F.struct(F.col("first_date").alias("day"), F.lit(None).cast("string").alias("left"), F.col("url").alias("came")),
+        F.struct(F.col("last_date").alias("day"), F.col("url").alias("left"), F.lit(None).cast("string").alias("came")),
+    )).alias("e")).select("url", *FINGERPRINT, "first_date", "e.*")
+    before = (Window.partitionBy(*FINGERPRINT).orderBy("day", F.col("left").asc_nulls_first(), "came")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    gone = F.when(F.col("left").isNotNull(), F.struct("day", F.col("left").alias("url")))
+    paired = events.withColumn("earlier", F.last(gone, ignorenulls=True).over(before)).where("came is not null")
+    gap = F.datediff(F.try_to_date(F.col("first_date")), F.try_to_date(F.col("earlier.day")))
+    return (paired.withColumn("reposted_from", F.col("earlier.url")).withColumn("gap_days", gap)
             .where((F.col("gap_days") > 0) & (F.col("gap_days") <= within_days))
             .select("url", "reposted_from", "gap_days", "first_date", *FINGERPRINT))
 
 
+def district_price_index(raw: DataFrame) -> DataFrame:
+    """Per district and month with a sighting: an index of asking prices, 100 in the
+    district's first month, that only listings seen in two months running move.
+
+    A listing's price in a month is its lowest on its last day there.  The index
+    grows by the geometric mean of the price ratios of the listings that changed
+    their price since the month before (``changed_listings``).  Sightings are
+    reduced to one row per listing and month before any window.
+    """
+    per_day = (curated_projection(raw).select("district", "url", "date", F.round("price").alias("price"))
+               .where("price > 0").groupBy("district", "url", "date").agg(F.min("price").alias("price")))
+    monthly = (per_day.groupBy("district", "url", F.substring("date", 1, 7).alias("month"))
+               .agg(F.max(F.struct("date", "price")).getField("price").alias("price")))
+    by_month = Window.partitionBy("district", "url").orderBy("month")
+    month_before = F.date_format(F.add_months(F.try_to_date(F.concat("month", F.lit("-01"))), -1), "yyyy-MM")
+    before = F.when(F.lag("month").over(by_month) == month_before, F.lag("price").over(by_month))
+    ratios = monthly.withColumn("before", before).withColumn(
+        "growth", F.when(F.col("before") != F.col("price"), F.log(F.col("price") / F.col("before"))))
+    moves = ratios.groupBy("district", "month").agg(
+        F.count("growth").alias("changed_listings"), F.coalesce(F.avg("growth"), F.lit(0.0)).alias("growth"))
+    so_far = F.sum("growth").over(Window.partitionBy("district").orderBy("month"))
+    return moves.select("district", "month", "changed_listings", (100 * F.exp(so_far)).alias("price_index"))
+
+
 SOLD_WITHIN_DAYS = 30
 
 
@@ -350,17 +379,16 @@ WITH per_url AS (
       row_number() OVER (PARTITION BY url ORDER BY date NULLS FIRST,
         {', '.join(c + ' NULLS FIRST' for c in TIE_BREAK)}, title NULLS FIRST) AS rn
     FROM ({VALID_SIGHTINGS_SQL})) WHERE rn = 1
-), paired AS (
-  SELECT url, title, area, district, price, first_date,
-    lag(url) OVER w AS reposted_from, lag(last_date) OVER w AS previous_last_date
-  FROM per_url
-  WINDOW w AS (PARTITION BY title, area, district, price ORDER BY first_date, url)
-)
-SELECT url, reposted_from, (first_date::DATE - previous_last_date::DATE)::INTEGER AS gap_days,
-  first_date, title, area, district, price
-FROM paired
-WHERE first_date::DATE - previous_last_date::DATE > 0
-  AND first_date::DATE - previous_last_date::DATE <= {REPOST_WITHIN_DAYS}"""
+), named AS (SELECT * FROM per_url WHERE trim(title, ' ') <> '')
+SELECT url, (reposted).url AS reposted_from,
+  (first_date::DATE - (reposted).last_date::DATE)::INTEGER AS gap_days, first_date, title, area, district, price
+FROM (
+  SELECT n.url, n.first_date, n.title, n.area, n.district, n.price,
+    max({{'last_date': o.last_date, 'url': o.url}}) AS reposted
+  FROM named n JOIN named o ON n.title = o.title AND n.area = o.area AND n.price = o.price
+    AND n.district IS NOT DISTINCT FROM o.district AND o.last_date < n.first_date
+  GROUP BY ALL)
+WHERE first_date::DATE - (reposted).last_date::DATE <= {REPOST_WITHIN_DAYS}"""
 
 _KEPT_WITH_TITLE_SQL = f"""
 SELECT url, title, area, district, price, date AS first_date, last_date FROM (

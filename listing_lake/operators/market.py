@@ -101,6 +101,24 @@ def area_price_bands(listings: DataFrame, band_m2: int = AREA_BAND_M2) -> DataFr
                     F.col(percentile_column_name("unit_", 0.5)).alias("median_price_per_m2")))
 
 
+def road_premium(listings: DataFrame) -> DataFrame:
+    """Per district, over listings with an area: how many stand on a named road and
+    how many don't, the median price per m² of each, and how much dearer the
+    former are (0.2: 20 %).  A road that repeats the city's name is a misread
+    address, not a road."""
+    on_road = F.coalesce((F.trim("road") != "") & (F.col("road") != F.col("city")), F.lit(False))
+    unit = rounded_price() / F.col("area")
+    units = listings.where(F.col("area") > 0).select(
+        "district", F.when(on_road, unit).alias("road"), F.when(~on_road, unit).alias("other"))
+    road = exact_percentiles(units, ["district"], "road", [0.5], prefix="road_", extra=[
+        F.count("road").alias("road_listings"), F.count("other").alias("other_listings")])
+    other = exact_percentiles(units, ["district"], "other", [0.5], prefix="other_")
+    medians = (F.col(percentile_column_name("road_", 0.5)), F.col(percentile_column_name("other_", 0.5)))
+    return (road.join(other, road["district"].eqNullSafe(other["district"]))
+            .select(road["district"], "road_listings", "other_listings", medians[0].alias("road_median_unit"),
+                    medians[1].alias("other_median_unit"), (F.try_divide(*medians) - 1).alias("premium")))
+
+
 def inventory_mix(listings: DataFrame, attributes=INVENTORY_ATTRIBUTES) -> DataFrame:
     """Count and share of each value of each attribute; NULL and -1 stay apart."""
     pairs = ", ".join(f"'{a}', CAST(`{a}` AS STRING)" for a in attributes)
@@ -178,3 +196,16 @@ SELECT district, count(*)::BIGINT AS listings, {percentile_sql("unit", 0.5)} AS
   avg(unit) AS mean_unit
 FROM (SELECT district, {_ROUNDED} / area AS unit FROM listing_history WHERE area > 0)
 GROUP BY district"""
+
+ROAD_PREMIUM_SQL = f"""
+WITH units AS (
+  SELECT district, round(price) / area AS unit,
+    coalesce(trim(road, ' ') <> '' AND road <> city, false) AS on_road
+  FROM listing_history WHERE area > 0
+), medians AS (
+  SELECT district, count(*) FILTER (WHERE on_road) AS road_listings,
+    count(*) FILTER (WHERE NOT on_road) AS other_listings,
+    {percentile_sql("CASE WHEN on_road THEN unit END", 0.5)} AS road_median_unit,
+    {percentile_sql("CASE WHEN NOT on_road THEN unit END", 0.5)} AS other_median_unit
+  FROM units GROUP BY district)
+SELECT *, road_median_unit / nullif(other_median_unit, 0) - 1 AS premium FROM medians"""

@@ -31,10 +31,8 @@ from listing_lake.operators.market import rounded_price
 from listing_lake.schemas import RAW_COLUMNS
 
 TOP_SIGHTED = 20
-# Relative standard deviation of the distinct-URL sketch; 5% error is five of them.
-DISTINCT_URLS_RSD = 0.01
-# Days whose sketch estimate is at most this are counted exactly instead.
-EXACT_DISTINCT_BELOW = 1000
+# Base-2 logarithm of the distinct-URL sketch's places; 16,384 places err by 0.8 % (standard error).
+DISTINCT_URLS_LOG_SIZE = 14
 
 
 def price_rule_mix(raw: DataFrame) -> DataFrame:
@@ -100,22 +98,14 @@ def top_sighted_urls(raw: DataFrame, k: int = TOP_SIGHTED) -> DataFrame:
                       "url", "rows", "days_seen", (F.col("rows") / total).alias("share"))
 
 
-def daily_distinct_urls_approx(raw: DataFrame, rsd: float = DISTINCT_URLS_RSD,
-                               exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Per day: exact row count and a HyperLogLog++ estimate of distinct URLs.
-
-    The sketch is bounded per day.  Days whose estimate is small are recounted
-    exactly, which costs little because only their rows are aggregated again.
-    """
+def daily_distinct_urls_approx(raw: DataFrame, log_size: int = DISTINCT_URLS_LOG_SIZE) -> DataFrame:
+    """Per day: exact row count and an estimate of distinct URLs from a theta
+    sketch, which is bounded per day and exact while the day has fewer distinct
+    URLs than the sketch has places."""
     url = F.when(has_url(F.col("url")), F.col("url"))
-    approx = raw.groupBy("date").agg(F.count(F.lit(1)).alias("rows"),
-                                     F.approx_count_distinct(url, rsd).alias("__approx"))
-    small_days = approx.where(F.col("__approx") <= exact_below).select("date")
-    exact = (raw.join(small_days, "date", "left_semi")
-             .groupBy("date").agg(F.countDistinct(url).alias("__exact")))
-    return (approx.join(exact, approx["date"].eqNullSafe(exact["date"]), "left")
-            .select(approx["date"], "rows",
-                    F.coalesce(F.col("__exact"), F.col("__approx")).alias("approx_urls")))
+    return raw.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(url, log_size)), F.lit(0)).alias("approx_urls"))
 
 
 def listing_sightings(raw: DataFrame) -> DataFrame:

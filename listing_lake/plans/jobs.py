@@ -10,6 +10,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from listing_lake.sources.serving import DISTRICT_DASHBOARD_SQL, serve_sql
 from listing_lake.streaming.increment import daily_increment as _increment
 from listing_lake.streaming.page_stream import page_extract_stream as _page_stream
 
+LOG = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
@@ -180,11 +183,13 @@ def new_listings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged rows; the new-row count is observed as they are computed."""
-    name, _ = _published_history(spark, data_dir, "merge")
+    """The merged rows, written to the run's folder and read back; logs how many are new."""
+    name, work = _published_history(spark, data_dir, "merge")
     history = read_catalog_table(spark, name, CURATED_SCHEMA)
-    merged, _ = merge.merge_and_count(history, curate.curate_listings(_raw(spark, data_dir)))
-    return merged
+    merged, new_rows = merge.merge_and_count(history, curate.curate_listings(_raw(spark, data_dir)))
+    merged.write.parquet(f"{work}/merged")
+    LOG.info("incremental merge: %d new rows", new_rows.get["new_rows"])
+    return spark.read.schema(merged.schema).parquet(f"{work}/merged")
 
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +257,14 @@ def area_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.area_price_bands(_history(spark, data_dir))
 
 
+def road_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.road_premium(_history(spark, data_dir))
+
+
+def district_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.district_price_index(_raw(spark, data_dir))
+
+
 def inventory_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.inventory_mix(_history(spark, data_dir))
 
@@ -423,10 +436,16 @@ def rebuild_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def _stream_source(data_dir: str, name: str) -> str:
+    """A table's path as a pattern, which a stream accepts for a single file as for a folder of files."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows streamed into the published history; the table read back."""
     name, work = _published_history(spark, data_dir, "increment")
-    _increment(spark, data_dir, name, f"{work}/table", work, glob="raw_listings.parquet")
+    _increment(spark, _stream_source(data_dir, "raw_listings"), name, f"{work}/table", work)
     return spark.table(name)
 
 
@@ -443,8 +462,7 @@ def daily_crawl_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages streamed into a fresh raw zone; the zone read back."""
     work = run_dir(spark, "page-stream")
-    _page_stream(spark, data_dir, f"{work}/raw", f"{work}/checkpoint",
-                 glob="listing_pages.parquet")
+    _page_stream(spark, _stream_source(data_dir, "listing_pages"), f"{work}/raw", f"{work}/checkpoint")
     return scan_snapshots(spark, f"{work}/raw")
 
 

@@ -88,19 +88,23 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, table_root: s
 
     The rows are written to a fresh version folder first; only when the write
     has succeeded is the table pointed at it.  If the table does not exist it is
-    created there.  Returns the new version's location.
+    created there.  A table that is not stored as Parquet, or has other columns,
+    raises a ValueError before anything is written.  Returns the new version's
+    location.
     """
-    version = new_version_path(table_root)
-    rows.write.mode("errorifexists").parquet(version)
-    if table_exists(spark, name):
+    version, exists = new_version_path(table_root), table_exists(spark, name)
+    if exists:
+        described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if described.get("Provider", "").lower() != "parquet":
+            raise ValueError(f"{name} is a table of {described.get('Provider')}; only Parquet tables can be replaced")
         current = spark.table(name).schema
-        if [(f.name, f.dataType) for f in current.fields] == \
-                [(f.name, f.dataType) for f in rows.schema.fields]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-            spark.catalog.refreshTable(name)
-            return version
-        # A changed column set needs a new catalog entry.
-        spark.sql(f"DROP TABLE {name}")
+        if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in rows.schema.fields]:
+            raise ValueError(f"{name} has other columns than the rows to publish: {current.simpleString()}")
+    rows.write.mode("errorifexists").parquet(version)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+        return version
     spark.catalog.createTable(name, path=version, source="parquet", schema=rows.schema)
     return version
 

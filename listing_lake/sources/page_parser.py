@@ -99,18 +99,25 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if self.open[-1].tag not in RAW_TEXT_ELEMENTS:
-            self.open[-1].children.append(data)
+        children = self.open[-1].children
+        if self.open[-1].tag in RAW_TEXT_ELEMENTS:
+            return
+        # a plain "<" reaches here apart from the text around it: join them again
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` of any kind, also kinds that the base class refuses."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
 
 def parse(html: str) -> Element:
     builder = _TreeBuilder()
-    # A page that breaks the tokenizer keeps the elements read before the break.
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 

@@ -2,8 +2,7 @@
 
 Each page is parsed once, in a Python worker (``mapInArrow``, Arrow batches in
 and out).  Pages are independent, so the job scales with the number of tasks;
-it shuffles only to spread an input that arrives in fewer splits than there
-are cores.  Everything after parsing (label removal, URL building, the
+they are dealt out evenly first.  Everything after parsing (label removal, URL building, the
 crawl-day stamp) is plain Spark expressions.
 """
 
@@ -50,17 +49,10 @@ PAGE_STATS_SCHEMA = StructType([
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound Python, far slower than moving the HTML: when pages
-    arrive in fewer splits than the cluster has cores (one large file, say),
-    spread them out first.  Large batch inputs already come in many splits and
-    are parsed where they are read.  A stream's micro-batch is often a single
-    file, so it is always spread."""
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or pages.rdd.getNumPartitions() < parallelism:
-        # page ids are unique, so hashing them spreads pages evenly and, unlike
-        # a round-robin split, needs no local sort to be retry-safe
-        return pages.repartition(parallelism, "page_id")
-    return pages
+    """Spread pages over tasks before parsing, which is far slower than moving
+    their HTML.  Page ids are unique, so hashing them spreads pages evenly and,
+    unlike a round-robin split, needs no local sort to be retry-safe."""
+    return pages.repartition("page_id")
 
 
 def extract_cards(pages: DataFrame, layout: CardLayout = LISTING_SITE) -> DataFrame:

@@ -52,7 +52,9 @@ def _layout(spark: SparkSession, root: str) -> tuple[bool, bool, bool]:
         name = status.getPath().getName()
         if name.startswith((".", "_")):
             continue
-        if status.isDirectory() and name.startswith("date="):
+        if status.isDirectory():
+            if not name.startswith("date="):
+                raise ValueError(f"raw zone {root} holds the folder {name}, which is no date= partition")
             day = True
         elif status.isFile():
             flat = True

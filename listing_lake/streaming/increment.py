@@ -1,34 +1,25 @@
 """Streaming fold of raw snapshots into the published table.
 
-Each micro-batch reads newly arrived snapshot files (one file per batch by
-default), keeps their valid sightings in curated form, tags each with the file
-it arrived in, and appends them to a staging Parquet sink.  The file sink and
-the query's checkpoint commit every batch exactly once, so stopping and
-restarting never loses or repeats a snapshot.
-
-Publishing folds the staged sightings into the table: for a URL the table does
-not hold yet, the row comes from the first-arrived file holding a valid
-sighting of it (chosen within that file as curation chooses), and it is added
-insert-only.  The Spark driver watches the query's progress and publishes after
-every completed micro-batch (whose rows the sink has already committed), and
-once more when the stream stops.  History rows are never displaced, URLs are
-remembered for ever (no watermark), and a replayed batch adds nothing because
-the fold is an anti join against the table.  Arrival order is the order in which the stream took
-the files, so when snapshots arrive in date order the table equals the batch
-transform's.
-
-Staged rows are partitioned by the run of the stream that committed them, and
-the table records the last run it has completely folded, so each publish reads
-only the runs committed since (a run that failed before its last publish is
-folded by the next).  Every URL of an earlier run is already in the table, so
-skipping those runs changes nothing.
+Each micro-batch reads the snapshot files that have newly arrived, keeps their
+valid sightings in curated form, tags each with the file it arrived in, and
+appends them to a staging Parquet sink, in a partition named by the batch's
+time.  The file sink and the query's checkpoint commit every batch exactly once,
+so stopping and restarting never loses or repeats a snapshot.
+
+Every committed batch is then published once, in order, reading only its own
+partition: for a URL the table does not hold yet, the row comes from the
+first-arrived file holding a valid sighting of it (chosen within that file as
+curation chooses), and it is added insert-only.  The table records the last batch
+folded in, so a restart goes on with the next.  History rows are never displaced,
+URLs are remembered for ever (no watermark), and a batch that is published again
+after a failure adds nothing because the fold is an anti join against the table.
+Arrival order is the order in which the stream took the files, so when snapshots
+arrive in date order the table equals the batch transform's.
 """
 
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,32 +47,29 @@ LOG = logging.getLogger(__name__)
 ARRIVAL = ["arrived_at", "arrived_from"]
 FOLDED_THROUGH = "listing_lake.folded_through"
 
-# Staged sightings: where they arrived from, their curated columns, and the run.
+# Staged sightings: where they arrived from, their curated columns, and the micro-batch.
 STAGED_SCHEMA = StructType(
     [StructField("arrived_at", TimestampType()), StructField("arrived_from", StringType())]
     + [f for f in CURATED_SCHEMA.fields if f.name != "id"]
-    + [StructField("run", StringType())])
-
-
-def run_token() -> str:
-    """A token that sorts in the order runs start (a single writer is assumed)."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    + [StructField("batch", StringType())])
 
 
 def start_staging(spark: SparkSession, source: str, staging: str, checkpoint: str,
-                  run: str, files_per_batch: int = 1, glob: str | None = None) -> StreamingQuery:
+                  files_per_batch: int | None = None) -> StreamingQuery:
     """Start the staging stream over every snapshot file available now; it stops
-    by itself when they are processed.  Rows are staged under the run token."""
-    reader = (spark.readStream.schema(RAW_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    by itself when they are processed.  All of them make one micro-batch unless
+    ``files_per_batch`` is set."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(source).select(
         "*", F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_path").alias("arrived_from"))
-    staged = curated_projection(raw, carry=ARRIVAL).drop("id").withColumn("run", F.lit(run))
+    # the time of a micro-batch is part of its checkpoint, so a retry keeps it
+    batch = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'b'yyyyMMddHHmmssSSS")
+    staged = curated_projection(raw, carry=ARRIVAL).drop("id").withColumn("batch", batch)
     return (staged.writeStream.format("parquet")
-            .partitionBy("run")
+            .partitionBy("batch")
             .option("path", staging)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
@@ -95,65 +83,44 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
     return with_key_columns(first)
 
 
-def folded_through(spark: SparkSession, table: str) -> str | None:
-    """The last staging run folded into the table, if the table records one."""
+def folded_through(spark: SparkSession, table: str) -> str:
+    """The last micro-batch folded into the table; empty if it records none."""
     for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
         if row.key == FOLDED_THROUGH:
             return row.value
-    return None
+    return ""
 
 
-def publish_staged(spark: SparkSession, staging: str, table: str, table_root: str,
-                   through: str, run_complete: bool = True) -> str:
-    """Fold the staged runs after the table's last folded run, up to ``through``,
-    into the published table insert-only; returns the new version.  Only a
-    publish with ``run_complete`` records ``through`` as folded."""
-    if not table_exists(spark, table):
-        create_table(spark, table, CURATED_SCHEMA, new_version_path(table_root),
-                     namespace_location=f"{table_root.rstrip('/')}/namespace")
-    if path_exists(spark, staging):
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    else:
-        staged = spark.createDataFrame([], STAGED_SCHEMA)
-    staged = staged.where(F.col("run") <= through)
-    done = folded_through(spark, table)
-    if done is not None:
-        staged = staged.where(F.col("run") > done)
-    history, new = history_and_new(spark, first_arrivals(staged.drop("run")), table)
-    version = replace_table(spark, table, history.unionByName(new), table_root)
-    if run_complete:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{through}')")
-    return version
+def publish_committed(spark: SparkSession, staging: str, table: str, table_root: str) -> list[str]:
+    """Fold every committed micro-batch that the table does not hold yet into it,
+    one after the other; returns the new versions."""
+    if not path_exists(spark, f"{staging}/_spark_metadata"):
+        return []
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
+    waiting = staged.where(F.col("batch") > folded_through(spark, table)).select("batch").distinct().collect()
+    versions = []
+    for batch in sorted(row["batch"] for row in waiting):
+        arrived = first_arrivals(staged.where(F.col("batch") == batch).drop("batch"))
+        history, new = history_and_new(spark, arrived, table)
+        versions.append(replace_table(spark, table, history.unionByName(new), table_root))
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{batch}')")
+        LOG.info("published %s at %s after micro-batch %s", table, versions[-1], batch)
+    return versions
 
 
 def daily_increment(spark: SparkSession, source: str, table: str, table_root: str,
-                    work: str, files_per_batch: int = 1, glob: str | None = None,
-                    poll_seconds: float = 0.2) -> str:
-    """Stage every newly arrived snapshot, publishing after each micro-batch and
-    when the stream stops; safe to stop and rerun.  Returns the last version."""
-    staging, checkpoint = f"{work}/staged", f"{work}/checkpoint"
-    run = run_token()
-    query = start_staging(spark, source, staging, checkpoint, run, files_per_batch, glob)
-    published = -1
+                    work: str, files_per_batch: int | None = None,
+                    poll_seconds: float = 0.2) -> list[str]:
+    """Stage every newly arrived snapshot and publish after each micro-batch; safe
+    to stop and rerun.  Returns the versions published, oldest first."""
+    staging = f"{work}/staged"
+    if not table_exists(spark, table):
+        create_table(spark, table, CURATED_SCHEMA, new_version_path(table_root),
+                     namespace_location=f"{table_root.rstrip('/')}/namespace")
+    versions = publish_committed(spark, staging, table, table_root)
+    query = start_staging(spark, source, staging, f"{work}/checkpoint", files_per_batch)
     while query.isActive:
-        progress = query.lastProgress
-        if progress and progress["batchId"] > published:
-            version = publish_staged(spark, staging, table, table_root, through=run,
-                                     run_complete=False)
-            published = progress["batchId"]
-            LOG.info("published %s at %s after micro-batch %d", table, version, published)
         query.awaitTermination(poll_seconds)
+        versions += publish_committed(spark, staging, table, table_root)
     query.awaitTermination()
-    last = query.lastProgress
-    if last is not None and last["batchId"] == published:
-        # Every batch of the run is folded already; only record the run as folded.
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{FOLDED_THROUGH}' = '{run}')")
-        return table_location_of(spark, table)
-    return publish_staged(spark, staging, table, table_root, through=run)
-
-
-def table_location_of(spark: SparkSession, table: str) -> str:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if row.col_name == "Location":
-            return row.data_type
-    return ""
+    return versions + publish_committed(spark, staging, table, table_root)

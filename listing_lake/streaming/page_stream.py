@@ -16,12 +16,12 @@ from listing_lake.sources.pages import SITE_ORIGIN, raw_listings_from_pages
 
 
 def page_extract_stream(spark: SparkSession, source: str, raw_root: str, checkpoint: str,
-                        origin: str = SITE_ORIGIN, files_per_batch: int = 1,
-                        glob: str | None = None) -> None:
-    """Extract every page file available now into the raw zone, then stop."""
-    reader = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+                        origin: str = SITE_ORIGIN, files_per_batch: int | None = None) -> None:
+    """Extract every page file available now into the raw zone, then stop.  All
+    files that have arrived make one micro-batch unless ``files_per_batch`` is set."""
+    reader = spark.readStream.schema(PAGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = raw_listings_from_pages(reader.parquet(source), origin)
     query = (rows.writeStream.format("parquet")
              .partitionBy("date")

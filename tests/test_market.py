@@ -14,6 +14,7 @@ HISTORY_ORACLES = {
                                  market.DISTRICT_PRICE_HISTOGRAM_SQL),
     "area_price_bands": (market.area_price_bands, market.AREA_PRICE_BANDS_SQL),
     "inventory_mix": (market.inventory_mix, market.INVENTORY_MIX_SQL),
+    "road_premium": (market.road_premium, market.ROAD_PREMIUM_SQL),
 }
 
 RAW_ORACLES = {

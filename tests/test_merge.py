@@ -2,7 +2,7 @@
 
 import pytest
 
-from listing_lake.operators import curate, merge
+from listing_lake.operators import curate, lifecycle, merge
 from listing_lake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_SCHEMA
 from tests.oracle import assert_same, duckdb_over
 from tests.test_curate import raw_rows, sighting
@@ -85,7 +85,6 @@ def test_matches_duckdb(spark, data_root, name):
 
 
 def test_price_changes_by_hand(spark):
-    from listing_lake.operators import lifecycle
     rows = [sighting("u", "2025-08-10", price="5 tỷ"), sighting("u", "2025-08-10", price="4 tỷ"),
             sighting("u", "2025-08-11", price="4 tỷ"), sighting("u", "2025-08-13", price="6 tỷ"),
             sighting("u", "2025-08-12", price="Thỏa thuận"), sighting("v", "2025-08-10")]
@@ -121,7 +120,6 @@ def test_url_variants_by_hand(spark):
 
 
 def test_price_cut_before_exit_by_hand(spark):
-    from listing_lake.operators import lifecycle
     rows = [sighting("gone", "2025-08-01", price="9 tỷ"), sighting("gone", "2025-08-05", price="8 tỷ"),
             sighting("gone", "2025-08-10", price="7 tỷ"), sighting("gone", "2025-08-10", price="6 tỷ"),
             sighting("stays", "2025-08-05"), sighting("stays", "2025-08-30"),
@@ -132,7 +130,6 @@ def test_price_cut_before_exit_by_hand(spark):
 
 
 def test_reposts_by_hand(spark):
-    from listing_lake.operators import lifecycle
     rows = [sighting("old", "2025-08-01", title="Nhà đẹp"), sighting("old", "2025-08-05", title="Nhà đẹp"),
             sighting("new", "2025-08-20", title="Nhà đẹp"),          # back 15 days later: a repost
             sighting("late", "2025-10-01", title="Nhà đẹp"),         # 42 days after "new": too late
@@ -140,3 +137,23 @@ def test_reposts_by_hand(spark):
             sighting("overlap", "2025-08-03", title="Nhà đẹp", price="6 tỷ")]
     got = [tuple(r)[:3] for r in lifecycle.repost_detection(raw_rows(spark, rows)).collect()]
     assert got == [("new", "old", 15)]
+
+
+def test_repost_of_a_listing_overlapped_by_another(spark):
+    # made-up sightings: "a" leaves before "c" comes, while "b" stays
+    days = {"a": ("2025-08-01", "2025-08-10"), "b": ("2025-08-02", "2025-08-31"), "c": ("2025-08-12", "2025-08-12")}
+    rows = [sighting(url, day, title="Nhà đẹp") for url, seen in days.items() for day in sorted(set(seen))]
+    rows += [sighting(url, day, title="") for url, day in (("x", "2025-08-01"), ("y", "2025-08-05"))]
+    got = [tuple(r)[:3] for r in lifecycle.repost_detection(raw_rows(spark, rows)).collect()]
+    assert got == [("c", "a", 2)]
+
+
+def test_price_index_by_hand(spark):
+    # made-up sightings: one listing rises by a tenth, one falls by a tenth, one is new
+    rows = [sighting("a", "2025-06-03", price="10 tỷ"), sighting("a", "2025-07-03", price="11 tỷ"),
+            sighting("b", "2025-06-03", price="10 tỷ"), sighting("b", "2025-07-01", price="20 tỷ"),
+            sighting("b", "2025-07-09", price="9 tỷ"), sighting("c", "2025-07-03", price="50 tỷ"),
+            sighting("c", "2025-08-03", price="50 tỷ")]
+    got = sorted(tuple(r)[1:] for r in lifecycle.district_price_index(raw_rows(spark, rows)).collect())
+    assert [r[:2] for r in got] == [("2025-06", 0), ("2025-07", 2), ("2025-08", 0)]
+    assert [round(r[2], 9) for r in got] == [100, round(100 * 0.99 ** 0.5, 9), round(100 * 0.99 ** 0.5, 9)]

@@ -121,10 +121,18 @@ def test_round_trip(spark):
     assert got == [tuple(r[c] for c in RAW_COLUMNS) for r in rows]
 
 
-def test_extraction_runs_in_one_stage(spark):
+def test_extraction_deals_pages_out_once(spark):
     df = spark.createDataFrame([(1, "p", CARD, DAY)], PAGE_SCHEMA)
     plan = pages.card_records(pages.extract_cards(df))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    assert plan.count("Exchange hashpartitioning(page_id") == 1
+    assert plan.count("Exchange") == 1
+
+
+def test_plain_less_than_and_unknown_sections(spark):
+    # made-up cards
+    title = '<div class="content-item item"><div class="ct_title"><a href="/a">Nhà < 5 tỷ đẹp</a></div></div>'
+    got = extract(spark, f"<html><body>{title}<![foo bar]>{title}</body></html>").collect()
+    assert [r.title for r in got] == ["Nhà < 5 tỷ đẹp"] * 2
 
 
 def test_text_columns_never_null(spark):

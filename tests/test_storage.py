@@ -258,3 +258,40 @@ def test_incremental_days_publish_the_same_table(spark, data_root, scratch):
                                 incremental=mode)
         tables.append(multiset(spark.table(name)))
     assert tables[0] == tables[1]
+
+
+def test_every_micro_batch_is_published_once(spark, data_root, scratch):
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    zone, name = f"{scratch}/raw", table_name()
+    raw.where("url is not null").repartition(6).write.parquet(zone)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{scratch}/ns'")
+    versions = daily_increment(spark, zone, name, f"{scratch}/table", f"{scratch}/work", files_per_batch=1)
+    assert len(versions) == len(set(versions)) == 6
+    before = multiset(spark.table(name))
+    assert daily_increment(spark, zone, name, f"{scratch}/table", f"{scratch}/work") == []
+    assert multiset(spark.table(name)) == before
+
+
+def test_streams_read_a_file_and_a_folder_alike(spark, data_root, scratch):
+    from listing_lake.plans import jobs
+    for table, schema in (("raw_listings", RAW_SCHEMA), ("listing_history", CURATED_SCHEMA), ("listing_pages", PAGE_SCHEMA)):
+        odd(spark, data_root, table, schema).repartition(3).write.parquet(f"{scratch}/tables/{table}.parquet")
+    for job in (jobs.daily_increment, jobs.page_extract_stream):
+        from_folder = job(spark, f"{scratch}/tables")
+        assert from_folder.count() == job(spark, f"{data_root}/odd").count() > 0
+
+
+def test_unsafe_tables_are_refused(spark, data_root, scratch):
+    history = odd(spark, data_root, "listing_history", CURATED_SCHEMA)
+    name = table_name()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{scratch}/ns'")
+    replace_table(spark, name, history, f"{scratch}/table")
+    with pytest.raises(ValueError, match="other columns"):
+        replace_table(spark, name, history.drop("road"), f"{scratch}/table")
+    assert spark.table(name).count() == history.count()
+    spark.sql(f"CREATE TABLE {name}_json (id INT) USING json")
+    with pytest.raises(ValueError, match="only Parquet"):
+        replace_table(spark, f"{name}_json", history.select("id"), f"{scratch}/table")
+    history.write.parquet(f"{scratch}/zone/day=1")
+    with pytest.raises(ValueError, match="no date= partition"):
+        scan_snapshots(spark, f"{scratch}/zone")
