@@ -37,8 +37,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     shared_dir(spark)
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(mixing.quality_weights(documents, read_table(spark, data_dir, "labels"))).drop("copies")
+    weights = mixing.quality_weights(read_table(spark, data_dir, "labels"))
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"), weights).drop("copies")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

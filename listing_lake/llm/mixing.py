@@ -40,13 +40,12 @@ def target_sizes(sizes: list[int]) -> list[float]:
     return targets
 
 
-def quality_weights(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with a column ``weight`` by the labelled quality; 1 without a label."""
-    known = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality"))
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``weight`` of labelled documents, by their quality."""
     weight = F.lit(1.0)
     for quality, value in QUALITY_WEIGHTS.items():
-        weight = F.when(F.col("_quality") == quality, F.lit(value)).otherwise(weight)
-    return documents.join(known, "doc_id", "left").withColumn("weight", weight).drop("_quality")
+        weight = F.when(F.col("quality") == quality, F.lit(value)).otherwise(weight)
+    return labels.select("doc_id", weight.alias("weight"))
 
 
 def _uniform(*key: Column) -> Column:
@@ -54,11 +53,12 @@ def _uniform(*key: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*key), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
 
 
-def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
     """How often each document is in the mix.
 
-    Reads ``doc_id``, ``source``, ``text`` and ``weight`` (at least 0.5; null
-    counts as 1); other columns are ignored.  One row per input row:
+    Reads ``doc_id``, ``source`` and ``text``, and from ``weights`` a ``doc_id``
+    and its ``weight``: at least 0.5, the least of repeated ones, and 1 if null or
+    not given.  Other columns are ignored.  One row per input row:
     ``size``, words of the text (null: 0); ``source_size`` and ``target``, words
     that its source has and should give; ``copies``, times the document is taken;
     ``taken``, words that makes.  A null source is a source of its own, after all
@@ -66,8 +66,11 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     documents and seed give the same mix.
     """
     weight = F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(LEAST_WEIGHT))
-    sized = (documents.select("doc_id", "source", weight.alias("weight"),
+    # texts are counted where they are read, so that only their sizes are shuffled
+    sized = (documents.select("doc_id", "source",
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+             .join(weights.groupBy("doc_id").agg(F.min("weight").alias("weight")), "doc_id", "left")
+             .withColumn("weight", weight)
              .withColumn("key", -F.log(_uniform(F.lit(seed), F.col("doc_id"))) / F.col("weight"))
              .checkpoint())
     # one row per source
