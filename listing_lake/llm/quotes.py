@@ -95,17 +95,18 @@ def link_conversations(messages: DataFrame) -> DataFrame:
                .agg(F.max_by("writer", F.struct(-F.col("level"), "length", -F.col("writer"))).alias("parent_id")))
     steps = (parsed.select("message_id").distinct().join(parents, "message_id", "left")
              .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
-                     F.col("parent_id").isNotNull().cast("long").alias("depth"))
+                     F.col("parent_id").isNotNull().cast("long").alias("depth"), F.col("parent_id").isNotNull().alias("open"))
              .checkpoint())
-    # every round doubles the reach of "top"; parents are older, so it ends
-    moved = True
-    while moved:
-        above = steps.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        steps = (steps.join(above, "top")
-                 .select("message_id", "parent_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-                         (F.col("more") > 0).alias("moved"))
+    # every round doubles the reach of "top" for messages that don't know their first one yet;
+    # parents are older, so it ends
+    while steps.where("open").limit(1).count():
+        above = steps.select(F.col("message_id").alias("top"), F.col("top").alias("next"),
+                             F.col("depth").alias("more"), F.col("open").alias("on"))
+        steps = (steps.where("open").join(above, "top")
+                 .select("message_id", "parent_id", F.col("next").alias("top"),
+                         (F.col("depth") + F.col("more")).alias("depth"), F.col("on").alias("open"))
+                 .unionByName(steps.where("not open"))
                  .checkpoint())
-        moved = bool(steps.where("moved").limit(1).count())
-        steps = steps.drop("moved")
+    steps = steps.drop("open")
     return (parsed.select("message_id", "text").join(steps, "message_id")
             .select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", "text"))
