@@ -137,7 +137,11 @@ def earliest_per_url(df: DataFrame, order: list[str], keep: list[str]) -> DataFr
 
 def curate_listings(raw: DataFrame) -> DataFrame:
     """The whole raw zone as curated listings, one row per URL with a valid sighting."""
-    valid = curated_projection(raw).drop("id", "city")
+    return kept_sightings(curated_projection(raw).drop("id", "city"))
+
+
+def kept_sightings(valid: DataFrame) -> DataFrame:
+    """Curated listings out of valid sightings (``UNKEYED_COLUMNS``): the one to keep of each URL."""
     return with_key_columns(earliest_per_url(valid, ["date", *TIE_BREAK], UNKEYED_COLUMNS))
 
 

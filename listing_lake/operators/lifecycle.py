@@ -99,14 +99,15 @@ def _days_seen(raw: DataFrame) -> DataFrame:
                                             F.min("price").alias("day_price"))
 
 
-def _lifespans(days: DataFrame) -> DataFrame:
-    """Per URL: the kept sighting's district and price (its earliest day's best
-    sighting, as curation keeps it), and the first and last day it was seen."""
-    per_url = days.groupBy("url").agg(F.min(F.struct("date", "best")).alias("first"),
-                                      F.max("date").alias("last_date"))
-    return per_url.select("url", F.col("first.best.district").alias("district"),
-                          F.col("first.best.price").alias("price"),
-                          F.col("first.date").alias("first_date"), "last_date")
+def _lifespans(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per URL: area, district and price of the kept sighting (its earliest day's
+    best one, as curation keeps it) with the raw columns named in ``carry``, and
+    the first and last day it was seen.  One grouping, combined before its shuffle."""
+    valid = curated_projection(raw, carry).drop("id", "city")
+    per_url = valid.groupBy("url").agg(F.min(F.struct("date", *TIE_BREAK, *carry)).alias("kept"),
+                                       F.max("date").alias("last_date"))
+    return per_url.select("url", *[f"kept.{c}" for c in (*carry, "area", "district", "price")],
+                          F.col("kept.date").alias("first_date"), "last_date")
 
 
 def _iso_week(day):
@@ -119,20 +120,16 @@ def district_absorption(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> Da
     seen that week that have stayed unseen for more than ``gone_after`` days
     before the latest crawl day (the district is the kept sighting's)."""
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(_days_seen(raw))
-    entries = (spans.select("district", *_iso_week("first_date"))
-               .groupBy("district", "iso_year", "iso_week")
-               .agg(F.count(F.lit(1)).alias("new_listings")))
     gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
-    exits = (spans.where(gone).select("district", *_iso_week("last_date"))
-             .groupBy("district", "iso_year", "iso_week")
-             .agg(F.count(F.lit(1)).alias("exited_listings")))
-    keys = ["district", "iso_year", "iso_week"]
-    joined = entries.alias("e").join(
-        exits.alias("x"), [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "full")
-    return joined.select(*[F.coalesce(F.col(f"e.{k}"), F.col(f"x.{k}")).alias(k) for k in keys],
-                         F.coalesce("new_listings", F.lit(0)).alias("new_listings"),
-                         F.coalesce("exited_listings", F.lit(0)).alias("exited_listings"))
+    spans = _lifespans(raw).withColumn("exit_date", F.when(gone, F.col("last_date")))
+    # each listing is one row for its entry and, once gone, one for its exit
+    events = (spans.select("district", F.explode(F.array(
+        F.struct(F.col("first_date").alias("day"), F.lit(True).alias("entry")),
+        F.struct(F.col("exit_date").alias("day"), F.lit(False).alias("entry")))).alias("e"))
+        .select("district", "e.day", "e.entry").where("entry or day is not null"))
+    return (events.select("district", *_iso_week("day"), "entry")
+            .groupBy("district", "iso_year", "iso_week")
+            .agg(F.count_if("entry").alias("new_listings"), F.count_if(~F.col("entry")).alias("exited_listings")))
 
 
 def price_cut_before_exit(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS,
@@ -168,7 +165,7 @@ def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -
     exact quartiles and mean of their days on market, first to last valid
     sighting inclusive."""
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(_days_seen(raw))
+    spans = _lifespans(raw)
     gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
     on_market = (spans.where(gone).select(
         "district", (F.datediff(F.try_to_date(F.col("last_date")),
@@ -185,17 +182,6 @@ def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -
                         "mean_days")
 
 
-def _kept_with_title(raw: DataFrame) -> DataFrame:
-    """Per URL: the kept sighting's title, area, district and price, its first
-    day, and the last day the URL was validly seen."""
-    valid = curated_projection(raw, carry=["title"]).drop("id", "city")
-    per_url = valid.groupBy("url").agg(
-        F.min(F.struct("date", *TIE_BREAK, "title")).alias("kept"),
-        F.max("date").alias("last_date"))
-    return per_url.select("url", "kept.title", "kept.area", "kept.district", "kept.price",
-                          F.col("kept.date").alias("first_date"), "last_date")
-
-
 TOP_TEMPLATES = 10
 
 
@@ -205,18 +191,19 @@ def agent_concentration(raw: DataFrame, top: int = TOP_TEMPLATES) -> DataFrame:
     title with every run of digits replaced by ``#``), to spot a few posters
     dominating supply.
 
-    Templates are counted per district first; ranking them is a window whose
+    Templates are counted per district first, and the district totals are sums of
+    those counts, so the raw zone is parsed once.  Ranking them is a window whose
     top-``top`` filter Spark applies within each task before the shuffle, so a
     district with very many templates still ships only ``top`` rows per task.
     """
-    listings = _kept_with_title(raw).select(
+    listings = _lifespans(raw, ("title",)).select(
         "district", F.regexp_replace("title", "[0-9]+", "#").alias("template"))
     counted = listings.groupBy("district", "template").agg(F.count(F.lit(1)).alias("n"))
     ranked = counted.withColumn("rank", F.row_number().over(
         Window.partitionBy("district").orderBy(F.col("n").desc(), F.col("template"))))
     top_share = ranked.where(F.col("rank") <= top).groupBy("district").agg(
         F.sum("n").alias("top_template_listings"))
-    totals = listings.groupBy("district").agg(F.count(F.lit(1)).alias("listings"))
+    totals = counted.groupBy("district").agg(F.sum("n").alias("listings"))
     return (totals.join(top_share, totals["district"].eqNullSafe(top_share["district"]))
             .select(totals["district"], "listings", "top_template_listings",
                     (F.col("top_template_listings") / F.col("listings")).alias("share")))
@@ -236,7 +223,7 @@ def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> D
     day looks back at the latest last day before it, so no pairs are formed.
     Listings without a title are left out, since they identify nothing.
     """
-    listings = _kept_with_title(raw).where(F.trim("title") != "")
+    listings = _lifespans(raw, ("title",)).where(F.trim("title") != "")
     # on one day, first sightings come before last ones: a repost starts after the earlier listing's last day
     events = listings.select("url", *FINGERPRINT, "first_date", F.explode(F.array(
         F.struct(F.col("first_date").alias("day"), F.lit(None).cast("string").alias("left"), F.col("url").alias("came")),
@@ -289,7 +276,7 @@ def price_band_turnover(raw: DataFrame, within_days: int = SOLD_WITHIN_DAYS,
     the latest crawl day count, so every outcome is observable.
     """
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(_days_seen(raw))
+    spans = _lifespans(raw)
     first, last = F.try_to_date(F.col("first_date")), F.try_to_date(F.col("last_date"))
     observable = F.datediff(F.try_to_date(latest), first) >= within_days + gone_after
     gone = F.datediff(F.try_to_date(latest), last) > gone_after

@@ -10,7 +10,7 @@ in one task as all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.area import area_sql
@@ -111,16 +111,17 @@ def daily_distinct_urls_approx(raw: DataFrame, log_size: int = DISTINCT_URLS_LOG
 def listing_sightings(raw: DataFrame) -> DataFrame:
     """Per URL over valid sightings: first and last day, days seen, sightings, price range.
 
-    Repeated sightings are first collapsed per URL, day and price, so the
-    distinct counts work on the collapsed rows.
+    One grouping: a URL's crawl days and prices are few, so their distinct values
+    are gathered as sets, which combine before the shuffle.
     """
-    valid = curated_projection(raw).groupBy("url", "date", "price").agg(
-        F.count(F.lit(1)).alias("__n"))
-    return valid.groupBy("url").agg(
+    def distinct(column: str) -> Column:
+        return F.size(F.collect_set(column)).cast("long")
+
+    return curated_projection(raw).groupBy("url").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.countDistinct("date").alias("days_seen"), F.sum("__n").alias("sightings"),
+        distinct("date").alias("days_seen"), F.count(F.lit(1)).alias("sightings"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.countDistinct("price").alias("price_values"))
+        distinct("price").alias("price_values"))
 
 
 def district_daily_inventory(raw: DataFrame) -> DataFrame:

@@ -8,12 +8,19 @@ ingest fails raises before its transform runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from listing_lake.plans.transform import RunReport, transform_run
+from listing_lake.operators.curate import UNKEYED_COLUMNS, curated_projection, kept_sightings
+from listing_lake.plans.transform import RunReport, publish_listings
+from listing_lake.schemas import CURATED_SCHEMA
 from listing_lake.sources.pages import SITE_ORIGIN, raw_listings_from_pages
-from listing_lake.sources.raw_zone import write_snapshots
+from listing_lake.sources.raw_zone import remove_folder, scan_snapshots, write_snapshots
+
+SIGHTING_SCHEMA = StructType([CURATED_SCHEMA[c] for c in UNKEYED_COLUMNS])
 
 
 def ingest_daily_snapshots(pages: DataFrame, raw_root: str, origin: str = SITE_ORIGIN) -> None:
@@ -29,15 +36,31 @@ def daily_crawl_and_publish(spark: SparkSession, pages: DataFrame, raw_root: str
                             incremental: bool = False) -> list[RunReport]:
     """For each crawl day in ascending order: ingest its pages, then transform and publish.
 
-    By default each day's transform reads the whole raw zone.  With
-    ``incremental``, only the first does; later days read just their own
-    snapshot, which publishes the same table (see ``transform_run``) at a cost
-    that grows with the day instead of the zone.
+    Every day's transform takes in the whole raw zone, but parses only the day's
+    own snapshot: the valid sightings of all days are kept in parsed form for the
+    length of the run, one partition per day, and an ingested day replaces its own.
+
+    With ``incremental``, only the first transform takes in the whole zone; later
+    ones read just their own day.  That publishes the same table, because a URL
+    that the table lacks by then has all its valid sightings in that day.
     """
-    days = [r[0] for r in pages.select("crawl_date").distinct().orderBy("crawl_date").collect()]
-    reports = []
+    days = [r[0].isoformat() for r in pages.select("crawl_date").distinct().orderBy("crawl_date").collect()]
+    parsed, reports = f"{table_root.rstrip('/')}/parsed-{uuid.uuid4().hex}", []
+    _valid_sightings(scan_snapshots(spark, raw_root)).write.partitionBy("date").parquet(parsed)
     for i, day in enumerate(days):
-        ingest_daily_snapshots(pages.where(F.col("crawl_date") == F.lit(day)), raw_root, origin)
-        only = [day.isoformat()] if incremental and i > 0 else None
-        reports.append(transform_run(spark, raw_root, table, table_root, days=only))
+        own_day = F.col("date") == day
+        ingest_daily_snapshots(pages.where(F.col("crawl_date") == day), raw_root, origin)
+        zone = scan_snapshots(spark, raw_root)
+        # written as a folder, so that a day without a valid sighting replaces its old ones too
+        (_valid_sightings(zone.where(own_day)).drop("date")
+         .write.mode("overwrite").parquet(f"{parsed}/date={day}"))
+        sightings = spark.read.schema(SIGHTING_SCHEMA).parquet(parsed)
+        if incremental and i > 0:
+            zone, sightings = zone.where(own_day), sightings.where(own_day)
+        reports.append(publish_listings(spark, kept_sightings(sightings), zone.count, table, table_root))
+    remove_folder(spark, parsed)
     return reports
+
+
+def _valid_sightings(raw: DataFrame) -> DataFrame:
+    return curated_projection(raw).select(*UNKEYED_COLUMNS)

@@ -10,6 +10,7 @@ raw data is processed by a single Spark job.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -61,27 +62,25 @@ def history_and_new(spark: SparkSession, incoming: DataFrame, table: str,
 
 
 def transform_run(spark: SparkSession, raw_root: str, table: str, table_root: str,
-                  key: str = "url", top_k: int = 10, days: list[str] | None = None) -> RunReport:
-    """Scan, curate, merge, publish and report; any failure raises.
+                  key: str = "url", top_k: int = 10) -> RunReport:
+    """Scan, curate, merge, publish and report; any failure raises."""
+    raw, raw_seen = _count(scan_snapshots(spark, raw_root))
+    return publish_listings(spark, curate_listings(raw), lambda: raw_seen.get["rows"], table, table_root, key, top_k)
 
-    With ``days``, only those day partitions are read (pruned at the scan).
-    That publishes the same table as a whole-zone run whenever every other day
-    in the zone has already been transformed into the table: a URL the table
-    lacks then has all its valid sightings in the given days.
-    """
-    zone = scan_snapshots(spark, raw_root)
-    if days is not None:
-        zone = zone.where(F.col("date").isin(list(days)))
-    raw, raw_seen = _count(zone)
+
+def publish_listings(spark: SparkSession, curated: DataFrame, raw_rows: Callable[[], int], table: str,
+                     table_root: str, key: str = "url", top_k: int = 10) -> RunReport:
+    """Merge curated listings insert-only into the table, publish it and report.
+    ``raw_rows`` tells how many raw rows they came from; it is asked after the write."""
     if not table_exists(spark, table):
         create_table(spark, table, CURATED_SCHEMA, new_version_path(table_root),
                      namespace_location=f"{table_root.rstrip('/')}/namespace")
-    history, new = history_and_new(spark, curate_listings(raw), table, key)
+    history, new = history_and_new(spark, curated, table, key)
     new, new_seen = _count(new)
     merged, merged_seen = _count(history.unionByName(new))
     version = replace_table(spark, table, merged, table_root)
     top = top_by_price(spark.table(table), top_k).collect()
-    report = RunReport(raw_rows=raw_seen.get["rows"], merged_rows=merged_seen.get["rows"],
+    report = RunReport(raw_rows=raw_rows(), merged_rows=merged_seen.get["rows"],
                        new_rows=new_seen.get["rows"], top=top, version=version)
     LOG.info("published %s at %s: %d raw rows, %d new rows, %d rows after the merge",
              table, version, report.raw_rows, report.new_rows, report.merged_rows)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.schemas import RAW_COLUMNS, RAW_SCHEMA
 
+
 def write_snapshots(rows: DataFrame, root: str) -> None:
     """Land raw rows under ``root``, one ``date=`` partition per crawl day.
 
@@ -40,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this same run."""
+    fs, hadoop_path = _hadoop_fs(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def _layout(spark: SparkSession, root: str) -> tuple[bool, bool, bool]:
     """(exists, has flat Parquet files, has day folders) for a raw zone root."""
     fs, path = _hadoop_fs(spark, root)

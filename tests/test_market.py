@@ -160,3 +160,17 @@ def test_template_ranking_is_limited_before_its_shuffle(spark, data_root):
     plan = lifecycle.agent_concentration(raw(spark, f"{data_root}/odd"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("measure", [
+    lifecycle.district_absorption, lifecycle.agent_concentration, lifecycle.price_band_turnover,
+    lifecycle.price_cut_before_exit, lifecycle.repost_detection, monitoring.listing_sightings])
+def test_raw_rows_are_parsed_once(spark, data_root, measure):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused
+    try:
+        plan = measure(raw(spark, f"{data_root}/odd"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len([line for line in scans if "price:string" in line]) == 1
