@@ -87,7 +87,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0) -> Data
     in_order = Window.partitionBy("source").orderBy("range")
     cuts = (planned.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
             .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
-            .where("before <= rest").groupBy("source")
+            .where("rest > 0 and before <= rest").groupBy("source")
             .agg(F.max(F.struct("range", "before")).alias("cut"))
             .select(F.col("source").alias("cut_source"), F.col("cut.range").alias("cut"), F.col("cut.before").alias("before")))
     placed = planned.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
