@@ -26,6 +26,7 @@ from listing_lake.operators.curate import (
     curated_projection,
 )
 from listing_lake.operators.market import PRICE_BAND_VND, PRICE_TOP_BAND, rounded_price
+from listing_lake.schemas import CURATED_COLUMNS
 
 
 def listing_price_changes(raw: DataFrame) -> DataFrame:
@@ -72,6 +73,31 @@ def listing_relists(raw: DataFrame, min_gap_days: int = RELIST_GAP_DAYS) -> Data
             .select("url", "gone_after", "back_on", "days_missed", "price_before", "price_after"))
 
 
+def listing_versions(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Every state a listing was published or validly seen in, and for how long.
+
+    One sighting counts per URL and day: the smallest by the curated columns.  A
+    version starts at a URL's first sighting and wherever any column but the date
+    differs from the sighting before.  ``valid_from`` and ``last_seen`` are its
+    first and last day, ``valid_to`` the day the next version starts, NULL for
+    the latest.  A URL's window holds one row per day, however often it was seen.
+    """
+    state = [c for c in CURATED_COLUMNS if c not in ("url", "date")]
+    daily = (history.select(*CURATED_COLUMNS).unionByName(curated_projection(raw))
+             .groupBy("url", "date").agg(F.min(F.struct(*state)).alias("state")))
+    in_order = Window.partitionBy("url").orderBy("date")
+    starts = (daily.select("*", F.lag("state").over(in_order).alias("before"),
+                           F.lag("date").over(in_order).alias("day_before"),
+                           F.max("date").over(Window.partitionBy("url")).alias("last_day"))
+              .where(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before"))))
+    following = F.lead(F.struct("date", "day_before")).over(in_order)
+    return (starts.withColumn("next", following)
+            .select(*[F.col("url") if c == "url" else F.col(f"state.{c}") for c in CURATED_COLUMNS if c != "date"],
+                    F.col("date").alias("valid_from"),
+                    F.when(F.col("next").isNull(), F.col("last_day")).otherwise(F.col("next.day_before")).alias("last_seen"),
+                    F.col("next.date").alias("valid_to")))
+
+
 def district_weekly_price_trend(raw: DataFrame) -> DataFrame:
     """Per district and ISO week of a listing's first valid sighting: new
     listings and the exact median of their rounded prices."""
@@ -309,6 +335,26 @@ SELECT url, gone_after, back_on, days_missed, price_before, price_after FROM (
   FROM (SELECT url, date, min(price) AS price FROM ({CURATED_PROJECTION_BODY_SQL}) GROUP BY url, date)
 ) WHERE days_missed >= {RELIST_GAP_DAYS}"""
 
+_STATE = [c for c in CURATED_COLUMNS if c not in ("url", "date")]
+
+LISTING_VERSIONS_SQL = f"""
+WITH sightings AS (
+  SELECT {', '.join(CURATED_COLUMNS)} FROM listing_history
+  UNION ALL SELECT {', '.join(CURATED_COLUMNS)} FROM ({CURATED_PROJECTION_BODY_SQL})
+), daily AS (
+  SELECT *, row({', '.join(_STATE)}) AS state FROM sightings
+  QUALIFY row_number() OVER (PARTITION BY url, date ORDER BY {', '.join(f"{c} NULLS FIRST" for c in _STATE)}) = 1
+), numbered AS (
+  SELECT *, sum(changed) OVER (PARTITION BY url ORDER BY date) AS version FROM (
+    SELECT *, CASE WHEN state IS NOT DISTINCT FROM lag(state) OVER (PARTITION BY url ORDER BY date)
+      THEN 0 ELSE 1 END AS changed FROM daily)
+), versions AS (
+  SELECT url, version, {', '.join(f"(array_agg({c} ORDER BY date))[1] AS {c}" for c in _STATE)},
+    min(date) AS valid_from, max(date) AS last_seen FROM numbered GROUP BY url, version
+)
+SELECT {', '.join(c for c in CURATED_COLUMNS if c != "date")}, valid_from, last_seen,
+  lead(valid_from) OVER (PARTITION BY url ORDER BY version) AS valid_to FROM versions"""
+
 DISTRICT_WEEKLY_PRICE_TREND_SQL = f"""
 SELECT district, isoyear(date::DATE)::INTEGER AS iso_year, week(date::DATE)::INTEGER AS iso_week,
   count(*)::BIGINT AS new_listings, {percentile_sql("round(price)", 0.5)} AS median_price

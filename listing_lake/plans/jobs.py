@@ -16,9 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import curate, lifecycle, market, merge, monitoring, parsers
+from listing_lake.operators import curate, lifecycle, market, merge, monitoring, parsers, recover, valuation
 from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publish
 from listing_lake.plans.ingest import ingest_daily_snapshots as _ingest
+from listing_lake.plans.transform import audited_publish as _audited_publish
 from listing_lake.plans.transform import rebuild_curated_table as _rebuild
 from listing_lake.plans.transform import transform_run as _transform
 from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS
@@ -81,15 +82,36 @@ def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.dedup_by_url(_raw(spark, data_dir))
 
 
-def curate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows written to a quarantine table, read back through the catalog."""
+def _quarantine(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The rejected raw rows as a quarantine table; returns (table name, work folder)."""
     work = run_dir(spark, "quarantine")
     name = f"listing_lake_{uuid.uuid4().hex[:12]}.rejects"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{work}/namespace'")
     rejects = curate.curate_rejects(_raw(spark, data_dir))
     rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
-    register_table(spark, name, f"{work}/rejects", rejects.schema)
-    return spark.table(name)
+    register_table(spark, name, f"{work}/rejects", rejects.schema, namespace_location=f"{work}/namespace")
+    return name, work
+
+
+def curate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows written to a quarantine table, read back through the catalog."""
+    return spark.table(_quarantine(spark, data_dir)[0])
+
+
+def recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings recovered from quarantine by tidying their price and area text.
+
+    They are added to the published table, and the quarantine table keeps only
+    the rows that are still unreadable.
+    """
+    quarantine, quarantine_work = _quarantine(spark, data_dir)
+    name, work = _published_history(spark, data_dir, "recover")
+    history = read_catalog_table(spark, name, CURATED_SCHEMA)
+    reread = recover.reread_rejects(spark.table(quarantine))
+    recover.recovered_listings(reread, _raw(spark, data_dir), history).write.parquet(f"{work}/recovered")
+    recovered = spark.read.schema(CURATED_SCHEMA).parquet(f"{work}/recovered")
+    replace_table(spark, name, merge.history_union(history, recovered), f"{work}/table")
+    replace_table(spark, quarantine, recover.still_rejected(reread), f"{quarantine_work}/table")
+    return recovered
 
 
 def daily_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +251,18 @@ def stale_published_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.stale_published_listings(_raw(spark, data_dir), _history(spark, data_dir))
 
 
+def listing_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.listing_comparables(new_listings(spark, data_dir), _history(spark, data_dir))
+
+
+def new_listing_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.new_listing_valuation(new_listings(spark, data_dir), _history(spark, data_dir))
+
+
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.listing_versions(_raw(spark, data_dir), _history(spark, data_dir))
+
+
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     name, _ = _published_history(spark, data_dir, "history")
     return read_catalog_table(spark, name, CURATED_SCHEMA)
@@ -427,6 +461,12 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table checked and then published; the report of every check."""
+    name, work = _published_history(spark, data_dir, "audit")
+    return _audited_publish(spark, _raw(spark, data_dir), name, f"{work}/table")
+
+
 def rebuild_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new published table built from the raw rows alone, read back."""
     work = run_dir(spark, "rebuild")

@@ -16,15 +16,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.operators.audit import CHECKS, failing_rows
 from listing_lake.operators.curate import curate_listings
-from listing_lake.operators.merge import new_listings, top_by_price
+from listing_lake.operators.merge import incremental_merge, new_listings, top_by_price
 from listing_lake.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 from listing_lake.sources.catalog import (
     conform,
     create_table,
     new_version_path,
+    publish_version,
     read_table,
     replace_table,
+    stage_version,
     table_exists,
 )
 from listing_lake.sources.raw_zone import scan_snapshots
@@ -94,3 +97,22 @@ def rebuild_curated_table(spark: SparkSession, raw_root: str, table: str,
     """Replace the table with the curated whole raw zone, ignoring history."""
     return replace_table(spark, table, curate_listings(scan_snapshots(spark, raw_root)),
                          table_root)
+
+
+def audited_publish(spark: SparkSession, raw: DataFrame, table: str, table_root: str) -> DataFrame:
+    """Stage the insert-only merge, check it, and publish it only if no blocking check fails.
+
+    Returns one row per check: ``check_name``, ``blocking``, ``failing_rows``, and
+    ``published``, the same on every row.  Otherwise the old table stays as it is,
+    and the staged version is left for inspection.
+    """
+    history = read_table(spark, table, CURATED_SCHEMA)
+    version = stage_version(spark, table, incremental_merge(history, curate_listings(raw)), table_root)
+    staged = spark.read.schema(CURATED_SCHEMA).parquet(version)
+    failing = failing_rows(staged, history).first().asDict()
+    published = not any(blocking and failing[check] for check, blocking in CHECKS.items())
+    report = [(check, blocking, failing[check], published) for check, blocking in CHECKS.items()]
+    if published:
+        publish_version(spark, table, version, CURATED_SCHEMA)
+    LOG.info("audit of %s: %s", version, report)
+    return spark.createDataFrame(report, "check_name string, blocking boolean, failing_rows long, published boolean")

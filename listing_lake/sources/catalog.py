@@ -83,29 +83,42 @@ def new_version_path(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
 
 
-def replace_table(spark: SparkSession, name: str, rows: DataFrame, table_root: str) -> str:
-    """Publish ``rows`` as the whole content of table ``name`` in one commit.
+def stage_version(spark: SparkSession, name: str, rows: DataFrame, table_root: str) -> str:
+    """Write ``rows`` to a fresh version folder for table ``name``, which stays as it is.
 
-    The rows are written to a fresh version folder first; only when the write
-    has succeeded is the table pointed at it.  If the table does not exist it is
-    created there.  A table that is not stored as Parquet, or has other columns,
-    raises a ValueError before anything is written.  Returns the new version's
-    location.
+    An existing table that is not stored as Parquet, or has other columns,
+    raises a ValueError before anything is written.  Returns the folder.
     """
-    version, exists = new_version_path(table_root), table_exists(spark, name)
-    if exists:
+    if table_exists(spark, name):
         described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         if described.get("Provider", "").lower() != "parquet":
             raise ValueError(f"{name} is a table of {described.get('Provider')}; only Parquet tables can be replaced")
         current = spark.table(name).schema
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in rows.schema.fields]:
             raise ValueError(f"{name} has other columns than the rows to publish: {current.simpleString()}")
+    version = new_version_path(table_root)
     rows.write.mode("errorifexists").parquet(version)
-    if exists:
+    return version
+
+
+def publish_version(spark: SparkSession, name: str, version: str, schema: StructType) -> None:
+    """Make a staged version the whole content of table ``name``, in one catalog operation."""
+    if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
-        return version
-    spark.catalog.createTable(name, path=version, source="parquet", schema=rows.schema)
+    else:
+        spark.catalog.createTable(name, path=version, source="parquet", schema=schema)
+
+
+def replace_table(spark: SparkSession, name: str, rows: DataFrame, table_root: str) -> str:
+    """Publish ``rows`` as the whole content of table ``name`` in one commit.
+
+    The rows are written to a fresh version folder first; only when the write
+    has succeeded is the table pointed at it.  If the table does not exist it is
+    created there.  Returns the new version's location.
+    """
+    version = stage_version(spark, name, rows, table_root)
+    publish_version(spark, name, version, rows.schema)
     return version
 
 
