@@ -1,16 +1,18 @@
 """Find credentials in texts, and take them out.
 
 Fixed patterns find assignments to telling names, access key ids and long hex
-strings.  Beyond those, a string next to a word like ``auth`` or ``credential``
-is reported if it is news to a compressor that knows common identifiers and the
-surrounding text: random strings add almost a byte per character, names and
-words far less.
+strings.  Beyond those, any long string with a word like ``password`` or
+``credential`` in the text around it is reported if it is news to a compressor
+that knows common identifiers and that text: random strings add almost a byte
+per character, names and words far less.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -25,12 +27,22 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 # Kind of finding, pattern, and the group that must reach a length.
 PATTERNS = (("assign", _ASSIGN, 2, 8), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
             ("hex", re.compile("[0-9a-f]{32,}"), 0, 32))
-# A string in question: long, after a telling word on the same line, with a letter and a digit.
-_CANDIDATE = re.compile(
-    r"(?:auth|bearer|credential|passphrase|pwd|private|signature|session|client|access|key)[^\n]{0,24}?"
-    r"(?<![A-Za-z0-9+_=-])(?=[A-Za-z+_=-]*[0-9])(?=[0-9+_=-]*[A-Za-z])([A-Za-z0-9+_=-]{16,})", re.IGNORECASE | re.ASCII)
-# Characters around a string that the compressor sees, and the bytes per character from which it is new.
+# A string in question: long, perhaps with the short last line of a wrapped key; the name it is
+# assigned to, which is no part of it; and its parts, for a secret among the words of a path.
+_LONG = re.compile(r"(?<![A-Za-z0-9+/_.=~-])[A-Za-z0-9+/_.=~-]{15,}[A-Za-z0-9+/_=~-]"
+                   r"(?:(?:\s|\\[nr]){1,4}[A-Za-z0-9+/=]{1,15}(?=(?:\s|\\[nr]){1,4}-----END ))?")
+_NAME = re.compile(r"[A-Za-z_.-]+=(?=[^=]{16})")
+_PART = re.compile(r"[A-Za-z0-9+_=~-]{16,}")
+_LETTER = re.compile("[A-Za-z]")
+_TELLING = re.compile(r"auth|bearer|credential|passphrase|password|passwd|pwd|secret|token|private|signature|session"
+                      r"|client|access|key", re.IGNORECASE | re.ASCII)
+_TELLING_PART = re.compile(rf"(?<![A-Za-z0-9])(?:{_TELLING.pattern})(?![A-Za-z0-9])", re.IGNORECASE | re.ASCII)
+# Characters of ordinary text on each side of a string that the compressor sees and that may hold
+# a telling word, and the bytes per character from which a string is new.
 CONTEXT, NOVEL_BYTES = 200, 0.8
+# Goes before the context, so that the compressor codes letters by frequency in short texts too.
+PROSE = """You can log in again once everything has been set up for you. In case of any trouble, please write to the
+people on duty; they answer during office hours and would like to know your name, the machine, and when it failed. """
 # Names that are common in code and settings, and so not secret.
 IDENTIFIERS = """
 access account address admin allow application argument array async attribute author auth authorization await
@@ -60,20 +72,57 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=names, write_content_size=False)
 
 
+def _without(text: str, spans: list[tuple[int, int]], keep: re.Pattern | None = None) -> tuple[str, list[int]]:
+    """The text without the spans, except for what ``keep`` finds in them, and the place of each in the result."""
+    pieces, places, at, length = [], [], 0, 0
+    for start, end in spans:
+        pieces.append(text[at:start])
+        length += len(pieces[-1])
+        places.append(length)
+        if keep:
+            pieces.append(" ".join(keep.findall(text, start, end)))
+            length += len(pieces[-1])
+        at = end
+    return "".join(pieces) + text[at:], places
+
+
+def _novel(text: str, known: list[tuple[int, int]], compressor: zstandard.ZstdCompressor) -> list[tuple[int, int]]:
+    """Long strings that are new to the compressor and near a telling word, unless a known span covers them."""
+    strings = []
+    for found in _LONG.finditer(text):
+        name = _NAME.match(text, *found.span())
+        strings.append((name.end() if name else found.start(), found.end()))
+    # neighbours of the same kind, as the lines of a key, would make each other look common
+    plain, places = _without(text, strings)
+    new = []
+    for (start, end), place in zip(strings, places):
+        around = (PROSE + plain[max(0, place - CONTEXT):place + CONTEXT]).encode()
+        least = len(compressor.compress(around))
+        parts = [part.span() for part in _PART.finditer(text, start, end)]
+        for a, b in dict.fromkeys([(start, end), *parts]):
+            if (_LETTER.search(text, a, b)
+                    and len(compressor.compress(around + text[a:b].encode())) - least >= NOVEL_BYTES * (b - a)):
+                new.append((a, b))
+                if (a, b) == (start, end):
+                    break
+    # a key of many lines is as near to its heading as its first line
+    plain, places = _without(text, new, _TELLING_PART)
+    starts, reach = [a for a, _ in known], list(itertools.accumulate((b for _, b in known), max))
+    spans = []
+    for (start, end), place in zip(new, places):
+        before = bisect.bisect_right(starts, start)
+        if not (before and reach[before - 1] >= end) and _TELLING.search(plain, max(0, place - CONTEXT), place + CONTEXT):
+            spans.append((start, end))
+    return spans
+
+
 def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[int, int, str]]:
     """Start, end and kind of each finding, in order; findings of one kind don't overlap."""
     spans = [(found.start(), found.end(), rank, kind) for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
              for found in pattern.finditer(text) if found.end(group) - found.start(group) >= least]
-    known = sorted(span[:2] for span in spans)
-    for found in _CANDIDATE.finditer(text):
-        start, end = found.span(1)
-        if any(a < end and start < b for a, b in known):
-            continue
-        before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
-        around = (before + after).encode()
-        added = len(compressor.compress(around + found[1].encode())) - len(compressor.compress(around))
-        if added >= NOVEL_BYTES * (end - start):
-            spans.append((start, end, len(PATTERNS), "novel"))
+    if _TELLING.search(text):
+        known = sorted(span[:2] for span in spans)
+        spans += [(start, end, len(PATTERNS), "novel") for start, end in _novel(text, known, compressor)]
     return [(start, end, kind) for start, end, _, kind in sorted(spans, key=lambda span: (span[0], span[2]))]
 
 
