@@ -25,6 +25,9 @@ _PREFIX = re.compile(r"[ \t]{0,3}>(?:[ \t]?>)*[ \t]?")
 # Lines that introduce a quote, in the languages of common mail programs.
 _ATTRIBUTION = re.compile(r"^\s*(?:On|Am|Le|El)\b.{3,200}\b(?:wrote|schrieb.{0,80}|a écrit|escribió)\s*:\s*$")
 
+# Where one sentence ends and the next begins.
+_SENTENCE_END = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])")
+
 
 def _digest(*parts: object) -> bytes:
     return hashlib.blake2b(b"".join(part if isinstance(part, bytes) else f"{part} ".encode() for part in parts),
@@ -47,8 +50,9 @@ def _sizes(most: int) -> list[int]:
 
 
 def _traces(passages: list[tuple[int, str]]) -> list[dict]:
-    """Hashes by which each passage can be traced: alone, and with passages after or
-    before it that are quoted as deeply or deeper.
+    """Hashes by which each passage can be traced: alone, with passages after or before
+    it that are quoted as deeply or deeper, and by each of its sentences and lines, as
+    a reply may quote only some of them.
 
     Levels count relative to each other, so a quote has the hashes of its original.
     """
@@ -74,6 +78,9 @@ def _traces(passages: list[tuple[int, str]]) -> list[dict]:
                  *(stretch(at, size, at) for size in _sizes(after[at])),
                  *(stretch(at - size + 1, size, at) for size in _sizes(before[at]))]
         rows += [{"level": level, "at": at, "length": len(texts[at]), **row} for row in found]
+        pieces = {*_SENTENCE_END.split(texts[at]), *(" ".join(line.lower().split()) for line in passages[at][1].split("\n"))}
+        rows += [{"level": level, "at": at, "length": len(piece), "hash": _digest(piece.encode()), "covered": len(piece)}
+                 for piece in sorted(pieces - {"", texts[at]})]
     return rows
 
 
@@ -102,7 +109,7 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
         else:
             passages.append((level, [line]))
             open_level = level
-    return "\n".join(own).strip(), [(level, " ".join(part)) for level, part in passages]
+    return "\n".join(own).strip(), [(level, "\n".join(part)) for level, part in passages]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
