@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.llm import superminhash, words
@@ -76,9 +76,9 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, short_texts: bool) -> I
                               superminhash.sketch(low).tobytes())
             prints.append(name), bands.append(seen[name][0]), sketches.append(seen[name][1])
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()),
+            batch.column("doc_id"), batch.column("document"), pa.array([len(own) for own in sets], pa.int64()),
             pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-            names=["doc_id", "n_shingles", "fingerprint", "bands", "sketch"])
+            names=["doc_id", "document", "n_shingles", "fingerprint", "bands", "sketch"])
 
 
 def in_block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
@@ -148,7 +148,7 @@ def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
             if len(alike):
                 labels = _joined(labels, alike, alike + shift)
             shift += 1
-        yield _links(table.column("doc_id").to_numpy(), labels)
+        yield _links(table.column("vertex").to_numpy(), labels)
 
 
 def _links(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
@@ -160,7 +160,7 @@ def _links(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Link the members of each region whose full sets are similar enough."""
     for table, starts in _whole_groups(batches, ["region", "i", "j"]):
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("vertex").to_numpy()
         sets = [np.frombuffer(own, np.uint64) for own in table.column("shingles").to_pylist()]
         for start, end in zip(starts, np.append(starts[1:], len(ids))):
             yield _links(ids[start:end], _linked_sets(sets[start:end], percent))
@@ -196,8 +196,49 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, short_texts: bool) -> I
     for batch in words.slices(batches, "text"):
         sets = shingle_sets(batch.column("text"), width, short_texts)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("region"), pa.array([own.tobytes() for own in sets], pa.binary())],
-            names=["doc_id", "region", "shingles"])
+            [batch.column("vertex"), batch.column("region"), pa.array([own.tobytes() for own in sets], pa.binary())],
+            names=["vertex", "region", "shingles"])
+
+
+def _document() -> Column:
+    """Names a row by its doc_id and text, as a doc_id may be missing or stand for several texts."""
+    return F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))))
+
+
+def _grouped(documents: DataFrame, shingle_words: int, percent: int, short_texts: bool) -> DataFrame:
+    """The rows of near_copy_groups, with the name of each as ``document``."""
+    texts = documents.select("doc_id", _document().alias("document"), "text")
+    signed = (texts.mapInArrow(functools.partial(_sign, width=shingle_words, short_texts=short_texts),
+                               "doc_id long, document string, n_shingles long, fingerprint binary, bands array<long>, sketch binary")
+              .checkpoint())
+    classes = (signed.where("fingerprint is not null").groupBy("fingerprint")
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document")).alias("first"),
+                    F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+               .withColumn("vertex", F.monotonically_increasing_id())
+               .checkpoint())
+    buckets = in_block_pairs(classes.select("vertex", F.explode("bands").alias("key")), "key", "vertex")
+    alike = (buckets.join(classes.select("vertex", "sketch"), "vertex")
+             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+             .select("key", "i", "j", "vertex", "sketch")
+             .mapInArrow(functools.partial(_similar, least=percent / 100 - SKETCH_MARGIN), "a long, b long"))
+    regions = (connected_components(alike).withColumnRenamed("component", "region")
+               .join(classes.select("vertex", "first.document"), "vertex"))
+    sets = (texts.select("document", "text").join(regions, "document").dropDuplicates(["document"])
+            .mapInArrow(functools.partial(_sets, width=shingle_words, short_texts=short_texts),
+                        "vertex long, region long, shingles binary"))
+    links = (in_block_pairs(sets.checkpoint(), "region", "vertex")
+             .repartition("region", "i", "j").sortWithinPartitions("region", "i", "j")
+             .select("region", "i", "j", "vertex", "shingles")
+             .mapInArrow(functools.partial(_confirmed, percent=percent), "a long, b long"))
+    groups = connected_components(links)
+    by_class = (classes.select("fingerprint", "vertex", "first").join(groups, "vertex", "left")
+                .withColumn("component", F.coalesce("component", "vertex")))
+    kept = by_class.groupBy("component").agg(F.min("first").alias("kept"))
+    by_class = by_class.select("fingerprint", "component").join(kept, "component").select("fingerprint", "kept")
+    return (signed.select("doc_id", "document", "n_shingles", "fingerprint").join(by_class, "fingerprint", "left")
+            .select("doc_id", "document", "n_shingles",
+                    F.when(F.col("kept").isNull(), F.col("doc_id")).otherwise(F.col("kept.doc_id")).alias("component_id"),
+                    F.coalesce(F.col("document") == F.col("kept.document"), F.lit(True)).alias("kept")))
 
 
 def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -207,41 +248,23 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     Two documents are linked if their sets of ``shingle_words``-word shingles
     (A-Z lower-cased) have ``100 * intersection >= percent * union``; a group is
     everything that links connect.  Reads ``doc_id`` and ``text``; other columns
-    are ignored.  Returns one row per distinct ``doc_id``:
+    are ignored.  Returns one row per row:
 
     - ``n_shingles``: size of the document's set,
     - ``component_id``: the smallest doc_id of its group, its own if alone,
-    - ``kept``: whether it is that one.
+    - ``kept``: whether it is that one; of its texts, if it has several in the group, one is kept.
 
     A null text, or one without words, has an empty set and is linked with
     nothing; a text with fewer words than a shingle is one shingle as a whole,
-    or, without ``short_texts``, an empty set.  Of rows with the same doc_id the
-    greatest text counts.  Rows without a doc_id are left out.
+    or, without ``short_texts``, an empty set.  Different texts
+    with the same doc_id are documents of their own, and so are texts without one;
+    a group of only such has a null component_id.
     """
-    texts = documents.select("doc_id", "text").where("doc_id is not null")
-    signed = (texts.mapInArrow(functools.partial(_sign, width=shingle_words, short_texts=short_texts),
-                               "doc_id long, n_shingles long, fingerprint binary, bands array<long>, sketch binary")
-              .checkpoint())
-    classes = (signed.where("fingerprint is not null").groupBy("fingerprint")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-               .checkpoint())
-    buckets = in_block_pairs(classes.select("doc_id", F.explode("bands").alias("key")), "key", "doc_id")
-    alike = (buckets.join(classes.select("doc_id", "sketch"), "doc_id")
-             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-             .select("key", "i", "j", "doc_id", "sketch")
-             .mapInArrow(functools.partial(_similar, least=percent / 100 - SKETCH_MARGIN), "a long, b long"))
-    regions = connected_components(alike).select(F.col("vertex").alias("doc_id"), F.col("component").alias("region"))
-    sets = (texts.join(regions, "doc_id")
-            .mapInArrow(functools.partial(_sets, width=shingle_words, short_texts=short_texts),
-                        "doc_id long, region long, shingles binary"))
-    links = (in_block_pairs(sets.checkpoint(), "region", "doc_id")
-             .repartition("region", "i", "j").sortWithinPartitions("region", "i", "j")
-             .select("region", "i", "j", "doc_id", "shingles")
-             .mapInArrow(functools.partial(_confirmed, percent=percent), "a long, b long"))
-    groups = connected_components(links)
-    by_class = (classes.select("fingerprint", F.col("doc_id").alias("vertex"))
-                .join(groups, "vertex", "left")
-                .select("fingerprint", F.coalesce("component", "vertex").alias("component_id")))
-    return (signed.select("doc_id", "n_shingles", "fingerprint").join(by_class, "fingerprint", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    return _grouped(documents, shingle_words, percent, short_texts).drop("document")
+
+
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """The documents that near_copy_groups keeps, each once, with all their columns."""
+    kept = _grouped(documents, 5, 80, True).where("kept").select("document")
+    return (documents.withColumn("document", _document()).join(kept, "document", "left_semi")
+            .dropDuplicates(["document"]).select(documents.columns))
