@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm import bpe, mixing, near_copies, neighbours, quality, secrets, sharding, token_files
+from listing_lake.llm.fill_in_middle import fill_in_middle, restored_text
 from listing_lake.llm.main_text import extract_main_text
 from listing_lake.session import read_table, run_dir, shared_dir
 
@@ -85,3 +86,11 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document."""
     return secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def middles_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two line ends with its middle moved last; digests of that and of the text put together again."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"), "line", seed=7)
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))

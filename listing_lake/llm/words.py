@@ -8,6 +8,7 @@ Arrow buffer of a text column, without a Python object per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ import pyarrow as pa
 
 # Bytes of text that one round of whole-array work takes; a longer text is taken alone, whole.
 SLICE_BYTES = 1 << 20
+# Spans of more bytes are hashed by a digest: sums of powers meet on some regular strings from 1,024 bytes on.
+SUMMED_BYTES = 256
 
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
@@ -133,6 +136,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
     One running sum of keyed bytes times powers serves all ranges: a range's
     part of the sum, divided by the power at its start, depends on its bytes only.
+    Ranges of more than SUMMED_BYTES take a BLAKE2 digest instead.
     """
     global _powers, _inverses
     n = len(data)
@@ -141,7 +145,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         _powers, _inverses = _powers_of(_BASE, room), _powers_of(pow(_BASE, -1, 1 << 64), room)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_KEYS[data] * _powers[:n], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    hashes = mixed((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > SUMMED_BYTES).tolist():
+        digest = hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def shingles_of(hashes: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
