@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm import bpe, mixing, near_copies, neighbours, quality, secrets, sharding, token_files
 from listing_lake.llm.fill_in_middle import fill_in_middle, restored_text
+from listing_lake.llm.licenses import scan_licenses
 from listing_lake.llm.main_text import extract_main_text
 from listing_lake.session import read_table, run_dir, shared_dir
 
@@ -94,3 +95,16 @@ def middles_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or copied in every document, and where fixed phrases name them."""
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda match: match["label"]))), ",")
+
+    phrases = F.filter("matches", lambda match: match["is_phrase"])
+    first_words = F.transform(phrases, lambda match: match["first_word"])
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(first_words).alias("first_word"),
+        F.array_max(first_words).alias("last_word"), listed(phrases).alias("base_labels"), listed(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda match: match["share"])), F.lit(0.0)).alias("score"))
