@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm import bpe, mixing, near_copies, neighbours, quality, secrets, sharding, token_files
+from listing_lake.llm.collocations import find_collocations
 from listing_lake.llm.fill_in_middle import fill_in_middle, restored_text
 from listing_lake.llm.licenses import scan_licenses
 from listing_lake.llm.main_text import extract_main_text
@@ -108,3 +109,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(first_words).alias("first_word"),
         F.array_max(first_words).alias("last_word"), listed(phrases).alias("base_labels"), listed(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda match: match["share"])), F.lit(0.0)).alias("score"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    shared_dir(spark)
+    return find_collocations(read_table(spark, data_dir, "documents"))
