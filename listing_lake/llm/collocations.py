@@ -33,7 +33,7 @@ SAMPLE_SHARE, SAMPLE_TIMES = 0.125, 2
 # Bits of the filter as a power of two, and where in a phrase's hash the places of its bits begin.
 FILTER_POWER, FILTER_SHIFTS = 27, (0, 18, 37)
 # Text counted at once, in bytes.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 2 << 20
 # Copies of the counts of parts, so that the phrases with one common word spread over as many tasks.
 SPREAD = 16
 
@@ -52,9 +52,13 @@ class PhraseFilter:
         rows = (names.select(F.explode(places).alias("place"))
                 .groupBy(F.shiftright("place", 6).cast("int").alias("block"))
                 .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")).toArrow())
-        blocks = np.zeros(1 << (FILTER_POWER - 6), np.uint64)
-        blocks[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-        return cls(blocks)
+        found = cls.none()
+        found.blocks[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+        return found
+
+    @classmethod
+    def none(cls) -> PhraseFilter:
+        return cls(np.zeros(1 << (FILTER_POWER - 6), np.uint64))
 
     def __or__(self, other: PhraseFilter) -> PhraseFilter:
         return PhraseFilter(self.blocks | other.blocks)
@@ -105,70 +109,84 @@ class _Words:
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
-def _sampled(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+def _border(seen: _Words, longest: int, proposed: PhraseFilter | None,
+            before: PhraseFilter | None) -> Iterator[tuple[int, np.ndarray]]:
+    """Per size, the hashes of all phrases whose parts are all ``proposed``, except for those
+    whose parts all were ``before``; every phrase if nothing is proposed yet."""
+    shorter = None
+    for size in range(1, longest + 1):
+        names, chosen = seen.phrases(size)
+        if size > 1 and proposed:
+            known = proposed.holds(shorter)
+            chosen &= known[:-1] & known[1:]
+            if before:
+                known = before.holds(shorter)
+                chosen &= ~(known[:-1] & known[1:])
+        shorter = names
+        if size > 1 or not before:  # all words are in the first border
+            yield size, names[chosen]
+
+
+def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: PhraseFilter | None = None,
+             before: PhraseFilter | None = None) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches, "text", COUNTED_BYTES):
-        seen = _Words(batch)
-        for size in range(1, longest):
-            names, whole = seen.phrases(size)
-            names, times = np.unique(names[whole], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(times)], names=["name", "times"])
+        for size, names in _border(_Words(batch), longest, proposed, before):
+            names, times = np.unique(names, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), size, np.int32)), pa.array(names.view(np.int64)), pa.array(times)],
+                                             names=["size", "name", "times"])
+
+
+def _outside(batches: Iterator[pa.RecordBatch], proposed: PhraseFilter) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(~proposed.holds(batch.column("name").to_numpy().view(np.uint64))))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: PhraseFilter,
-             before: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
-    """Count phrases whose parts are all ``proposed``, except for those whose parts all were ``before``."""
+def _spelled(batches: Iterator[pa.RecordBatch], longest: int, frequent: PhraseFilter) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches, "text", COUNTED_BYTES):
         seen = _Words(batch)
-        for size in range(0 if before is None else 2, longest + 1):
-            if not size:  # all words of a language
-                _, first, times = np.unique(seen.langs.indices.to_numpy()[seen.text], return_index=True, return_counts=True)
-                names, strings = np.zeros(len(first), np.int64), pa.array([""] * len(first), pa.string())
-            else:
+        for size in range(longest + 1):
+            if size:
                 names, chosen = seen.phrases(size)
-                if size > 1:
-                    shorter, _ = seen.phrases(size - 1)
-                    known = proposed.holds(shorter)
-                    chosen &= known[:-1][:len(names)] & known[1:][:len(names)]
-                    if before is not None:
-                        was_known = before.holds(shorter)
-                        chosen &= ~(was_known[:-1][:len(names)] & was_known[1:][:len(names)])
                 at = np.flatnonzero(chosen)
-                names, first, times = np.unique(names[at], return_index=True, return_counts=True)
+                at = at[frequent.holds(names[at])]
+                _, first, times = np.unique(names[at], return_index=True, return_counts=True)
                 first = at[first]
-                names, strings = names.view(np.int64), seen.strings(first, size)
-            yield pa.RecordBatch.from_arrays(
-                [seen.langs.take(pa.array(seen.text[first])).cast(pa.string()), pa.array(np.full(len(first), size, np.int32)), strings,
-                 pa.array(names), pa.array(times)], names=["lang", "size", "phrase", "name", "times"])
-
-
-def _outside(batches: Iterator[pa.RecordBatch], proposed: PhraseFilter) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(pa.array(~proposed.holds(batch.column("name").to_numpy().view(np.uint64))))
+                phrases = seen.strings(first, size)
+            else:  # all words of a language
+                _, first, times = np.unique(seen.langs.indices.to_numpy()[seen.text], return_index=True, return_counts=True)
+                phrases = pa.array([""] * len(first), pa.string())
+            langs = seen.langs.take(pa.array(seen.text[first])).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(first), size, np.int32)), phrases, pa.array(times)],
+                                             names=["lang", "size", "phrase", "times"])
 
 
 def frequent_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
-    Returns ``lang``, ``size`` (words), ``phrase``, ``name`` (its hash) and ``times``; a row of size 0
-    holds the number of all words of a language.
+    Returns ``lang``, ``size`` (words), ``phrase`` and ``times``; a row of size 0 holds the number of
+    all words of a language.  Borders are counted by hash, which moves little; the frequent phrases are
+    then counted by their text.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    sampled = (texts.sample(SAMPLE_SHARE, seed=0)
-               .mapInArrow(functools.partial(_sampled, longest=longest), "name long, times long")
-               .groupBy("name").agg(F.sum("times").alias("times")).where(F.col("times") >= SAMPLE_TIMES))
-    proposed, before, found = PhraseFilter.of(sampled), None, None
+
+    def counted(rows: DataFrame, longest: int, least: int, **border: PhraseFilter | None) -> DataFrame:
+        return (rows.mapInArrow(functools.partial(_counted, longest=longest, **border), "size int, name long, times long")
+                .groupBy("size", "name").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("size", "name"))
+
+    before, proposed = None, PhraseFilter.of(counted(texts.sample(SAMPLE_SHARE, seed=0), longest - 1, SAMPLE_TIMES))
+    frequent = PhraseFilter.none()
     while True:
-        counted = (texts.mapInArrow(functools.partial(_counted, longest=longest, proposed=proposed, before=before),
-                                    "lang string, size int, phrase string, name long, times long")
-                   .groupBy("lang", "size", "phrase").agg(F.min("name").alias("name"), F.sum("times").alias("times"))
-                   .where((F.col("times") >= least) | (F.col("size") == 0)).checkpoint())
-        found = counted if found is None else found.unionByName(counted)
-        missed = (counted.where(F.col("size").between(1, longest - 1)).select("name")
-                  .mapInArrow(functools.partial(_outside, proposed=proposed), "name long"))
-        grown = PhraseFilter.of(missed)
-        if not grown.blocks.any():
-            return found
-        proposed, before = proposed | grown, proposed
+        found = counted(texts, longest, least, proposed=proposed, before=before).checkpoint()
+        frequent |= PhraseFilter.of(found)
+        missed = PhraseFilter.of(found.where(F.col("size") < longest).select("name")
+                                 .mapInArrow(functools.partial(_outside, proposed=proposed), "name long"))
+        if not missed.blocks.any():
+            break
+        before, proposed = proposed, proposed | missed
+    return (texts.mapInArrow(functools.partial(_spelled, longest=longest, frequent=frequent),
+                             "lang string, size int, phrase string, times long")
+            .groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times"))
+            .where((F.col("times") >= least) | (F.col("size") == 0)).checkpoint())
 
 
 def find_collocations(documents: DataFrame, least: int = 10, longest: int = 3, top: int = 2000,
