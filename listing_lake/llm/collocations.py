@@ -31,7 +31,7 @@ NO_LANGUAGE = "und"
 # Share of documents in the sample, and how often a phrase must occur there to be proposed.
 SAMPLE_SHARE, SAMPLE_TIMES = 0.125, 2
 # Bits of the filter as a power of two, and where in a phrase's hash the places of its bits begin.
-FILTER_POWER, FILTER_SHIFTS = 27, (0, 18, 37)
+FILTER_POWER, FILTER_SHIFTS = 26, (0, 19, 38)
 # Text counted at once, in bytes.
 COUNTED_BYTES = 2 << 20
 # Copies of the counts of parts, so that the phrases with one common word spread over as many tasks.
@@ -44,6 +44,12 @@ class PhraseFilter:
     def __init__(self, blocks: np.ndarray):
         self.blocks = blocks
 
+    def __getstate__(self) -> bytes:
+        return pa.compress(self.blocks.tobytes(), "zstd", asbytes=True)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.blocks = np.frombuffer(pa.decompress(packed, 1 << (FILTER_POWER - 3), "zstd"), np.uint64)
+
     @classmethod
     def of(cls, names: DataFrame) -> PhraseFilter:
         """The filter of a column ``name`` of hashes."""

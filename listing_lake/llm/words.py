@@ -29,8 +29,6 @@ _LETTERS = np.isin(np.arange(256) & 0xDF, np.arange(65, 91)) & (np.arange(256) <
 
 _BYTE_KEYS = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, dtype=np.uint64)
-_inverses = np.ones(1, dtype=np.uint64)
 
 
 class Texts(NamedTuple):
@@ -131,6 +129,24 @@ def _powers_of(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+class _Powers:
+    """Powers of the base and their inverses, as many as were needed so far.  Tasks make their own."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return _Powers, ()
+
+    def reach(self, count: int) -> None:
+        if len(self.up) < count:
+            room = max(count, 2 * SLICE_BYTES)
+            self.up, self.down = _powers_of(_BASE, room), _powers_of(pow(_BASE, -1, 1 << 64), room)
+
+
+_powers = _Powers()
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range: equal bytes hash alike wherever they stand.
 
@@ -138,14 +154,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     part of the sum, divided by the power at its start, depends on its bytes only.
     Ranges of more than SUMMED_BYTES take a BLAKE2 digest instead.
     """
-    global _powers, _inverses
     n = len(data)
-    if len(_powers) < n + 1:
-        room = max(n + 1, 2 * SLICE_BYTES)
-        _powers, _inverses = _powers_of(_BASE, room), _powers_of(pow(_BASE, -1, 1 << 64), room)
+    _powers.reach(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * _powers[:n], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(_BYTE_KEYS[data] * _powers.up[:n], out=sums[1:])
+    hashes = mixed((sums[ends] - sums[starts]) * _powers.down[starts] + (ends - starts).astype(np.uint64))
     for i in np.flatnonzero(ends - starts > SUMMED_BYTES).tolist():
         digest = hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest()
         hashes[i] = int.from_bytes(digest, "little")
