@@ -3,8 +3,8 @@
 Phrases are mined as Toivonen did.  A sample proposes phrases that may be frequent.
 One pass over all documents counts these and their negative border exactly: every
 phrase whose parts are all proposed.  If one of the border turns out frequent, longer
-phrases may have been missed; it joins the proposed ones, and a further pass counts
-the phrases that this adds.  That ends when no frequent phrase is left outside.
+phrases may have been missed; a further pass counts the phrases that this adds, and
+those that they may add in turn, so that no frequent phrase is left outside.
 
 Proposed phrases are kept as bits of a fixed number (a Bloom filter), so what goes to
 every executor does not grow with the corpus.  A phrase found there by mistake is
@@ -58,16 +58,9 @@ class PhraseFilter:
         rows = (names.select(F.explode(places).alias("place"))
                 .groupBy(F.shiftright("place", 6).cast("int").alias("block"))
                 .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")).toArrow())
-        found = cls.none()
-        found.blocks[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-        return found
-
-    @classmethod
-    def none(cls) -> PhraseFilter:
-        return cls(np.zeros(1 << (FILTER_POWER - 6), np.uint64))
-
-    def __or__(self, other: PhraseFilter) -> PhraseFilter:
-        return PhraseFilter(self.blocks | other.blocks)
+        blocks = np.zeros(1 << (FILTER_POWER - 6), np.uint64)
+        blocks[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+        return cls(blocks)
 
     def holds(self, names: np.ndarray) -> np.ndarray:
         found = np.ones(len(names), bool)
@@ -115,46 +108,33 @@ class _Words:
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
-def _border(seen: _Words, longest: int, proposed: PhraseFilter | None,
-            before: PhraseFilter | None) -> Iterator[tuple[int, np.ndarray]]:
-    """Per size, the hashes of all phrases whose parts are all ``proposed``, except for those
-    whose parts all were ``before``; every phrase if nothing is proposed yet."""
-    shorter = None
-    for size in range(1, longest + 1):
-        names, chosen = seen.phrases(size)
-        if size > 1 and proposed:
-            known = proposed.holds(shorter)
-            chosen &= known[:-1] & known[1:]
-            if before:
-                known = before.holds(shorter)
-                chosen &= ~(known[:-1] & known[1:])
-        shorter = names
-        if size > 1 or not before:  # all words are in the first border
-            yield size, names[chosen]
-
-
-def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: PhraseFilter | None = None,
-             before: PhraseFilter | None = None) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], longest: int, proposed: PhraseFilter | None = None) -> Iterator[pa.RecordBatch]:
+    """Count, by hash, all phrases whose parts are ``proposed``; every phrase if nothing is proposed yet."""
     for batch in words.slices(batches, "text", COUNTED_BYTES):
-        for size, names in _border(_Words(batch), longest, proposed, before):
-            names, times = np.unique(names, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), size, np.int32)), pa.array(names.view(np.int64)), pa.array(times)],
-                                             names=["size", "name", "times"])
-
-
-def _outside(batches: Iterator[pa.RecordBatch], proposed: PhraseFilter) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(pa.array(~proposed.holds(batch.column("name").to_numpy().view(np.uint64))))
-
-
-def _spelled(batches: Iterator[pa.RecordBatch], longest: int, frequent: PhraseFilter) -> Iterator[pa.RecordBatch]:
+        seen, known = _Words(batch), None
+        for size in range(1, longest + 1):
+            names, chosen = seen.phrases(size)
+            if known is not None:
+                chosen &= known[:-1] & known[1:]
+            known = proposed.holds(names) if proposed and size < longest else None
+            names, times = np.unique(names[chosen], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(times)], names=["name", "times"])
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], longest: int, proposed: PhraseFilter,
+             frequent: PhraseFilter) -> Iterator[pa.RecordBatch]:
+    """Count, by text, the ``frequent`` phrases and those that these add to the border of the ``proposed`` ones."""
     for batch in words.slices(batches, "text", COUNTED_BYTES):
-        seen = _Words(batch)
+        seen, possible, counted = _Words(batch), None, None
         for size in range(longest + 1):
             if size:
                 names, chosen = seen.phrases(size)
-                at = np.flatnonzero(chosen)
-                at = at[frequent.holds(names[at])]
+                found = frequent.holds(names)
+                if size > 1:
+                    # parts that are counted in this very pass may turn out frequent too, so no further pass is needed
+                    found |= possible[:-1] & possible[1:] & ~(counted[:-1] & counted[1:])
+                possible, counted = found & chosen, proposed.holds(names)
+                at = np.flatnonzero(possible)
                 _, first, times = np.unique(names[at], return_index=True, return_counts=True)
                 first = at[first]
                 phrases = seen.strings(first, size)
@@ -170,26 +150,18 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int) -> DataFram
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
     Returns ``lang``, ``size`` (words), ``phrase`` and ``times``; a row of size 0 holds the number of
-    all words of a language.  Borders are counted by hash, which moves little; the frequent phrases are
+    all words of a language.  The border is counted by hash, which moves little; frequent phrases are
     then counted by their text.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
 
-    def counted(rows: DataFrame, longest: int, least: int, **border: PhraseFilter | None) -> DataFrame:
-        return (rows.mapInArrow(functools.partial(_counted, longest=longest, **border), "size int, name long, times long")
-                .groupBy("size", "name").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("size", "name"))
-
-    before, proposed = None, PhraseFilter.of(counted(texts.sample(SAMPLE_SHARE, seed=0), longest - 1, SAMPLE_TIMES))
-    frequent = PhraseFilter.none()
-    while True:
-        found = counted(texts, longest, least, proposed=proposed, before=before).checkpoint()
-        frequent |= PhraseFilter.of(found)
-        missed = PhraseFilter.of(found.where(F.col("size") < longest).select("name")
-                                 .mapInArrow(functools.partial(_outside, proposed=proposed), "name long"))
-        if not missed.blocks.any():
-            break
-        before, proposed = proposed, proposed | missed
-    return (texts.mapInArrow(functools.partial(_spelled, longest=longest, frequent=frequent),
+    def counted(rows: DataFrame, longest: int, least: int, proposed: PhraseFilter | None = None) -> PhraseFilter:
+        return PhraseFilter.of(rows.mapInArrow(functools.partial(_counted, longest=longest, proposed=proposed), "name long, times long")
+                               .groupBy("name").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
+
+    proposed = counted(texts.sample(SAMPLE_SHARE, seed=0), longest - 1, SAMPLE_TIMES)
+    frequent = counted(texts, longest, least, proposed)
+    return (texts.mapInArrow(functools.partial(_spelled, longest=longest, proposed=proposed, frequent=frequent),
                              "lang string, size int, phrase string, times long")
             .groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times"))
             .where((F.col("times") >= least) | (F.col("size") == 0)).checkpoint())
