@@ -34,8 +34,6 @@ SAMPLE_SHARE, SAMPLE_TIMES = 0.125, 2
 FILTER_POWER, FILTER_SHIFTS = 26, (0, 19, 38)
 # Text counted at once, in bytes.
 COUNTED_BYTES = 2 << 20
-# Copies of the counts of parts, so that the phrases with one common word spread over as many tasks.
-SPREAD = 16
 
 
 class PhraseFilter:
@@ -184,14 +182,12 @@ def find_collocations(documents: DataFrame, least: int = 10, longest: int = 3, t
     phrases = counts.where("size > 0").select("lang", "size", "phrase", F.col("times").alias("a"))
     candidates = phrases.where("size > 1")
 
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(SPREAD))
-    parts = phrases.where(F.col("size") < longest).select(
-        "lang", F.col("phrase").alias("part"), F.col("a").alias("times"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt"))
-    cuts = (candidates.withColumn("cut", F.explode(F.expr("sequence(1, size - 1)"))).withColumn("salt", salt)
+    parts = phrases.where(F.col("size") < longest).select("lang", F.col("phrase").alias("part"), F.col("a").alias("times"))
+    cuts = (candidates.withColumn("cut", F.explode(F.expr("sequence(1, size - 1)")))
             .withColumn("first", F.expr("substring_index(phrase, ' ', cut)"))
             .withColumn("rest", F.expr("substring_index(phrase, ' ', cut - size)"))
-            .join(parts.select("lang", "salt", F.col("part").alias("first"), F.col("times").alias("l")), ["lang", "salt", "first"])
-            .join(parts.select("lang", "salt", F.col("part").alias("rest"), F.col("times").alias("r")), ["lang", "salt", "rest"])
+            .join(parts.select("lang", F.col("part").alias("first"), F.col("times").alias("l")), ["lang", "first"])
+            .join(parts.select("lang", F.col("part").alias("rest"), F.col("times").alias("r")), ["lang", "rest"])
             # decimals of 38 digits hold these products exactly
             .withColumn("score", F.expr("1000000 * CAST(a AS DECIMAL(38, 0)) * a div (CAST(l AS DECIMAL(38, 0)) * r)")))
     scored = (cuts.groupBy("lang", "phrase", "size", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
