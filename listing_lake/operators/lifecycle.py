@@ -125,7 +125,7 @@ def _days_seen(raw: DataFrame) -> DataFrame:
                                             F.min("price").alias("day_price"))
 
 
-def _lifespans(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def lifespans(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per URL: area, district and price of the kept sighting (its earliest day's
     best one, as curation keeps it) with the raw columns named in ``carry``, and
     the first and last day it was seen.  One grouping, combined before its shuffle."""
@@ -147,7 +147,7 @@ def district_absorption(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -> Da
     before the latest crawl day (the district is the kept sighting's)."""
     latest = raw.select(F.max("date")).scalar()
     gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
-    spans = _lifespans(raw).withColumn("exit_date", F.when(gone, F.col("last_date")))
+    spans = lifespans(raw).withColumn("exit_date", F.when(gone, F.col("last_date")))
     # each listing is one row for its entry and, once gone, one for its exit
     events = (spans.select("district", F.explode(F.array(
         F.struct(F.col("first_date").alias("day"), F.lit(True).alias("entry")),
@@ -191,7 +191,7 @@ def district_time_on_market(raw: DataFrame, gone_after: int = EXIT_AFTER_DAYS) -
     exact quartiles and mean of their days on market, first to last valid
     sighting inclusive."""
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(raw)
+    spans = lifespans(raw)
     gone = F.datediff(F.try_to_date(latest), F.try_to_date(F.col("last_date"))) > gone_after
     on_market = (spans.where(gone).select(
         "district", (F.datediff(F.try_to_date(F.col("last_date")),
@@ -222,7 +222,7 @@ def agent_concentration(raw: DataFrame, top: int = TOP_TEMPLATES) -> DataFrame:
     top-``top`` filter Spark applies within each task before the shuffle, so a
     district with very many templates still ships only ``top`` rows per task.
     """
-    listings = _lifespans(raw, ("title",)).select(
+    listings = lifespans(raw, ("title",)).select(
         "district", F.regexp_replace("title", "[0-9]+", "#").alias("template"))
     counted = listings.groupBy("district", "template").agg(F.count(F.lit(1)).alias("n"))
     ranked = counted.withColumn("rank", F.row_number().over(
@@ -249,7 +249,7 @@ def repost_detection(raw: DataFrame, within_days: int = REPOST_WITHIN_DAYS) -> D
     day looks back at the latest last day before it, so no pairs are formed.
     Listings without a title are left out, since they identify nothing.
     """
-    listings = _lifespans(raw, ("title",)).where(F.trim("title") != "")
+    listings = lifespans(raw, ("title",)).where(F.trim("title") != "")
     # on one day, first sightings come before last ones: a repost starts after the earlier listing's last day
     events = listings.select("url", *FINGERPRINT, "first_date", F.explode(F.array(
         F.struct(F.col("first_date").alias("day"), F.lit(None).cast("string").alias("left"), F.col("url").alias("came")),
@@ -302,7 +302,7 @@ def price_band_turnover(raw: DataFrame, within_days: int = SOLD_WITHIN_DAYS,
     the latest crawl day count, so every outcome is observable.
     """
     latest = raw.select(F.max("date")).scalar()
-    spans = _lifespans(raw)
+    spans = lifespans(raw)
     first, last = F.try_to_date(F.col("first_date")), F.try_to_date(F.col("last_date"))
     observable = F.datediff(F.try_to_date(latest), first) >= within_days + gone_after
     gone = F.datediff(F.try_to_date(latest), last) > gone_after

@@ -72,6 +72,9 @@ def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
 def url_variant_groups(raw: DataFrame) -> DataFrame:
     """URLs that differ from another only by letter case or query string.
 
+    Letters are lower-cased one by one; the two that ``lower`` treats by context
+    or turns into two characters are replaced before.
+
     Variants are counted per base and joined back rather than counted by a
     window: a listing linked with a different query string from every page can
     have very many variants, and a skewed join can be split where a window
@@ -79,7 +82,7 @@ def url_variant_groups(raw: DataFrame) -> DataFrame:
     """
     per_url = (raw.where(has_url(F.col("url")))
                .groupBy("url").agg(F.count(F.lit(1)).alias("rows"))
-               .withColumn("base", F.lower(F.substring_index(F.col("url"), "?", 1))))
+               .withColumn("base", F.lower(F.translate(F.substring_index(F.col("url"), "?", 1), "İΣ", "iσ"))))
     shared = (per_url.groupBy("base").agg(F.count(F.lit(1)).alias("variants"))
               .where(F.col("variants") > 1))
     return per_url.join(shared, "base").select("url", "base", "variants", "rows")

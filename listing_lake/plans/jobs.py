@@ -16,7 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import curate, lifecycle, market, merge, monitoring, parsers, recover, valuation
+from listing_lake.operators import curate, lifecycle, market, merge, monitoring, parsers, recover, timeline, valuation
+from listing_lake.plans import dashboard
+from listing_lake.plans.bucketed import bucketed_publish as _bucketed_publish
 from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publish
 from listing_lake.plans.ingest import ingest_daily_snapshots as _ingest
 from listing_lake.plans.transform import audited_publish as _audited_publish
@@ -511,3 +513,32 @@ def sql_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     name, _ = _published_history(spark, data_dir, "serving")
     return serve_sql(spark, name, DISTRICT_DASHBOARD_SQL, {"min_area": 0})
 
+
+# Listings over time, and figures kept between days
+
+def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing on every day it was crawled, with the asking price last known by then."""
+    return timeline.price_as_of(_raw(spark, data_dir), _history(spark, data_dir))
+
+
+def sale_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, the share of listings still on the market after each number of days."""
+    return timeline.sale_survival(_raw(spark, data_dir))
+
+
+def bucketed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows merged into the published history, rewriting only the buckets that gain listings."""
+    name, work = _published_history(spark, data_dir, "buckets")
+    return _bucketed_publish(spark, _raw(spark, data_dir), name, f"{work}/table")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing counts per district and price band, kept current after each crawl day."""
+    raw, history = _raw(spark, data_dir), _history(spark, data_dir)
+    new = merge.new_listings(curate.curate_listings(raw), history)
+    return dashboard.refresh_dashboard(spark, run_dir(spark, "dashboard"), history, new, raw.select("date"))
+
+
+def price_sketch_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles of 30 days at a time, from one stored summary per district and day."""
+    return dashboard.price_sketch_store(spark, f"{run_dir(spark, 'price-sketches')}/days", _raw(spark, data_dir))

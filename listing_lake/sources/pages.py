@@ -51,8 +51,10 @@ PAGE_STATS_SCHEMA = StructType([
 def _spread(pages: DataFrame) -> DataFrame:
     """Spread pages over tasks before parsing, which is far slower than moving
     their HTML.  Page ids are unique, so hashing them spreads pages evenly and,
-    unlike a round-robin split, needs no local sort to be retry-safe."""
-    return pages.repartition("page_id")
+    unlike a round-robin split, needs no local sort to be retry-safe.  The number
+    of tasks is given, since adaptive execution would merge them by their size."""
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(tasks, "page_id")
 
 
 def extract_cards(pages: DataFrame, layout: CardLayout = LISTING_SITE) -> DataFrame:

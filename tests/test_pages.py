@@ -242,3 +242,8 @@ def test_no_break_spaces_are_stripped(spark):
             '<div class="ct_kt">KT:  5x10m </div></div>')
     row = extract(spark, card).collect()[0]
     assert (row.price, row.dimensions) == ("5 tỷ", "5x10m")
+
+
+def test_pages_are_parsed_in_as_many_tasks_as_asked_for(spark, data_root):
+    few = spark.read.parquet(f"{data_root}/sf0.001/listing_pages.parquet")
+    assert pages.extract_cards(few).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

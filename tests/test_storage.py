@@ -13,7 +13,7 @@ from listing_lake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PAGE_SCHEMA, R
 from listing_lake.sources import pages
 from listing_lake.sources.catalog import conform, read_table, register_table, replace_table
 from listing_lake.sources.raw_zone import scan_snapshots, write_snapshots
-from listing_lake.streaming.increment import daily_increment
+from listing_lake.streaming.increment import daily_increment, folded_through
 from listing_lake.streaming.page_stream import page_extract_stream
 
 
@@ -272,6 +272,25 @@ def test_every_micro_batch_is_published_once(spark, data_root, scratch):
     assert multiset(spark.table(name)) == before
 
 
+def test_no_clock_and_no_second_stream_skips_a_batch(spark, data_root, scratch):
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    days = sorted(r[0] for r in raw.select("date").distinct().collect())[:6]
+    zone, name = f"{scratch}/raw", table_name()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]} LOCATION '{scratch}/ns'")
+    land_by_day(raw, zone, days[:3])
+    daily_increment(spark, zone, name, f"{scratch}/table", f"{scratch}/work")
+    # what is folded in is told by the checkpoint's numbers, which a clock can't turn back
+    assert list(folded_through(spark, name).values()) == [0]
+    land_by_day(raw, zone, days[3:5])
+    daily_increment(spark, zone, name, f"{scratch}/table", f"{scratch}/work")
+    assert list(folded_through(spark, name).values()) == [1]
+    land_by_day(raw, zone, days[5:])
+    daily_increment(spark, zone, name, f"{scratch}/table", f"{scratch}/other-work")   # a new stream starts at 0 again
+    assert sorted(folded_through(spark, name).values()) == [0, 1]
+    expected = curate.curate_listings(raw.where(F.col("date").isin(days)))
+    assert multiset(spark.table(name).select("url")) == multiset(expected.select("url"))
+
+
 def test_streams_read_a_file_and_a_folder_alike(spark, data_root, scratch):
     from listing_lake.plans import jobs
     for table, schema in (("raw_listings", RAW_SCHEMA), ("listing_history", CURATED_SCHEMA), ("listing_pages", PAGE_SCHEMA)):
