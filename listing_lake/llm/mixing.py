@@ -53,7 +53,7 @@ def _uniform(*key: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*key), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often each document is in the mix.
 
     Reads ``doc_id``, ``source`` and ``text``, and from ``weights`` a ``doc_id``
@@ -63,15 +63,17 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0) -> Data
     that its source has and should give; ``copies``, times the document is taken;
     ``taken``, words that makes.  A null source is a source of its own, after all
     others.  A source gives its target up to half of one document.  The same
-    documents and seed give the same mix.
+    documents and seed give the same mix.  Rows that share a doc_id count and are
+    taken one by one, and so are rows without one.  Columns named in ``carry`` are
+    passed through; they must not clash with those above.
     """
     weight = F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(LEAST_WEIGHT))
     # texts are counted where they are read, so that only their sizes are shuffled
-    sized = (documents.select("doc_id", "source",
+    sized = (documents.select("doc_id", "source", *carry, F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"),
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
              .join(weights.groupBy("doc_id").agg(F.min("weight").alias("weight")), "doc_id", "left")
              .withColumn("weight", weight)
-             .withColumn("key", -F.log(_uniform(F.lit(seed), F.col("doc_id"))) / F.col("weight"))
+             .withColumn("key", -F.log(_uniform(F.lit(seed), F.col("doc_id"), F.col("unnamed"))) / F.col("weight"))
              .checkpoint())
     # one row per source
     sources = (sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
@@ -92,10 +94,27 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 0) -> Data
             .select(F.col("source").alias("cut_source"), F.col("cut.range").alias("cut"), F.col("cut.before").alias("before")))
     placed = planned.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
     # only the range that holds the end of the selection is put in order
-    by_key = Window.partitionBy("source").orderBy("key", "doc_id", "size")
+    by_key = Window.partitionBy("source").orderBy("key", "doc_id", "size", *carry)
     middle = F.col("before") + F.sum("size").over(by_key) - F.col("size") / 2
     chosen = (placed.where("range = cut").withColumn("more", (middle <= F.col("rest")).cast("long"))
               .unionByName(placed.where("range <> cut or cut is null")
                            .withColumn("more", F.coalesce((F.col("range") < F.col("cut")).cast("long"), F.lit(0)))))
     return (chosen.withColumn("copies", F.col("epochs") + F.col("more"))
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", *carry, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mixed_documents(documents: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``documents``, each as often as :func:`mix_sources` takes it, with all their columns.
+
+    Rows are told apart by their id, source and text, not by id alone.  The copies of rows
+    that agree in all three are dealt out among them evenly.
+    """
+    name = F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
+                             F.coalesce(F.octet_length("source"), F.lit(-1)).cast("string"), "source", "text"))
+    taken = (mix_sources(documents.select("doc_id", "source", "text", name.alias("name")), weights, seed, ("name",))
+             .groupBy("name").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0"))
+    number = F.row_number().over(Window.partitionBy("name").orderBy("name"))
+    own = F.expr("copies div rows") + (F.col("number") <= F.expr("copies % rows")).cast("long")
+    return (documents.select(name.alias("name"), F.struct("*").alias("row")).join(taken, "name")
+            .withColumn("number", number).withColumn("own", own).where("own > 0")
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "own"))).select("row.*"))
