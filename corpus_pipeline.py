@@ -37,9 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target weight."""
     shared_dir(spark)
     weights = mixing.quality_weights(read_table(spark, sf_dir, "labels"))
-    copies = mixing.mix_sources(docs, weights).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns))
+    return mixing.mixed_documents(docs, weights)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
