@@ -29,19 +29,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 THOUSAND_VARIANT = "nghìn"
 
 
-def _plain(text: str) -> str:
+def plain_text(text: str) -> str:
     """Compatibility-composed, lower-case text with single spaces."""
     return " ".join(unicodedata.normalize("NFKC", text).lower().split())
 
 
 def tidy_area(text: str) -> str:
     """``45,5 m²`` becomes ``45.5 m2``."""
-    return _plain(text).replace(",", ".")
+    return plain_text(text).replace(",", ".")
 
 
 def tidy_price(text: str) -> str:
     """``1.200,5 Tỷ`` becomes ``1200,5 tỷ``: with a decimal comma, dots part thousands."""
-    plain = _plain(text).replace(THOUSAND_VARIANT, THOUSAND)
+    plain = plain_text(text).replace(THOUSAND_VARIANT, THOUSAND)
     rest = plain.lstrip("0123456789.,")
     amount = plain[:len(plain) - len(rest)]
     return (amount.replace(".", "") if "." in amount and "," in amount else amount) + rest

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import curate, lifecycle, market, merge, monitoring, parsers, recover, timeline, valuation
+from listing_lake.operators import addresses, curate, lifecycle, market, merge, monitoring, parsers, price_breaks, recover, timeline, valuation
 from listing_lake.plans import dashboard
 from listing_lake.plans.bucketed import bucketed_publish as _bucketed_publish
 from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publish
@@ -31,6 +31,7 @@ from listing_lake.sources.catalog import conform, register_table, replace_table
 from listing_lake.sources.catalog import read_table as read_catalog_table
 from listing_lake.sources.raw_zone import scan_snapshots, write_snapshots
 from listing_lake.sources.serving import DISTRICT_DASHBOARD_SQL, serve_sql
+from listing_lake.streaming.crawl_counts import late_crawl_counts as _crawl_counts
 from listing_lake.streaming.increment import daily_increment as _increment
 from listing_lake.streaming.page_stream import page_extract_stream as _page_stream
 
@@ -542,3 +543,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_sketch_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles of 30 days at a time, from one stored summary per district and day."""
     return dashboard.price_sketch_store(spark, f"{run_dir(spark, 'price-sketches')}/days", _raw(spark, data_dir))
+
+
+def district_price_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a district's asking-price level shifted for a week or longer."""
+    return price_breaks.district_price_breaks(_raw(spark, data_dir))
+
+
+def late_crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards, listings and first sightings per crawl day, from the raw rows as a stream."""
+    return _crawl_counts(spark, _stream_source(data_dir, "raw_listings"), run_dir(spark, "crawl-counts"))
+
+
+def address_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw location with the published district it names, misspelt or not."""
+    return addresses.address_match(_raw(spark, data_dir), _history(spark, data_dir))
