@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.operators import addresses, curate, lifecycle, market, merge, monitoring, parsers, price_breaks, recover, timeline, valuation
+from listing_lake.operators import addresses, curate, lifecycle, market, merge, monitoring, parsers, price_breaks, recover, same_home, timeline, valuation
 from listing_lake.plans import dashboard
 from listing_lake.plans.bucketed import bucketed_publish as _bucketed_publish
 from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publish
@@ -25,7 +25,7 @@ from listing_lake.plans.transform import audited_publish as _audited_publish
 from listing_lake.plans.transform import rebuild_curated_table as _rebuild
 from listing_lake.plans.transform import transform_run as _transform
 from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS
-from listing_lake.session import read_table, run_dir, table_path
+from listing_lake.session import read_table, run_dir, shared_dir, table_path
 from listing_lake.sources import pages as page_source
 from listing_lake.sources.catalog import conform, register_table, replace_table
 from listing_lake.sources.catalog import read_table as read_catalog_table
@@ -558,3 +558,10 @@ def late_crawl_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw location with the published district it names, misspelt or not."""
     return addresses.address_match(_raw(spark, data_dir), _history(spark, data_dir))
+
+
+def same_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of the raw rows and stored pages that advertise the same home under different URLs."""
+    shared_dir(spark)
+    records = page_source.whole_listings_from_pages(_pages(spark, data_dir))
+    return same_home.same_home_groups(_raw(spark, data_dir).unionByName(records))

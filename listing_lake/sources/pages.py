@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -101,6 +101,15 @@ def raw_listings_from_pages(pages: DataFrame, origin: str = SITE_ORIGIN,
     return card_records(extract_cards(pages, layout), origin, labels).select(*RAW_COLUMNS)
 
 
+def whole_listings_from_pages(pages: DataFrame) -> DataFrame:
+    """As :func:`raw_listings_from_pages`, without the last card of a page that was cut off,
+    since its fields may be incomplete."""
+    cut_off = pages.select("page_id", (~F.contains("html", F.lit("</html>"))).alias("cut_off"))
+    records = card_records(extract_cards(pages)).join(cut_off, "page_id")
+    is_last = F.col("card_pos") == F.max("card_pos").over(Window.partitionBy("page_id"))
+    return records.withColumn("is_last", is_last).where("not (cut_off and is_last)").select(*RAW_COLUMNS)
+
+
 # DuckDB statement of the cards of every page, used by the tests: complete
 # ``div`` start tags outside scripts and comments whose class list holds both
 # card classes, numbered in document order.
