@@ -18,7 +18,11 @@ CHROME_WORDS = frozenset("""ad ads advert adverts advertisement advertising bann
 respond discussion disqus cookie cookies consent gdpr notice notices alert menu nav navbar navigation breadcrumb breadcrumbs
 sidebar widget widgets related recommended share sharing social newsletter subscribe signup login search popup modal
 footer copyright toolbar pagination pager masthead contentinfo complementary""".split())
+# Beginnings of such words, for names written as one: commentlist, footerbox.
+CHROME_STEMS = re.compile("comment(?!ary)|advert|sponsor|cookie|newsletter|footer|sidebar")
 MAIN = frozenset(("article", "main"))
+# Elements that hold a line or paragraph of text; only a whole name marks these, not a part of one.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 # Elements that end by themselves where the next of the same kind begins.
 _REPEATED = frozenset("p li dt dd tr td th option".split())
 
@@ -27,19 +31,23 @@ _MARKUP = re.compile(
     r"|<(?P<raw>script|style|title|textarea|xmp)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
+_PARTS = re.compile(r"[-_]+|(?<=[a-z0-9])(?=[A-Z])")
+_RIGHTS = re.compile(r"©|\(c\) *\d{4}|copyright +\d{4}|all rights reserved", re.IGNORECASE)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """One block's text, its words, the share of them in links, and where it
-    stands: in chrome (menus, adverts, comments and the like), in an article."""
+    """One block's text, its words, the share of them in links, where it stands:
+    in chrome (menus, adverts, comments and the like), in an article; and whether
+    it claims rights to the page."""
 
     text: str
     words: int
     link_density: float
     chrome: bool
     article: bool
+    rights: bool
 
 
 def _marks_chrome(tag: str, attributes: str, article: bool) -> bool:
@@ -48,10 +56,11 @@ def _marks_chrome(tag: str, attributes: str, article: bool) -> bool:
     if "=" not in attributes and "hidden" not in attributes or tag in ("html", "body", *MAIN):
         return False
     for found in _NAMES.finditer(attributes):
-        for name in (found[1] or found[2] or found[3] or "").lower().split():
-            # "ad-box" is an advert, "with-sidebar" a page layout
-            parts = re.split(r"[-_]+", name)
-            if not CHROME_WORDS.isdisjoint(parts) and not {"with", "has", "no", "content", "main", "article"} & set(parts):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            # "ad-box" is an advert, "with-sidebar" a page layout, "share-price" a kind of paragraph
+            parts = [name.lower()] if tag in TEXT else _PARTS.sub(" ", name).lower().split()
+            if ((not CHROME_WORDS.isdisjoint(parts) or any(map(CHROME_STEMS.match, parts)))
+                    and not {"with", "has", "no", "content", "main", "article"} & set(parts)):
                 return True
     return bool(_HIDDEN.search(attributes))
 
@@ -71,7 +80,8 @@ def blocks_of(page: str) -> list[Block]:
         found = html.unescape("".join(pieces)).split()
         if found:
             within = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(" ".join(found), len(found), min(1.0, within / len(found)), chrome, article))
+            line = " ".join(found)
+            blocks.append(Block(line, len(found), min(1.0, within / len(found)), chrome, article, bool(_RIGHTS.search(line))))
         pieces.clear(), linked.clear()
 
     def text(part: str) -> None:

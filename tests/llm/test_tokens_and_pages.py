@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from listing_lake.llm import bpe, huffman, neighbours, quotes, token_files
-from listing_lake.llm.main_text import extract_main_text
+from listing_lake.llm.main_text import block_tree, extract_main_text, main_text
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PARTS = [*"ab '\n\t.s1éÉAB,!#<|>ς", "  ", " ", "　", "日本", "🙂", "<|endoftext|>", "'ll", "́", "\x1c", "İ", "ﬁ", "word", " the"]
@@ -98,6 +99,46 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+PROSE = "plain words of a text that goes on for a while and says something "
+LINKED = "The <a href=/a>river with a name</a> flows through the south of the old country. "
+
+
+@pytest.mark.parametrize("page, kept", [
+    (f"<div id=top><a href=/>Home</a></div><h1>River</h1><p>{LINKED}</p><p>{LINKED * 3}</p><p>{LINKED * 5}</p>", 4),
+    (f"<div><a href=/>Home</a> <a href=/n>News</a></div><h1>Big news</h1><p>{PROSE * 3}</p><p>{PROSE * 5}</p>", 3),
+    (f"<article><h1>Shares</h1><p>{PROSE * 3}</p><p class='share-price'>Shares rose to 12.</p><p>{PROSE}</p></article>", 4),
+    (f"<h1>News of today</h1><p>{PROSE * 3}</p><p>{PROSE * 5}</p><ol class='commentlist'><li>{PROSE}</li></ol>"
+     f"<div class=userComments><p>{PROSE}</p></div>", 3),
+    (f"<h1>News of today</h1><p>{PROSE * 3}</p><p>{PROSE * 5}</p><div id=bottom>Copyright 2024 Example. All rights reserved.</div>", 3),
+    (f"<article><h1>News of today</h1><p>{PROSE * 3}</p><p>All rights reserved.</p></article><footer>&copy; Example</footer>", 3)])
+def test_page_layouts(page, kept):
+    # made-up pages, in which the first blocks but for the menu are the article
+    blocks = [re.sub(r"<[^>]+>", "", found).strip() for found in re.findall(r"<(?:h1|p)[^>]*>(.*?)</(?:h1|p)>", page)]
+    assert main_text(page, block_tree()).split("\n") == blocks[:kept]
+
+
+def test_empty_tables_and_clashing_columns(spark, scratch):
+    # every table has further columns named like results
+    more = ", text_ string, n_chars string, ids string, rank string, score string, start string, conversation_id string"
+
+    def table(schema, row):
+        rows = spark.createDataFrame([row + ("clash",) * 7], schema + more)
+        return rows.limit(0), rows
+
+    byte_level = bpe.read_vocabulary(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for pages, count in zip(table("page_id long, url string, html string", (1, "u", "<p>A page</p>")), (0, 1)):
+        assert extract_main_text(pages).count() == count
+    for documents, count in zip(table("doc_id long, text string", (1, "a text")), (0, 1)):
+        assert bpe.encode_documents(documents.drop("ids"), byte_level).count() == count
+        tokenized = token_files.tokenize(documents, os.path.join(FOLDER, "word_bpe_49k.json"), 1, "<u2").checkpoint()
+        token_files.write_token_files(tokenized, f"{scratch}/files{count}", "<u2")
+        assert token_files.read_token_files(spark, f"{scratch}/files{count}").count() == count
+    for messages, count in zip(table("message_id long, text string", (1, "Hello")), (0, 1)):
+        assert quotes.link_conversations(messages).count() == count
+    for vectors in table("vec_id long, vector array<double>", (1, [1.0, 2.0])):
+        assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
+
+
 def test_conversations_from_quotes(spark):
     # made-up mail
     rows = [(1, "Shall we meet?\n\nI am free on Monday."), (2, "Another topic"), (3, "On Monday, A wrote:\n> Shall  we meet?\n> \nYes!"),
