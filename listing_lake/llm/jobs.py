@@ -57,6 +57,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest neighbours of every fiftieth vector among all others."""
+    shared_dir(spark)
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), NEIGHBOURS)
 

@@ -103,6 +103,30 @@ PROSE = "plain words of a text that goes on for a while and says something "
 LINKED = "The <a href=/a>river with a name</a> flows through the south of the old country. "
 
 
+def test_neighbours_in_many_cells(spark, monkeypatch):
+    # clustered vectors, so that the stopping test leaves most of them unread
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 500)
+    rng = np.random.default_rng(6)
+    vectors = 4 * rng.normal(size=(30, 24))[rng.integers(0, 30, 5000)] + rng.normal(size=(5000, 24))
+    vectors[::3] = vectors[0]  # a third of all rows are one vector
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] * 2, "vec_id long, vector array<double>")
+    queries = table.where("vec_id % 20 = 1")
+    searched = neighbours.neighbours_found(table, queries, 5).agg({"searched": "sum"}).first()[0]
+    assert searched < 0.25 * 250 * 5000
+    found = {}
+    for row in neighbours.nearest_neighbours(table, queries).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    unit, hits = vectors / np.linalg.norm(vectors, axis=1)[:, None], 0
+    for query in range(1, 5000, 20):
+        scores = np.round(unit @ unit[query], 12)
+        scores[query] = -2
+        nearest = np.lexsort((np.arange(5000), -scores))[:5].tolist()
+        hits += len(set(nearest) & set(found[query]))
+        if query % 3 == 0:
+            assert found[query] == nearest
+    assert len(found) == 250 and hits / 1250 >= 0.9
+
+
 @pytest.mark.parametrize("page, kept", [
     (f"<div id=top><a href=/>Home</a></div><h1>River</h1><p>{LINKED}</p><p>{LINKED * 3}</p><p>{LINKED * 5}</p>", 4),
     (f"<div><a href=/>Home</a> <a href=/n>News</a></div><h1>Big news</h1><p>{PROSE * 3}</p><p>{PROSE * 5}</p>", 3),
