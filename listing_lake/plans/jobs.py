@@ -26,6 +26,7 @@ from listing_lake.plans.transform import rebuild_curated_table as _rebuild
 from listing_lake.plans.transform import transform_run as _transform
 from listing_lake.schemas import CURATED_SCHEMA, RAW_COLUMNS
 from listing_lake.session import read_table, run_dir, shared_dir, table_path
+from listing_lake.sources import card_finder
 from listing_lake.sources import pages as page_source
 from listing_lake.sources.catalog import conform, register_table, replace_table
 from listing_lake.sources.catalog import read_table as read_catalog_table
@@ -565,3 +566,9 @@ def same_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     records = page_source.whole_listings_from_pages(_pages(spark, data_dir))
     return same_home.same_home_groups(_raw(spark, data_dir).unionByName(records))
+
+
+def card_layout_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing card of every stored page, found without being told the markup."""
+    shared_dir(spark)
+    return card_finder.found_cards(_pages(spark, data_dir))

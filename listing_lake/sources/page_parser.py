@@ -121,7 +121,7 @@ def parse(html: str) -> Element:
     return builder.root
 
 
-def _walk(element: Element):
+def descendants(element: Element):
     """Descendant elements in document order."""
     stack = list(reversed([c for c in element.children if isinstance(c, Element)]))
     while stack:
@@ -200,7 +200,7 @@ def cards(html: str, layout: CardLayout = LISTING_SITE) -> list[dict]:
     ``href`` is None when the title block has no link or the link has no
     ``href``; field texts are ``""`` when their element is missing.
     """
-    return [_read_card(node, layout) for node in _walk(parse(html)) if layout.card(node)]
+    return [_read_card(node, layout) for node in descendants(parse(html)) if layout.card(node)]
 
 
 CARD_FIELDS = ["classes", "title", "href", "price_text", "area_text", "dimensions_text",

@@ -48,7 +48,7 @@ PAGE_STATS_SCHEMA = StructType([
     StructField("empty_url_cards", IntegerType()), StructField("html_chars", IntegerType())])
 
 
-def _spread(pages: DataFrame) -> DataFrame:
+def spread(pages: DataFrame) -> DataFrame:
     """Spread pages over tasks before parsing, which is far slower than moving
     their HTML.  Page ids are unique, so hashing them spreads pages evenly and,
     unlike a round-robin split, needs no local sort to be retry-safe.  The number
@@ -59,14 +59,14 @@ def _spread(pages: DataFrame) -> DataFrame:
 
 def extract_cards(pages: DataFrame, layout: CardLayout = LISTING_SITE) -> DataFrame:
     """One row per card: page, position and the raw texts of its fields."""
-    return (_spread(pages.select("page_id", "crawl_date", "html"))
+    return (spread(pages.select("page_id", "crawl_date", "html"))
             .mapInArrow(functools.partial(page_parser.card_batches, layout=layout), CARD_SCHEMA))
 
 
 def page_stats(pages: DataFrame, layout: CardLayout = LISTING_SITE) -> DataFrame:
     """Per page, pages without cards included: cards found, cards without a
     usable URL, and the page's length in characters."""
-    return (_spread(pages.select("page_id", "url", "crawl_date", "html"))
+    return (spread(pages.select("page_id", "url", "crawl_date", "html"))
             .mapInArrow(functools.partial(page_parser.page_stat_batches, layout=layout),
                         PAGE_STATS_SCHEMA))
 
