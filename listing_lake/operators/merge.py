@@ -161,6 +161,14 @@ SELECT {', '.join(CURATED_COLUMNS)} FROM listing_history
 UNION ALL
 SELECT {', '.join(CURATED_COLUMNS)} FROM ({NEW_LISTINGS_SQL})"""
 
+# Listings that change when the crawl day 2025-06-01 is withdrawn.
+_WITHOUT_DAY_SQL = INCREMENTAL_MERGE_SQL.replace("raw_listings", "(SELECT * FROM raw_listings WHERE date <> '2025-06-01')")
+RETRACTED_DAY_SQL = f"""
+SELECT b.url, CASE WHEN a.url IS NULL THEN 'removed' ELSE 'replaced' END AS action,
+  b.price AS old_price, a.price AS new_price, a.date AS new_date
+FROM ({INCREMENTAL_MERGE_SQL}) b LEFT JOIN ({_WITHOUT_DAY_SQL}) a USING (url)
+WHERE b.url NOT IN (SELECT url FROM listing_history WHERE url IS NOT NULL) AND a.date IS DISTINCT FROM b.date"""
+
 _VALID_URLS_SQL = f"SELECT DISTINCT url FROM ({CURATED_PROJECTION_BODY_SQL})"
 
 RUN_COUNTS_SQL = f"""

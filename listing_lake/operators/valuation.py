@@ -7,7 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_lake.operators.merge import NEW_LISTINGS_SQL
+from listing_lake.functions.quantiles import exact_percentiles, percentile_column_name, percentile_sql
+from listing_lake.operators.market import rounded_price
+from listing_lake.operators.merge import INCREMENTAL_MERGE_SQL, NEW_LISTINGS_SQL
 from listing_lake.session import shared_dir
 
 COMPARABLES = 5
@@ -18,6 +20,27 @@ LEAST_AREA, MOST_AREA = 5.0, 2000.0
 # Estimate in VND while nothing has been published to learn from.
 UNINFORMED_PRICE = 5e9
 
+# Times the district's median price per m² beyond which, or fraction below which, a price is hardly real.
+IMPLAUSIBLE_RATIO = 10.0
+
+
+def implausible_prices(listings: DataFrame, ratio: float = IMPLAUSIBLE_RATIO) -> DataFrame:
+    """Listings whose price per m² is over ``ratio`` times their district's median, or
+    under one ``ratio``-th of it: mostly misread price or area texts.
+
+    Prices are rounded to whole VND.  Listings without an area or price above 0
+    take no part, repeated rows count once, and no district is a district too.
+    """
+    shared_dir(listings.sparkSession)
+    # read for the medians and again for the listings
+    priced = (listings.select("url", "district", "area", rounded_price().alias("price")).where("area > 0 and price > 0")
+              .distinct().withColumn("unit_price", F.col("price") / F.col("area")).checkpoint())
+    medians = exact_percentiles(priced.select("district", "unit_price"), ["district"], "unit_price", [0.5]).select(
+        F.col("district").alias("__district"), F.col(percentile_column_name("p", 0.5)).alias("district_median"))
+    return (priced.join(medians, F.col("district").eqNullSafe(F.col("__district"))).drop("__district")
+            .withColumn("ratio", F.col("unit_price") / F.col("district_median"))
+            .where((F.col("ratio") > ratio) | (F.col("ratio") < 1 / ratio)))
+
 
 def listing_comparables(new: DataFrame, published: DataFrame, count: int = COMPARABLES) -> DataFrame:
     """For each new listing, the ``count`` published ones of its district whose area is closest.
@@ -129,3 +152,14 @@ SELECT url, rank, comparable_url, comparable_area, comparable_price, comparable_
   FROM ({NEW_LISTINGS_SQL}) n JOIN listing_history h ON h.district = n.district
   WHERE n.area > 0 AND h.area > 0
 ) WHERE rank <= {COMPARABLES}"""
+
+# DuckDB statement of the implausible prices among published and new listings, used by the tests.
+IMPLAUSIBLE_PRICES_SQL = f"""
+WITH priced AS (
+  SELECT DISTINCT url, district, area, round(price) AS price, round(price) / area AS unit_price
+  FROM ({INCREMENTAL_MERGE_SQL}) WHERE area > 0 AND round(price) > 0
+), medians AS (
+  SELECT district, {percentile_sql("unit_price", 0.5)} AS district_median FROM priced GROUP BY district)
+SELECT url, p.district, area, price, unit_price, district_median, unit_price / district_median AS ratio
+FROM priced p JOIN medians m ON p.district IS NOT DISTINCT FROM m.district
+WHERE unit_price / district_median > 10 OR unit_price / district_median < 0.1"""

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators import addresses, curate, lifecycle, market, merge, monitoring, parsers, price_breaks, recover, same_home, timeline, valuation
+from listing_lake.operators.price_drivers import price_drivers as _price_drivers
 from listing_lake.plans import dashboard
 from listing_lake.plans.bucketed import bucketed_publish as _bucketed_publish
 from listing_lake.plans.ingest import daily_crawl_and_publish as _crawl_and_publish
 from listing_lake.plans.ingest import ingest_daily_snapshots as _ingest
+from listing_lake.plans.retract import retract_crawl_day as _retract
 from listing_lake.plans.transform import audited_publish as _audited_publish
 from listing_lake.plans.transform import rebuild_curated_table as _rebuild
 from listing_lake.plans.transform import transform_run as _transform
@@ -299,6 +301,17 @@ def road_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.road_premium(_history(spark, data_dir))
 
 
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What area, floors, bedrooms and road width add to the price of published listings."""
+    return _price_drivers(_history(spark, data_dir))
+
+
+def implausible_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published and new listings whose price per m² is far from their district's."""
+    merged = merge.incremental_merge(_history(spark, data_dir), curate.curate_listings(_raw(spark, data_dir)))
+    return valuation.implausible_prices(merged)
+
+
 def district_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.district_price_index(_raw(spark, data_dir))
 
@@ -471,6 +484,14 @@ def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audited_publish(spark, _raw(spark, data_dir), name, f"{work}/table")
 
 
+def retract_crawl_day(spark: SparkSession, data_dir: str, day: str = "2025-06-01") -> DataFrame:
+    """The raw rows landed, merged and published, then one faulty day withdrawn; the listings that changed."""
+    name, work = _published_history(spark, data_dir, "retract")
+    write_snapshots(_raw(spark, data_dir), f"{work}/raw")
+    _transform(spark, f"{work}/raw", name, f"{work}/table")
+    return _retract(spark, f"{work}/raw", name, f"{work}/table", day, baseline=_history(spark, data_dir))
+
+
 def rebuild_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new published table built from the raw rows alone, read back."""
     work = run_dir(spark, "rebuild")

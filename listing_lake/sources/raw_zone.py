@@ -8,6 +8,8 @@ touches other days.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -47,6 +49,28 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def set_aside_snapshot(spark: SparkSession, root: str, day: str) -> bool:
+    """Move a day's snapshot to ``_withdrawn`` in the raw zone, which scans pass over.
+
+    Nothing is deleted.  Returns whether the zone had the day.  A zone of flat
+    files has no snapshot that could be moved, and raises.
+    """
+    exists, flat, _ = _layout(spark, root)
+    if flat:
+        raise ValueError(f"raw zone {root} is not stored by day")
+    fs, path = _hadoop_fs(spark, root)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    snapshot = new_path(path, f"date={day}")
+    if not exists or not fs.exists(snapshot):
+        return False
+    # a folder of its own, since a day may be landed and withdrawn again
+    aside = new_path(path, f"_withdrawn/{uuid.uuid4().hex}")
+    fs.mkdirs(aside)
+    if not fs.rename(snapshot, new_path(aside, snapshot.getName())):
+        raise OSError(f"could not set {snapshot} aside")
+    return True
+
+
 def _layout(spark: SparkSession, root: str) -> tuple[bool, bool, bool]:
     """(exists, has flat Parquet files, has day folders) for a raw zone root."""
     fs, path = _hadoop_fs(spark, root)
