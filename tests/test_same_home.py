@@ -63,3 +63,15 @@ def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(50)] + [(70, 60), (70, 60), (5, 5), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(51), 0), 60: 60, 70: 60}
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_components_around_hubs(spark, kind):
+    # hubs with the smallest, a middling and the largest name, two of them linked, beside small groups
+    edges = ([(100, i) for i in range(1000, 3000)] + [(i, 5000) for i in range(3000, 4500)] + [(9999, i) for i in range(5001, 7000)]
+             + [(1500, 9999)] + [(i, i + 1) for i in range(7000, 7400, 2)])
+    got = dict(map(tuple, connected_components(
+        spark.createDataFrame(edges, "a long, b long").selectExpr(f"cast(a as {kind}) a", f"cast(b as {kind}) b")).collect()))
+    groups = [{100, 9999, *range(1000, 3000), *range(5001, 7000)}, {5000, *range(3000, 4500)}, *[{i, i + 1} for i in range(7000, 7400, 2)]]
+    named = [{str(v) if kind == "string" else v for v in group} for group in groups]
+    assert got == {vertex: min(group) for group in named for vertex in group}
