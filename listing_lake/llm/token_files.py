@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from listing_lake.llm import huffman, words
 from listing_lake.llm.pieces import PieceCodec
@@ -32,23 +33,36 @@ BLOCK_IDS = 1 << 18
 def _piece_encoder(tokenizer: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """Encode distinct pieces without white space: their ids end to end, and how many each has."""
     library = Tokenizer.from_str(tokenizer)
-    # Pieces of letters only are one word each, which spares them the steps that look for spaces and words.
     stored = json.loads(tokenizer)
-    for part, steps, spared in (("normalizer", "normalizers", "Replace"), ("pre_tokenizer", "pretokenizers", "Split")):
-        if steps in (stored[part] or {}):
-            stored[part][steps] = [step for step in stored[part][steps]
-                                   if step["type"] != spared or spared == "Replace" and step["content"] != " "]
-    of_words = Tokenizer.from_str(json.dumps(stored))
+    steps = [step["type"] for step in (stored["normalizer"] or {}).get("normalizers", [])]
+    suffix = stored["model"].get("end_of_word_suffix")
+    # Pieces of letters only are one word each.  Normalised here, they need no search for
+    # words, and all go in one call: the last token of each is known by its suffix.
+    by_suffix = (steps == ["NFC", "Replace", "Lowercase"] and bool(suffix)
+                 and all(byte + suffix in stored["model"]["vocab"] for byte in ByteLevel.alphabet()))
+    if by_suffix:
+        last = np.zeros(max(stored["model"]["vocab"].values()) + 1, bool)
+        last[[i for token, i in stored["model"]["vocab"].items() if token.endswith(suffix)]] = True
+        stored["normalizer"] = None
+        stored["pre_tokenizer"]["pretokenizers"] = [
+            step for step in stored["pre_tokenizer"]["pretokenizers"] if step["type"] != "Split"]
+        of_words = Tokenizer.from_str(json.dumps(stored))
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # a few letters turn into a letter and a mark when normalised
-        lone = np.array([unicodedata.normalize("NFC", piece.lower()).isalpha() for piece in pieces])
-        found = of_words.encode(list(compress(pieces, lone)), is_pretokenized=True, add_special_tokens=False)
+        # letter by letter, as the library does: a capital sigma at the end is no exception
+        names = [unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower() for piece in pieces] if by_suffix else pieces
+        lone = np.array([by_suffix and name.isalpha() for name in names], bool)
         others = library.encode_batch_fast(list(compress(pieces, ~lone)), add_special_tokens=False)
-        ids = np.array(found.ids + [i for own in others for i in own.ids], np.uint32)
-        piece = np.concatenate([np.flatnonzero(lone)[np.array(found.word_ids, np.int64)],
-                                np.repeat(np.flatnonzero(~lone), [len(own.ids) for own in others])]).astype(np.int64)
-        return ids[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
+        ids = np.array([i for own in others for i in own.ids], np.uint32)
+        counts = np.zeros(len(pieces), np.int64)
+        counts[~lone] = [len(own.ids) for own in others]
+        if lone.any():
+            found = of_words.encode_batch_fast([list(compress(names, lone))], is_pretokenized=True, add_special_tokens=False)
+            of_lone = np.array(found[0].ids, np.uint32)
+            counts[lone] = np.diff(np.flatnonzero(last[of_lone]), prepend=-1)
+            ids = np.concatenate([ids, of_lone])
+        piece = np.concatenate([np.repeat(np.flatnonzero(kind), counts[kind]) for kind in (~lone, lone)])
+        return ids[np.argsort(piece, kind="stable")], counts
 
     return encode
 

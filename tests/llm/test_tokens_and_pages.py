@@ -32,6 +32,16 @@ def test_byte_level_round_trip(spark, texts):
         assert row.text == text
 
 
+def test_pieces_of_odd_letters():
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as file:
+        stored = file.read()
+    rng, letters = random.Random(1), "aBΣςİıJ\u030c\u0307\u0301ẞßǅK中한ที่भव🙂'sL.9Ⅷʰª\u200d𐐀"
+    pieces = list({"".join(rng.choices(letters, k=rng.randint(1, 7))) for _ in range(20000)})
+    ids, counts = token_files._piece_encoder(stored)(pieces)
+    expected = [found.ids for found in Tokenizer.from_str(stored).encode_batch_fast(pieces, add_special_tokens=False)]
+    assert counts.tolist() == [len(own) for own in expected] and ids.tolist() == [i for own in expected for i in own]
+
+
 def test_token_files_round_trip(spark, texts, scratch):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
