@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.sources.page_parser import Match, descendants, parse, text
+from listing_lake.sources.page_parser import Match, descendants, parse, text, text_lengths
 from listing_lake.sources.pages import spread
 
 # Executors get these functions inside the pickled task, so the package need not be installed on them.
@@ -34,12 +34,12 @@ def _kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page in batch.column("html").to_pylist():
             kinds: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-            for element in descendants(parse(page or "")):
+            for element, chars in text_lengths(parse(page or "")).items():
                 if element.classes:
-                    seen = kinds[element.tag, tuple(sorted(element.classes))]
+                    seen = kinds[element.tag, element.classes]
                     seen[0] += 1
-                    seen[1] += len(text(element))
-            rows += [(*kind, *seen) for kind, seen in kinds.items()]
+                    seen[1] += chars
+            rows += [(tag, sorted(classes), *seen) for (tag, classes), seen in kinds.items()]
         columns = zip(*rows) if rows else ([], [], [], [])
         types = (pa.string(), pa.list_(pa.string()), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types)],

@@ -2,6 +2,7 @@
 
 import datetime
 import html as html_escape
+import random
 import re
 
 import duckdb
@@ -247,3 +248,32 @@ def test_no_break_spaces_are_stripped(spark):
 def test_pages_are_parsed_in_as_many_tasks_as_asked_for(spark, data_root):
     few = spark.read.parquet(f"{data_root}/sf0.001/listing_pages.parquet")
     assert pages.extract_cards(few).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tree(element):
+    return [element.tag, element.attrs, element.classes, [c if isinstance(c, str) else tree(c) for c in element.children]]
+
+
+def fed(html):
+    """The page's tree with all markup left to the general parser."""
+    builder = page_parser._TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return builder.root
+
+
+def test_plain_markup_is_read_as_the_general_parser_does(spark, data_root):
+    stored = [r.html for r in spark.read.schema(PAGE_SCHEMA).parquet(f"{data_root}/odd/listing_pages.parquet").where("html is not null").collect()]
+    # made-up markup, broken in many ways
+    bits = ["<", ">", '"', "&lt", "&amp;", "/", "<!--", "-->", "--", "<script>", "</script>", "<style>", "</style", "<br/>", "<a b>", "<a b=c>", "</p>", "</p >",
+            "<p b=\"&amp;x\" B='2'>", " ", "x", "<!", "<?", "<P class='a b'/>", "<![x]>", "<!doctype html>", "<!-->", "é", '<a c="1"d="2">']
+    rng = random.Random(4)
+    for html in stored + ["".join(rng.choices(bits, k=rng.randint(1, 12))) for _ in range(5000)]:
+        root = page_parser.parse(html)
+        assert tree(root) == tree(fed(html))
+        assert list(page_parser.text_lengths(root).items()) == [(e, len(page_parser.text(e))) for e in page_parser.descendants(root)]
+
+
+def test_stored_pages_are_plain_to_their_end(spark, data_root):
+    whole = [r.html for r in spark.read.schema(PAGE_SCHEMA).parquet(f"{data_root}/sf0.001/listing_pages.parquet").collect() if "</html>" in r.html]
+    assert whole and all(not html[page_parser._TreeBuilder().read_plain_markup(html):].strip() for html in whole)
