@@ -9,7 +9,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -23,6 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The lower price in percent of the higher one, and the words of the shorter title that the other must have.
 LEAST_PRICE_PERCENT = LEAST_WORDS_PERCENT = 90
 PLACE = ["district", "ward", "area"]
+# Width of a band of prices, as a logarithm: prices that are alike lie in the same band or the next,
+# also after rounding.
+BAND = -1.001 * math.log(LEAST_PRICE_PERCENT / 100)
+# Adverts at a place from which they are looked up by word instead of all being compared.
+CROWDED = 5000
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -37,29 +42,53 @@ def _words(titles: pd.Series) -> pd.Series:
     return titles.map(title_words, na_action="ignore")
 
 
-def _links(homes: DataFrame) -> DataFrame:
+def _alike(price: str, words: str, other_price: str, other_words: str) -> Column:
+    """Whether two adverts at one place have prices and titles that are alike."""
+    fewer = F.least(F.size(words), F.size(other_words))
+    return ((100 * F.least(price, other_price) >= LEAST_PRICE_PERCENT * F.greatest(price, other_price))
+            & (100 * F.size(F.array_intersect(words, other_words)) >= LEAST_WORDS_PERCENT * fewer))
+
+
+def _as_other(homes: DataFrame, *columns: str) -> DataFrame:
+    return homes.select(*PLACE, "band", *columns, *[F.col(c).alias(f"other_{c}") for c in ("home", "price", "words")])
+
+
+def _links(homes: DataFrame, crowded_from: int = CROWDED) -> DataFrame:
     """Pairs of adverts whose titles and prices are alike.
 
+    Each advert is sent once with its words, and once more for each of two bands of prices, and
+    compared with the dearer ones there.  Where a place is crowded, words narrow the search down.
+    """
+    homes = homes.withColumn("band", F.floor(F.log(F.greatest(F.col("price"), F.lit(1.0))) / BAND).cast("long"))
+    # few, since each stands for thousands of adverts
+    crowded = F.broadcast(homes.groupBy(*PLACE).count().where(F.col("count") >= crowded_from).select(*PLACE))
+    sparse = homes.join(crowded, PLACE, "left_anti")
+    cheaper = sparse.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    pairs = (cheaper.join(_as_other(sparse), [*PLACE, "band"])
+             .where((F.struct("price", "home") < F.struct("other_price", "other_home")) & _alike("price", "words", "other_price", "other_words")))
+    return pairs.select(F.col("home").alias("a"), F.col("other_home").alias("b")).unionAll(
+        _links_by_word(homes.join(crowded, PLACE, "left_semi")))
+
+
+def _links_by_word(homes: DataFrame) -> DataFrame:
+    """As :func:`_links`, for places with many adverts.
+
     Of a title's words, in order of their rarity at the place, so few may be missing in the
     other that one of its first words must be there.  Each advert thus looks up others by one
     or two rare words, within the same place and a band of prices, and pairs are formed of these only.
     """
     word = F.explode("words").alias("word")
     rare = homes.select(*PLACE, word).groupBy(*PLACE, "word").agg(F.count("*").alias("uses"))
-    band = F.floor(F.log(F.greatest(F.col("price"), F.lit(1.0))) / -math.log(LEAST_PRICE_PERCENT / 100)).cast("long")
-    by_word = (homes.select(*PLACE, "home", "price", "words", band.alias("band"), word).join(rare, [*PLACE, "word"])
-               .withColumn("rank", F.row_number().over(Window.partitionBy("home").orderBy("uses", "word"))))
+    by_word = homes.select(*PLACE, "band", "home", "price", "words", word)
+    ranked = (by_word.join(rare, [*PLACE, "word"])
+              .withColumn("rank", F.row_number().over(Window.partitionBy("home").orderBy("uses", "word"))))
     needed = F.ceil(F.size("words") * LEAST_WORDS_PERCENT / 100)
-    shorter = by_word.where(F.col("rank") <= F.size("words") - needed + 1).drop("rank", "uses")
-    # prices that are alike lie in the same band or the next
-    other = by_word.select(*PLACE, "word", F.explode(F.array(*[F.col("band") + step for step in (-1, 0, 1)])).alias("band"),
-                           F.col("home").alias("other"), F.col("price").alias("other_price"), F.col("words").alias("other_words"))
-    lower, higher = F.least("price", "other_price"), F.greatest("price", "other_price")
-    return (shorter.join(other, [*PLACE, "word", "band"])
-            .where((F.col("home") != F.col("other")) & (F.size("words") <= F.size("other_words"))
-                   & (100 * lower >= LEAST_PRICE_PERCENT * higher)
-                   & (100 * F.size(F.array_intersect("words", "other_words")) >= LEAST_WORDS_PERCENT * F.size("words")))
-            .select(F.col("home").alias("a"), F.col("other").alias("b")))
+    shorter = (ranked.where(F.col("rank") <= F.size("words") - needed + 1).drop("rank", "uses")
+               .withColumn("band", F.explode(F.array(*[F.col("band") + step for step in (-1, 0, 1)]))))
+    return (shorter.join(_as_other(by_word, "word"), [*PLACE, "word", "band"])
+            .where((F.col("home") != F.col("other_home")) & (F.size("words") <= F.size("other_words"))
+                   & _alike("price", "words", "other_price", "other_words"))
+            .select(F.col("home").alias("a"), F.col("other_home").alias("b")))
 
 
 def same_home_groups(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.operators.components import connected_components
 from listing_lake.operators.curate import TIE_BREAK, curated_projection
-from listing_lake.operators.same_home import same_home_groups, title_words
+from listing_lake.operators.same_home import _links, same_home_groups, title_words
 from listing_lake.schemas import PAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from listing_lake.sources.pages import whole_listings_from_pages
 
@@ -75,3 +75,17 @@ def test_components_around_hubs(spark, kind):
     groups = [{100, 9999, *range(1000, 3000), *range(5001, 7000)}, {5000, *range(3000, 4500)}, *[{i, i + 1} for i in range(7000, 7400, 2)]]
     named = [{str(v) if kind == "string" else v for v in group} for group in groups]
     assert got == {vertex: min(group) for group in named for vertex in group}
+
+
+def test_crowded_places_have_the_same_links(spark):
+    # made-up adverts: two places, with many titles and prices that are nearly alike
+    rng, homes = random.Random(3), []
+    for i in range(500):
+        words = sorted(rng.sample([f"w{k:02}" for k in range(16)], rng.choice([1, 3, 10, 12, 13])))
+        homes.append((rng.choice("AAB"), "W", 50.0, f"u{i:03}", float(rng.choice([0, 1, 9, 10, 90, 99, 100, 110, 111])), words))
+    frame = spark.createDataFrame(homes, "district string, ward string, area double, home string, price double, words array<string>").cache()
+    alike = {frozenset((a[3], b[3])) for a, b in itertools.combinations(homes, 2)
+             if a[0] == b[0] and 10 * min(a[4], b[4]) >= 9 * max(a[4], b[4]) and 10 * len({*a[5]} & {*b[5]}) >= 9 * min(len(a[5]), len(b[5]))}
+    assert len(alike) > 100
+    for crowded_from in (1, 250, 5000):
+        assert {frozenset(link) for link in _links(frame, crowded_from).collect()} == alike
