@@ -1,26 +1,20 @@
 """Page ingest and the scheduled day.
 
 Ingest turns stored result pages into raw records and lands them as day
-snapshots.  The scheduled day lands each crawl day's pages and then runs the
-transform over the whole raw zone, day by day in date order; a day whose
-ingest fails raises before its transform runs.
+snapshots.  The scheduled day lands each crawl day's pages and then publishes
+what a transform of the whole raw zone would, day by day in date order; a day
+whose ingest fails raises before its transform runs.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from listing_lake.operators.curate import UNKEYED_COLUMNS, curated_projection, kept_sightings
+from listing_lake.operators.curate import curate_listings
 from listing_lake.plans.transform import RunReport, publish_listings
-from listing_lake.schemas import CURATED_SCHEMA
 from listing_lake.sources.pages import SITE_ORIGIN, raw_listings_from_pages
-from listing_lake.sources.raw_zone import remove_folder, scan_snapshots, write_snapshots
-
-SIGHTING_SCHEMA = StructType([CURATED_SCHEMA[c] for c in UNKEYED_COLUMNS])
+from listing_lake.sources.raw_zone import scan_snapshots, write_snapshots
 
 
 def ingest_daily_snapshots(pages: DataFrame, raw_root: str, origin: str = SITE_ORIGIN) -> None:
@@ -36,31 +30,20 @@ def daily_crawl_and_publish(spark: SparkSession, pages: DataFrame, raw_root: str
                             incremental: bool = False) -> list[RunReport]:
     """For each crawl day in ascending order: ingest its pages, then transform and publish.
 
-    Every day's transform takes in the whole raw zone, but parses only the day's
-    own snapshot: the valid sightings of all days are kept in parsed form for the
-    length of the run, one partition per day, and an ingested day replaces its own.
+    Every day publishes what a transform of the whole raw zone would.  The first one
+    reads the whole zone.  From then on the table holds every URL with a valid sighting
+    there, and the merge never changes a published row, so that only the snapshot that a
+    later day has just landed can add listings, and only that is curated again.
 
-    With ``incremental``, only the first transform takes in the whole zone; later
-    ones read just their own day.  That publishes the same table, because a URL
-    that the table lacks by then has all its valid sightings in that day.
+    Reports count the raw rows of the whole zone, or with ``incremental`` those of the
+    day alone after the first.
     """
     days = [r[0].isoformat() for r in pages.select("crawl_date").distinct().orderBy("crawl_date").collect()]
-    parsed, reports = f"{table_root.rstrip('/')}/parsed-{uuid.uuid4().hex}", []
-    _valid_sightings(scan_snapshots(spark, raw_root)).write.partitionBy("date").parquet(parsed)
+    reports = []
     for i, day in enumerate(days):
-        own_day = F.col("date") == day
         ingest_daily_snapshots(pages.where(F.col("crawl_date") == day), raw_root, origin)
         zone = scan_snapshots(spark, raw_root)
-        # written as a folder, so that a day without a valid sighting replaces its old ones too
-        (_valid_sightings(zone.where(own_day)).drop("date")
-         .write.mode("overwrite").parquet(f"{parsed}/date={day}"))
-        sightings = spark.read.schema(SIGHTING_SCHEMA).parquet(parsed)
-        if incremental and i > 0:
-            zone, sightings = zone.where(own_day), sightings.where(own_day)
-        reports.append(publish_listings(spark, kept_sightings(sightings), zone.count, table, table_root))
-    remove_folder(spark, parsed)
+        unmerged = zone.where(F.col("date") == day) if i > 0 else zone
+        raw_rows = unmerged.count if incremental else zone.count
+        reports.append(publish_listings(spark, curate_listings(unmerged), raw_rows, table, table_root))
     return reports
-
-
-def _valid_sightings(raw: DataFrame) -> DataFrame:
-    return curated_projection(raw).select(*UNKEYED_COLUMNS)

@@ -43,12 +43,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller made in this same run."""
-    fs, hadoop_path = _hadoop_fs(spark, path)
-    fs.delete(hadoop_path, True)
-
-
 def set_aside_snapshot(spark: SparkSession, root: str, day: str) -> bool:
     """Move a day's snapshot to ``_withdrawn`` in the raw zone, which scans pass over.
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.operators import curate, merge
+from listing_lake.plans import ingest
 from listing_lake.plans.ingest import daily_crawl_and_publish, ingest_daily_snapshots
 from listing_lake.plans.transform import rebuild_curated_table, transform_run
 from listing_lake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, PAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -314,3 +315,37 @@ def test_unsafe_tables_are_refused(spark, data_root, scratch):
     history.write.parquet(f"{scratch}/zone/day=1")
     with pytest.raises(ValueError, match="no date= partition"):
         scan_snapshots(spark, f"{scratch}/zone")
+
+
+def test_each_day_publishes_what_the_whole_zone_would(spark, data_root, scratch, monkeypatch):
+    all_pages = odd(spark, data_root, "listing_pages", PAGE_SCHEMA)
+    days = sorted(r[0] for r in all_pages.select("crawl_date").distinct().collect())[:3]
+    some_pages = all_pages.where(F.col("crawl_date").isin(days))
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    # an old snapshot of the last day, which its pages replace
+    old = raw.where("date = '2025-06-01'").withColumns({"date": F.lit(days[2].isoformat()), "url": F.concat("url", F.lit("?old"))})
+    curated_rows = []
+
+    def counted(rows):
+        curated_rows.append(rows.count())
+        return curate.curate_listings(rows)
+
+    monkeypatch.setattr(ingest, "curate_listings", counted)
+    tables, reports = [], []
+    for way in ("days", "whole"):
+        zone, root, name = f"{scratch}/{way}-raw", f"{scratch}/{way}-table", table_name()
+        write_snapshots(raw.unionByName(old), zone)
+        register_table(spark, name, f"{data_root}/odd/listing_history.parquet", CURATED_SCHEMA, namespace_location=f"{scratch}/{way}-ns")
+        if way == "days":
+            found = daily_crawl_and_publish(spark, some_pages, zone, name, root)
+            landed = [scan_snapshots(spark, zone).where(F.col("date") == day.isoformat()).count() for day in days]
+        else:
+            found = []
+            for day in days:
+                ingest_daily_snapshots(some_pages.where(F.col("crawl_date") == day), zone)
+                found.append(transform_run(spark, zone, name, root))
+        reports.append([(r.raw_rows, r.merged_rows, r.new_rows, r.top) for r in found])
+        tables.append(multiset(spark.table(name)))
+    assert reports[0] == reports[1] and tables[0] == tables[1]
+    # what earlier days published is not curated again
+    assert curated_rows[0] == reports[0][0][0] and curated_rows[1:] == landed[1:]
