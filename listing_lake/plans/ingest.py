@@ -33,17 +33,22 @@ def daily_crawl_and_publish(spark: SparkSession, pages: DataFrame, raw_root: str
     Every day publishes what a transform of the whole raw zone would.  The first one
     reads the whole zone.  From then on the table holds every URL with a valid sighting
     there, and the merge never changes a published row, so that only the snapshot that a
-    later day has just landed can add listings, and only that is curated again.
+    later day has just landed can add listings, and only that is read again.
 
     Reports count the raw rows of the whole zone, or with ``incremental`` those of the
     day alone after the first.
     """
     days = [r[0].isoformat() for r in pages.select("crawl_date").distinct().orderBy("crawl_date").collect()]
     reports = []
+    rows_by_day: dict[str | None, int] = {}
     for i, day in enumerate(days):
         ingest_daily_snapshots(pages.where(F.col("crawl_date") == day), raw_root, origin)
-        zone = scan_snapshots(spark, raw_root)
-        unmerged = zone.where(F.col("date") == day) if i > 0 else zone
-        raw_rows = unmerged.count if incremental else zone.count
+        unmerged = scan_snapshots(spark, raw_root, day if i > 0 else None)
+
+        def raw_rows() -> int:
+            counted = dict(map(tuple, unmerged.groupBy("date").count().collect()))
+            rows_by_day.update(counted)
+            return sum((counted if incremental else rows_by_day).values())
+
         reports.append(publish_listings(spark, curate_listings(unmerged), raw_rows, table, table_root))
     return reports

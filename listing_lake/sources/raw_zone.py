@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_lake.schemas import RAW_COLUMNS, RAW_SCHEMA
 
@@ -86,16 +87,26 @@ def _layout(spark: SparkSession, root: str) -> tuple[bool, bool, bool]:
     return True, flat, day
 
 
-def scan_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot row as one table with the declared raw schema.
+def scan_snapshots(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Every snapshot row as one table with the declared raw schema, or those of one ``day``.
 
     ``date`` stays a string.  A root that mixes flat snapshot files with day
     partitions is rejected, since Spark would silently read only part of it.
-    A missing or empty zone reads as zero rows.
+    A missing or empty zone reads as zero rows, as does a day it does not hold.
+    One day is read from its own folder, without listing the files of all others.
     """
-    exists, flat, day = _layout(spark, root)
-    if flat and day:
+    exists, flat, by_day = _layout(spark, root)
+    if flat and by_day:
         raise ValueError(f"raw zone {root} mixes flat snapshot files with date= partitions")
-    if not exists or not (flat or day):
+    if not exists or not (flat or by_day):
         return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.schema(RAW_SCHEMA).parquet(root).select(*RAW_COLUMNS)
+    reader = spark.read.schema(RAW_SCHEMA)
+    if day is None:
+        return reader.parquet(root).select(*RAW_COLUMNS)
+    # what a stream has written counts only as far as the zone's commit log names it
+    if flat or path_exists(spark, f"{root}/_spark_metadata"):
+        return reader.parquet(root).select(*RAW_COLUMNS).where(F.col("date") == day)
+    snapshot = f"{root}/date={day}"
+    if not path_exists(spark, snapshot):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return reader.option("basePath", root).parquet(snapshot).select(*RAW_COLUMNS)

@@ -228,6 +228,19 @@ def test_day_filter_prunes_partitions(spark, data_root, scratch):
     assert one_day.count() == raw.where(F.col("date") == "2025-06-01").count()
 
 
+def test_one_day_is_read_from_its_own_folder(spark, data_root, scratch):
+    raw = odd(spark, data_root, "raw_listings", RAW_SCHEMA)
+    write_snapshots(raw, f"{scratch}/raw")
+    raw.write.parquet(f"{scratch}/flat")
+    day = "2025-06-01"
+    expected = multiset(raw.where(F.col("date") == day))
+    one_day = scan_snapshots(spark, f"{scratch}/raw", day)
+    assert multiset(one_day) == multiset(scan_snapshots(spark, f"{scratch}/flat", day)) == expected != []
+    assert {os.path.basename(os.path.dirname(f)) for f in one_day.inputFiles()} == {f"date={day}"}
+    assert one_day.schema == scan_snapshots(spark, f"{scratch}/raw").schema
+    assert scan_snapshots(spark, f"{scratch}/raw", "1999-01-01").count() == 0
+
+
 def test_retried_day_adds_nothing(spark, data_root, scratch):
     all_pages = odd(spark, data_root, "listing_pages", PAGE_SCHEMA)
     days = sorted(r[0] for r in all_pages.select("crawl_date").distinct().collect())[:2]
